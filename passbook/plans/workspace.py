@@ -22,12 +22,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.operators import dedup, enrich, ingest, outliers
-from passbook.sources.tables import load_tables, scratch_folder, write_snapshot
+from passbook.sources.tables import load_tables, scratch_folder, shared_folder, write_snapshot
 
 
 def has_shared_folder(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir())
+    return bool(shared_folder(spark))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

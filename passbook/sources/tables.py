@@ -17,6 +17,7 @@ anything, and a job that dies half-way leaves no snapshot that readers pick.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -108,16 +109,26 @@ def read_snapshot(spark: SparkSession, table_root: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).load(path)
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, if it names one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Shared working folder of this session: ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor can
-    reach; it is never replaced by a machine-local folder here.
+    reach, and an unset folder is an error. Only a single-machine session
+    (``local`` master), whose executors share the driver's disk, gets a new
+    temporary folder when none is named.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = shared_folder(spark)
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a shared folder) before running jobs that write tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (a shared folder) before running jobs that write tables")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="passbook-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
