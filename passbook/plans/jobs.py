@@ -196,6 +196,14 @@ def monthly_category_spend_long(spark: SparkSession, root: str) -> DataFrame:
     return agg.monthly_category_spend_long(Workspace(spark, root).spend)
 
 
+def monthly_category_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Month by category matrix per account: one column per rule category in
+    rule order (0 where an account month has none), months with spend only."""
+    ws = Workspace(spark, root)
+    categories = [c for c, _ in ws.rules if c != "Income"]
+    return agg.monthly_category_spend(ws.spend, categories, by=("account_id",))
+
+
 def monthly_net_savings(spark: SparkSession, root: str) -> DataFrame:
     return agg.monthly_net_savings(Workspace(spark, root).enriched)
 
