@@ -98,3 +98,32 @@ def category(narration: Column | str,
         if hit is not None:
             expr = expr.when(hit, F.lit(cat))
     return expr.otherwise(F.lit(UNCATEGORIZED))
+
+
+def category_in(narration: Column | str, rules: Sequence[tuple[str, Iterable[str]]],
+                names: Iterable[str]) -> Column:
+    """True when ``category(narration, rules)`` is one of ``names``, as a
+    shorter expression: the rule chain stops after the last rule that can
+    give one of ``names``. Used to filter rows without evaluating the whole
+    chain a second time in the filter."""
+    wanted = set(names)
+    text = F.upper(F.coalesce(_col(narration), F.lit("")))
+    last = max((i for i, (cat, _) in enumerate(rules) if cat in wanted), default=-1)
+    tail = UNCATEGORIZED in wanted
+    expr = F.when(text == "", F.lit(tail))
+    for cat, keywords in rules[:last + 1]:
+        hit = None
+        for kw in keywords:
+            cond = text.contains(kw)
+            hit = cond if hit is None else hit | cond
+        if hit is not None:
+            expr = expr.when(hit, F.lit(cat in wanted))
+    if tail:
+        for cat, keywords in rules[last + 1:]:
+            hit = None
+            for kw in keywords:
+                cond = text.contains(kw)
+                hit = cond if hit is None else hit | cond
+            if hit is not None:
+                expr = expr.when(hit, F.lit(False))
+    return expr.otherwise(F.lit(tail))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passbook.functions import category, merchant
+from passbook.functions import category, category_in, merchant
 
 # Upper bound on keyword rows compiled into one expression. The rule table is
 # configuration, not data; a table beyond this is refused rather than inlined.
@@ -71,6 +71,16 @@ ENRICHED_COLUMNS = (
     "category", "merchant",
 )
 
+def spend_rows(ledger: DataFrame, rules: Rules,
+               income_like: Sequence[str] = INCOME_LIKE) -> DataFrame:
+    """Enriched spend rows straight from the ledger: the same rows and
+    columns as ``spend_only(add_categories(ledger, rules))``, but the filter
+    uses a rule chain cut after the income-like rules, so the full chain runs
+    once per kept row instead of once more inside the filter."""
+    keep = (F.col("amount") < 0) & ~category_in("narration", rules, income_like)
+    return spend_only(add_categories(ledger.where(keep), rules), income_like)
+
+
 SPEND_COLUMNS = (
     "account_id", "file_id", "line_no", "date", "month", "narration", "category",
     "merchant", "spend",

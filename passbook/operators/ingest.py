@@ -6,8 +6,8 @@ tokens as null, parses dates and money, cleans text, drops undated lines and
 derives the signed amount, direction and month.
 
 All steps are narrow column expressions except two shuffles: removing
-duplicate deliveries of a line (a hash aggregate keyed by ``file_id, line_no``
-with map-side combine, so a file delivered many times collapses before the
+duplicate deliveries of a line (a hash aggregate over the line's columns with
+map-side combine, so a file delivered many times collapses before the
 shuffle) and the join to the file table (broadcast or sort-merge as adaptive
 execution decides from runtime sizes).
 """
@@ -56,8 +56,15 @@ IDENTITY = (
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_id, line_no)``: a re-delivered export repeats its
     lines identically, and they count once. Identical lines at different
-    ``line_no`` stay separate."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    ``line_no`` stay separate.
+
+    Landed rows with the same ``(file_id, line_no)`` are copies, so a
+    ``distinct`` over the line's columns is the same as keeping one row per
+    key; it runs as a hash aggregate (keys of any width, no per-column
+    buffers), which collapses a repeated delivery in the map-side combine
+    before anything is shuffled.
+    """
+    return lines.select("file_id", "line_no", "account_id", *RAW_FIELDS).distinct()
 
 
 def read_statement_text(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.operators import dedup, enrich, ingest, outliers
-from passbook.sources.tables import load_tables, scratch_folder, shared_folder, write_snapshot
+from passbook.sources.tables import load_tables, scratch_folder, shared_folder
 
 
 def has_shared_folder(spark: SparkSession) -> bool:
@@ -30,10 +30,12 @@ def has_shared_folder(spark: SparkSession) -> bool:
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared working folder and read it back."""
+    """Write ``df`` once to a new folder in the shared working folder and read
+    it back with the known schema; the lineage ends at the written copy."""
     spark = df.sparkSession
-    path = write_snapshot(df, scratch_folder(spark, name))
-    return spark.read.parquet(path)
+    path = scratch_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Workspace:
@@ -73,7 +75,7 @@ class Workspace:
 
     @cached_property
     def spend(self) -> DataFrame:
-        return enrich.spend_only(self.enriched)
+        return enrich.spend_rows(self.ledger, self.rules)
 
     @cached_property
     def scored(self) -> DataFrame:

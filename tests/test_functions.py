@@ -109,3 +109,15 @@ def test_rules_load_in_order_and_dedupe(spark):
     rules = load_rules(spark.createDataFrame(TEST_RULES + TEST_RULES[:3], RULE_SCHEMA))
     assert rules[0] == ("Income", ["INT.PD", "NEFT CR", "SALARY"])
     assert [c for c, _ in rules][:3] == ["Income", "Rent", "Loan EMI"]
+
+
+def test_category_in_agrees_with_category(spark):
+    rules = load_rules(spark.createDataFrame(TEST_RULES, RULE_SCHEMA))
+    from passbook.functions import category_in
+    values = ["NEFT CR-X", "UPI-A-RENT", "", None, "NOTHING", "UPI-SALARY-X", "CHQ PAID-1-SALARY",
+              "NWD-1", "upi-zomato"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    for names in (["Income"], ["Rent", "Transfer"], ["Uncategorized"], ["Uncategorized", "Fuel"], []):
+        got = df.select(category("s", rules).isin(*names) if names else F.lit(False),
+                        category_in("s", rules, names)).collect()
+        assert all(a == b for a, b in got), names
