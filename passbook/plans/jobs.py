@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.functions import category, merchant, parse_day_first_date, parse_money
-from passbook.functions import clean_text, null_if_na
+from passbook.functions import UNCATEGORIZED, clean_text, null_if_na
 from passbook.operators import aggregates as agg
 from passbook.operators import approx, dedup, entities, ingest, labels, outliers, reports
 from passbook.operators import sequence, upsert
-from passbook.operators.enrich import ENRICHED_COLUMNS, SPEND_COLUMNS
+from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS
 from passbook.plans.workspace import Workspace, materialize
 from passbook.sources.tables import read_snapshot, scratch_folder, scratch_root, write_snapshot
 
@@ -197,10 +197,13 @@ def monthly_category_spend_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_category_spend(spark: SparkSession, root: str) -> DataFrame:
-    """Month by category matrix per account: one column per rule category in
-    rule order (0 where an account month has none), months with spend only."""
+    """Month by category matrix per account: one column per spend category
+    (the rule categories other than income, in rule order, then
+    ``Uncategorized``), 0 where an account month has none; months with spend
+    only."""
     ws = Workspace(spark, root)
-    categories = [c for c, _ in ws.rules if c != "Income"]
+    names = [c for c, _ in ws.rules if c not in INCOME_LIKE] + [UNCATEGORIZED]
+    categories = list(dict.fromkeys(names))
     return agg.monthly_category_spend(ws.spend, categories, by=("account_id",))
 
 
