@@ -76,3 +76,19 @@ def test_monthly_spend_stream_equals_batch(spark, odd_dir, tmp_path):
     want = Counter(tuple(r) for r in aggregates.monthly_category_spend_long(
         enrich.spend_rows(ws.ledger, ws.rules)).collect())
     assert got == want
+
+
+def test_alerts_of_one_batch_equal_batch_outliers(spark, odd_dir, tmp_path):
+    from passbook.operators import outliers
+
+    out = str(tmp_path / "alerts")
+    ws = Workspace(spark, odd_dir, materialize=False)
+    files_path = f"{odd_dir}/statement_files.parquet"
+    lines = spark.read.parquet(f"{odd_dir}/statement_lines.parquet")
+    stream.outlier_alert_process(files_path, ws.rules, out)(lines, 0)
+    got = {(r.file_id, r.line_no): r.z_score for r in stream.read_alerts(spark, out).collect()}
+    rows = ingest.statement_ingest(lines, spark.read.parquet(files_path))
+    want = {(r.file_id, r.line_no): r.z_score for r in outliers.detect_outliers(
+        outliers.spend_zscores(enrich.spend_rows(rows, ws.rules))).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
