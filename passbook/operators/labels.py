@@ -93,11 +93,12 @@ def holdout_split(resolved: DataFrame, fraction: float = 0.2, seed: int = 17) ->
     return resolved.withColumn("holdout", h < F.lit(int(fraction * 1_000_000)))
 
 
-def labelled_lines(ledger: DataFrame, resolved: DataFrame, seed: int = 17) -> DataFrame:
-    """Resolved labels joined to their lines' narrations, with the held-out
+def labelled_lines(lines: DataFrame, resolved: DataFrame, seed: int = 17) -> DataFrame:
+    """Resolved labels joined to their lines' narrations (``lines``: tidy
+    statement rows with ``file_id, line_no, narration``), with the held-out
     flag. Small (people label a few percent of lines)."""
     return holdout_split(
-        resolved.join(ledger.select("file_id", "line_no", "narration"), ["file_id", "line_no"]),
+        resolved.join(lines.select("file_id", "line_no", "narration"), ["file_id", "line_no"]),
         seed=seed,
     )
 

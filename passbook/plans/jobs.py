@@ -64,9 +64,18 @@ def header_validation(spark: SparkSession, root: str) -> DataFrame:
     return ingest.header_validation(Workspace(spark, root).tables.files)
 
 
-def file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def _write_table(df: DataFrame, table: str) -> DataFrame:
+    """Writes ``df`` as a new snapshot of ``table`` and returns it read back."""
+    write_snapshot(df, table)
+    return read_snapshot(df.sparkSession, table)
+
+
+def file_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lines of rejected or unknown exports, with the reason, written to their
+    own table ``<out>/quarantine`` and returned from it."""
     ws = Workspace(spark, root)
-    return ingest.file_quarantine(ws.tables.lines, ws.tables.files)
+    out = out or scratch_folder(spark, "file_quarantine")
+    return _write_table(ingest.file_quarantine(ws.tables.lines, ws.tables.files), f"{out}/quarantine")
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +87,16 @@ def drop_invalid_dates(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).ingested.select("file_id", "line_no", "date")
 
 
-def statement_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ingested
+def statement_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The full ingest run: validates export headers, writes the lines of
+    rejected exports to ``<out>/quarantine``, the per-export count of lines
+    dropped for a bad date to ``<out>/load_audit`` and the tidy ledger to
+    ``<out>/ledger``; returns the ledger table."""
+    ws = Workspace(spark, root)
+    out = out or scratch_folder(spark, "statement_ingest")
+    write_snapshot(ingest.file_quarantine(ws.tables.lines, ws.tables.files), f"{out}/quarantine")
+    write_snapshot(ingest.load_audit(ws.tables.lines, ws.tables.files), f"{out}/load_audit")
+    return _write_table(ws.ingested, f"{out}/ledger")
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +105,12 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- ledger
 
-def ledger_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ledger
+def ledger_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The de-duplicated ledger, written as the table ``<out>/ledger`` and
+    returned from it."""
+    ws = Workspace(spark, root)
+    out = out or scratch_folder(spark, "ledger_dedup")
+    return _write_table(ws.ledger, f"{out}/ledger")
 
 
 def tidy_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +315,7 @@ def narration_category_model(spark: SparkSession, root: str, out: str | None = N
     ws = Workspace(spark, root)
     out = out or scratch_folder(spark, "narration_category_model")
     resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
-    labelled = labels.labelled_lines(ws.ledger, resolved)
+    labelled = labels.labelled_lines(ws.ingested, resolved)
     if ws.materialize:
         labelled = materialize(labelled, "labelled_lines")
     predictions, accuracy = labels.narration_category_model(
