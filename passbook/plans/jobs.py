@@ -339,7 +339,11 @@ def approx_top_merchants(spark: SparkSession, root: str, n: int = 20) -> DataFra
 
 
 def merchant_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
-    return entities.merchant_entity_resolution(Workspace(spark, root).spend)
+    ws = Workspace(spark, root)
+    nodes = entities.merchant_nodes(ws.spend)
+    if ws.materialize:
+        nodes = materialize(nodes, "merchant_nodes")
+    return entities.resolve_entities(nodes)
 
 
 # --------------------------------------------------------------------------- reports and tables

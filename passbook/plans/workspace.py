@@ -8,11 +8,11 @@ the stages as lazy DataFrames::
 Nothing runs until an action; each property is built once per workspace, so
 queries that share a stage share its plan.
 
-The dated rows feed both sides of the cross-export de-duplication. When the
-session names a shared checkpoint folder (``spark.checkpoint.dir``), they are
-written there once as parquet and read back, so the raw lines are scanned and
-parsed once and the lineage is cut; otherwise they stay lazy and are derived
-twice.
+The dated rows feed both sides of the cross-export de-duplication, and the
+spend rows both sides of the z-score join. When the session names a shared
+checkpoint folder (``spark.checkpoint.dir``), such a twice-read input is
+written there once as parquet and read back, so it is computed once and the
+lineage is cut; otherwise it stays lazy and is derived twice.
 """
 
 from __future__ import annotations
@@ -79,4 +79,8 @@ class Workspace:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return outliers.spend_zscores(self.spend)
+        """Spend rows with z-scores. The scores join each row to its
+        category's statistics, so the spend rows are read twice; they are
+        written once first when a shared folder is set."""
+        spend = materialize(self.spend, "spend") if self.materialize else self.spend
+        return outliers.spend_zscores(spend)
