@@ -122,6 +122,8 @@ def tidy(lines: DataFrame) -> DataFrame:
     text = read_statement_text(lines)
     parsed = normalize_text(parse_amounts(parse_dates(text)))
     amount = signed_amount()
+    reason = (F.when(F.col("known_file").isNull(), F.lit("unknown file"))
+              .otherwise(F.col("reason")))
     return parsed.select(
         "account_id", "file_id", "line_no", "date",
         month_key("date").alias("month"),
@@ -163,17 +165,101 @@ def accepted_files(files: DataFrame) -> DataFrame:
     return header_validation(files).where("accepted").select("file_id")
 
 
+def file_reasons(files: DataFrame) -> DataFrame:
+    """Per export: why its lines are set aside (null when its header is
+    accepted), and the account the export belongs to."""
+    return header_validation(files).select(
+        "file_id",
+        F.col("account_id").alias("file_account_id"),
+        F.when(~F.col("accepted"),
+               F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
+        .otherwise(F.lit(None).cast("string")).alias("reason"),
+        F.lit(True).alias("known_file"),
+    )
+
+
+def classify(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every distinct landed line, parsed once, with what ingest does with it.
+
+    Columns: the tidy ledger columns and ``balance_printed``; ``reason``
+    (null for lines of accepted exports, ``unknown file`` for exports not in
+    the file table); ``file_account_id`` (the export's account); and the raw
+    text of the fields a quarantine keeps (``raw_*``). The ledger, the
+    quarantine and the drop audit are filters and aggregates of this one
+    pass over the landed lines.
+    """
+    joined = distinct_lines(lines).join(file_reasons(files), "file_id", "left")
+    return _classified(joined)
+
+
+def _classified(joined: DataFrame) -> DataFrame:
+    """Parses distinct lines already joined to their export's reason."""
+    cols = [F.col(c).alias(f"raw_{c}")
+            for c in ("txn_date", "narration", "withdrawal_amt", "deposit_amt")]
+    text = joined.select(
+        "file_id", "line_no", "account_id", "file_account_id", "known_file", "reason", *cols,
+        *[null_if_na(F.col(c)).alias(c) for c in RAW_FIELDS],
+    )
+    parsed = normalize_text(parse_amounts(parse_dates(text)))
+    amount = signed_amount()
+    reason = (F.when(F.col("known_file").isNull(), F.lit("unknown file"))
+              .otherwise(F.col("reason")))
+    return parsed.select(
+        "account_id", "file_id", "line_no", "date",
+        month_key("date").alias("month"),
+        "narration", "ref_no", "withdrawal", "deposit",
+        amount.alias("amount"),
+        direction(amount).alias("direction"),
+        F.col("closing_balance_amt").alias("closing_balance"),
+        "value_date",
+        F.coalesce(strip_ws(F.col("closing_balance")) != "", F.lit(False)).alias("balance_printed"),
+        reason.alias("reason"),
+        "file_account_id",
+        # raw text is kept only where a quarantine needs it
+        *[F.when(reason.isNotNull(), F.col(c)).alias(c)
+          for c in ("raw_txn_date", "raw_narration", "raw_withdrawal_amt", "raw_deposit_amt")],
+    )
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    """Lines set aside, with the reason and their raw text unchanged."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "file_id", "line_no", "account_id", "reason",
+        F.col("raw_txn_date").alias("txn_date"), F.col("raw_narration").alias("narration"),
+        F.col("raw_withdrawal_amt").alias("withdrawal_amt"),
+        F.col("raw_deposit_amt").alias("deposit_amt"),
+    )
+
+
+def drop_audit(classified: DataFrame) -> DataFrame:
+    """Per accepted export with lines: lines dropped for a bad date, kept."""
+    return (
+        classified.where(F.col("reason").isNull())
+        .groupBy("file_id", "file_account_id").agg(
+            F.count_if(F.col("date").isNull()).alias("dropped"),
+            F.count("date").alias("kept"))
+        .select("file_id", F.col("file_account_id").alias("account_id"), "dropped", "kept")
+    )
+
+
+def accepted_dated(classified: DataFrame) -> DataFrame:
+    """Tidy rows of accepted exports whose date parses (with the
+    ``balance_printed`` flag)."""
+    return classified.where(F.col("reason").isNull() & F.col("date").isNotNull()).select(
+        *LEDGER_COLUMNS, "balance_printed")
+
+
 def ingest(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Tidy rows of every distinct line of an accepted export, undated lines
     included (``date`` may be null). ``statement_ingest`` drops those."""
-    kept = distinct_lines(lines).join(accepted_files(files), "file_id", "left_semi")
-    return tidy(kept)
+    return classify(lines, files).where(F.col("reason").isNull()).select(
+        *LEDGER_COLUMNS, "balance_printed")
 
 
 def dated_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Tidy rows of accepted exports whose date parses, with the
     ``balance_printed`` flag kept for balance checks."""
-    return ingest(lines, files).where(F.col("date").isNotNull())
+    return accepted_dated(classify(lines, files))
 
 
 def statement_ingest(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -187,39 +273,15 @@ def drop_invalid_dates(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def load_audit(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per accepted export with lines: lines dropped for a bad date, lines kept."""
-    validated = header_validation(files).where("accepted").select("file_id", "account_id")
-    dated = (
-        distinct_lines(lines)
-        .join(validated.select("file_id"), "file_id", "left_semi")
-        .select("file_id", parse_day_first_date(null_if_na(F.col("txn_date"))).alias("date"))
-        .groupBy("file_id")
-        .agg(F.count_if(F.col("date").isNull()).alias("dropped"),
-             F.count("date").alias("kept"))
-    )
-    return dated.join(validated, "file_id").select("file_id", "account_id", "dropped", "kept")
+    """Per accepted export with lines: lines dropped for an unparseable date
+    and lines kept."""
+    return drop_audit(classify(lines, files))
 
 
 def file_quarantine(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of exports whose header fails validation, or whose export is not
     in the file table, with the reason. Raw text is copied unchanged."""
-    validation = header_validation(files).select(
-        "file_id",
-        F.when(~F.col("accepted"),
-               F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
-        .otherwise(F.lit(None).cast("string")).alias("reason"),
-        F.lit(True).alias("known"),
-    )
-    return (
-        distinct_lines(lines)
-        .join(validation, "file_id", "left")
-        .where(F.col("known").isNull() | F.col("reason").isNotNull())
-        .select(
-            "file_id", "line_no", "account_id",
-            F.coalesce("reason", F.lit("unknown file")).alias("reason"),
-            "txn_date", "narration", "withdrawal_amt", "deposit_amt",
-        )
-    )
+    return quarantined(classify(lines, files))
 
 
 def ledger_schema() -> str:

@@ -75,12 +75,11 @@ def file_quarantine(spark: SparkSession, root: str, out: str | None = None) -> D
     own table ``<out>/quarantine`` and returned from it."""
     ws = Workspace(spark, root)
     out = out or scratch_folder(spark, "file_quarantine")
-    return _write_table(ingest.file_quarantine(ws.tables.lines, ws.tables.files), f"{out}/quarantine")
+    return _write_table(ingest.quarantined(ws.classified), f"{out}/quarantine")
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
-    return ingest.load_audit(ws.tables.lines, ws.tables.files)
+    return ingest.drop_audit(Workspace(spark, root).classified)
 
 
 def drop_invalid_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -94,8 +93,8 @@ def statement_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     ``<out>/ledger``; returns the ledger table."""
     ws = Workspace(spark, root)
     out = out or scratch_folder(spark, "statement_ingest")
-    write_snapshot(ingest.file_quarantine(ws.tables.lines, ws.tables.files), f"{out}/quarantine")
-    write_snapshot(ingest.load_audit(ws.tables.lines, ws.tables.files), f"{out}/load_audit")
+    write_snapshot(ingest.quarantined(ws.classified), f"{out}/quarantine")
+    write_snapshot(ingest.drop_audit(ws.classified), f"{out}/load_audit")
     return _write_table(ws.ingested, f"{out}/ledger")
 
 

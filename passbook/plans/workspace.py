@@ -8,8 +8,9 @@ the stages as lazy DataFrames::
 Nothing runs until an action; each property is built once per workspace, so
 queries that share a stage share its plan.
 
-The dated rows feed both sides of the cross-export de-duplication, and the
-spend rows both sides of the z-score join. When the session names a shared
+The parsed lines feed the ledger, the quarantine and the drop audit, and
+both sides of the cross-export de-duplication; the spend rows feed both
+sides of the z-score join. When the session names a shared
 checkpoint folder (``spark.checkpoint.dir``), such a twice-read input is
 written there once as parquet and read back, so it is computed once and the
 lineage is cut; otherwise it stays lazy and is derived twice.
@@ -49,12 +50,19 @@ class Workspace:
     def rules(self) -> list[tuple[str, list[str]]]:
         return enrich.load_rules(self.tables.rules)
 
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Every distinct landed line, parsed once, with the reason it is set
+        aside (null when kept): the single pass over the landed lines that
+        the ledger, the quarantine and the drop audit all read."""
+        rows = ingest.classify(self.tables.lines, self.tables.files)
+        return materialize(rows, "classified") if self.materialize else rows
+
     @cached_property
     def dated(self) -> DataFrame:
         """Tidy rows of accepted exports with a valid date (before removing
         cross-export repeats), with the ``balance_printed`` flag."""
-        rows = ingest.dated_rows(self.tables.lines, self.tables.files)
-        return materialize(rows, "dated") if self.materialize else rows
+        return ingest.accepted_dated(self.classified)
 
     @cached_property
     def ingested(self) -> DataFrame:
