@@ -65,10 +65,15 @@ def merge_files(spark: SparkSession, state: str, lines: DataFrame, files: DataFr
     )
     batch_files = files.join(todo, "file_id", "left_semi")
     batch_lines = lines.join(todo, "file_id", "left_semi")
-    rows = ingest.statement_ingest(batch_lines, batch_files)
-    rows.write.mode("errorifexists").parquet(f"{state}/ingested/run={run}")
-    quarantined = ingest.file_quarantine(batch_lines, batch_files)
-    quarantined.write.mode("errorifexists").parquet(f"{state}/quarantine/run={run}")
+    # one parse of the batch's lines feeds the rows and the quarantine
+    classified = ingest.classify(batch_lines, batch_files).persist()
+    try:
+        rows = ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS)
+        rows.write.mode("errorifexists").parquet(f"{state}/ingested/run={run}")
+        (ingest.quarantined(classified)
+         .write.mode("errorifexists").parquet(f"{state}/quarantine/run={run}"))
+    finally:
+        classified.unpersist()
     record = ingest.header_validation(batch_files).select("file_id", "accepted")
     record.write.mode("errorifexists").parquet(f"{state}/merged/run={run}")
     return run

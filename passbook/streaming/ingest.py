@@ -64,12 +64,18 @@ def line_stream(spark: SparkSession, source: str, schema=None,
 
 def ingest_batch(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
     """One micro-batch of lines into the ledger and quarantine tables.
-    Returns the batch's tidy rows (new or already stored), lazily."""
-    lines = ingest.distinct_lines(batch)
-    append_new(ingest.file_quarantine(lines, files), f"{out}/quarantine")
-    rows = ingest.statement_ingest(lines, files)
-    append_new(rows, f"{out}/ledger")
-    return rows
+    Returns the batch's tidy rows (new or already stored), lazily.
+
+    The batch is parsed once and kept for the two writes (a micro-batch is
+    bounded by the trigger), then released."""
+    classified = ingest.classify(batch, files).persist()
+    try:
+        append_new(ingest.quarantined(classified), f"{out}/quarantine")
+        append_new(ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS),
+                   f"{out}/ledger")
+    finally:
+        classified.unpersist()
+    return ingest.statement_ingest(batch, files)
 
 
 def run_stream(stream: DataFrame, process: BatchFn, checkpoint: str,
