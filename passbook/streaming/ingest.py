@@ -4,7 +4,7 @@ Landed lines arrive as parquet files in a landing folder. A file stream reads
 them in arrival order; every micro-batch runs the batch ingest operators and
 appends to tables under an output folder:
 
-    <out>/ledger/       tidy rows (``statement_ingest`` columns)
+    <out>/ledger/       tidy rows (``statement_ingest`` columns), by month
     <out>/quarantine/   lines of exports whose header fails validation
 
 Exactly-once without a transactional sink: before appending, a micro-batch
@@ -38,7 +38,8 @@ def _exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "line_no"),
+               partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``;
     returns the rows that were new (lazily, as read back is not needed)."""
     spark = df.sparkSession
@@ -48,7 +49,10 @@ def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "lin
         touched = df.select("file_id").distinct()
         seen = existing.select(*key).join(touched, "file_id", "left_semi")
         new = df.join(seen, list(key), "left_anti")
-    new.write.mode("append").parquet(path)
+    writer = new.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return new
 
 
@@ -71,8 +75,9 @@ def ingest_batch(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
     classified = ingest.classify(batch, files).persist()
     try:
         append_new(ingest.quarantined(classified), f"{out}/quarantine")
+        # by month, so recomputing the months a batch touched reads only those
         append_new(ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS),
-                   f"{out}/ledger")
+                   f"{out}/ledger", partition_by=("month",))
     finally:
         classified.unpersist()
     return ingest.statement_ingest(batch, files)
@@ -193,7 +198,7 @@ def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.
             )
             alerts.write.mode("append").parquet(f"{out}/alerts")
             stats.write.mode("append").parquet(f"{out}/stats")
-            append_new(rows, f"{out}/ledger")
+            append_new(rows, f"{out}/ledger", partition_by=("month",))
         finally:
             rows.unpersist()
     return process
