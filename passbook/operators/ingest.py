@@ -122,8 +122,6 @@ def tidy(lines: DataFrame) -> DataFrame:
     text = read_statement_text(lines)
     parsed = normalize_text(parse_amounts(parse_dates(text)))
     amount = signed_amount()
-    reason = (F.when(F.col("known_file").isNull(), F.lit("unknown file"))
-              .otherwise(F.col("reason")))
     return parsed.select(
         "account_id", "file_id", "line_no", "date",
         month_key("date").alias("month"),

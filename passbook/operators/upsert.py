@@ -18,7 +18,6 @@ any order, any number of times, gives the ledger of all exports merged so far.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passbook.operators import dedup, ingest
 from passbook.sources.tables import new_run_id
