@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 
 def _session() -> SparkSession:
+    # a batch tool: no web UI server
     return (SparkSession.builder.appName("passbook")
+            .config("spark.ui.enabled", "false")
             .config("spark.sql.adaptive.enabled", "true").getOrCreate())
 
 
