@@ -41,14 +41,20 @@ def _exists(spark: SparkSession, path: str) -> DataFrame | None:
 def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "line_no"),
                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``;
-    returns the rows that were new (lazily, as read back is not needed)."""
+    returns the rows that were new (lazily, as read back is not needed).
+
+    The existence check reads only stored keys of the exports in ``df`` and,
+    when the table is partitioned, only the partitions ``df`` writes to (a
+    repeat of a line has the same partition values), so it does not grow
+    with the whole table."""
     spark = df.sparkSession
     existing = _exists(spark, path)
     new = df
     if existing is not None:
-        touched = df.select("file_id").distinct()
-        seen = existing.select(*key).join(touched, "file_id", "left_semi")
-        new = df.join(seen, list(key), "left_anti")
+        scope = ["file_id", *partition_by]
+        touched = df.select(*scope).distinct()
+        seen = existing.select(*key, *partition_by).join(touched, scope, "left_semi")
+        new = df.join(seen.select(*key), list(key), "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
