@@ -377,16 +377,20 @@ def enriched_ledger_write(spark: SparkSession, root: str, table: str | None = No
     return back.select(*ENRICHED_COLUMNS)
 
 
-def ledger_upsert(spark: SparkSession, root: str, state: str | None = None,
-                  batches: int = 3) -> DataFrame:
-    """Merge all exports into a persisted ledger in ``batches`` batches (by a
-    hash of the export id, newest batch first), then merge the first batch a
-    second time, and return the persisted ledger. The result equals the
-    ledger of all exports however the batches are cut or repeated."""
+def ledger_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Merge all exports into a persisted ledger one upload quarter at a
+    time, newest quarter first, then merge the newest quarter once more, and
+    return the persisted ledger. The result equals the ledger of all exports
+    whatever the order of the batches and however often one is repeated.
+
+    The quarters are read on the driver: one value per calendar quarter."""
     ws = Workspace(spark, root, materialize=False)
     state = state or scratch_folder(spark, "ledger_upsert")
-    ids = ws.tables.files.select("file_id", (F.abs(F.xxhash64("file_id")) % batches).alias("b"))
-    for b in [*reversed(range(batches)), batches - 1]:
-        upsert.merge_files(spark, state, ws.tables.lines, ws.tables.files,
-                           ids.where(F.col("b") == b).select("file_id"))
+    quarter = F.date_trunc("quarter", F.col("uploaded_at"))
+    files = ws.tables.files.withColumn("_quarter", quarter)
+    quarters = [r[0] for r in files.select("_quarter").distinct()
+                .orderBy(F.desc("_quarter")).collect()]
+    for q in [*quarters, *quarters[:1]]:
+        batch = files.where(F.col("_quarter") == F.lit(q)).select("file_id")
+        upsert.merge_files(spark, state, ws.tables.lines, ws.tables.files, batch)
     return upsert.current_ledger(spark, state)

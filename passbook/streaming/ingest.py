@@ -173,9 +173,13 @@ def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.
         try:
             spend = enrich.spend_only(enrich.add_categories(rows, rules))
             prev = _exists(spark, f"{out}/stats")
-            prev = (spark.createDataFrame([], _STATS) if prev is None else
-                    prev.join(prev.where(F.col("batch_id") < batch_id)
-                              .agg(F.max("batch_id").alias("batch_id")), "batch_id"))
+            if prev is None:
+                prev = spark.createDataFrame([], _STATS)
+            else:
+                # a replayed batch may have written its snapshot twice
+                prev = prev.dropDuplicates(["account_id", "category", "batch_id"])
+                prev = prev.join(prev.where(F.col("batch_id") < batch_id)
+                                 .agg(F.max("batch_id").alias("batch_id")), "batch_id")
             sp = F.col("spend")
             now = spend.groupBy("account_id", "category").agg(
                 F.count(F.lit(1)).alias("n"), F.sum(sp).cast("decimal(38,2)").alias("s"),

@@ -92,3 +92,25 @@ def test_alerts_of_one_batch_equal_batch_outliers(spark, odd_dir, tmp_path):
         outliers.spend_zscores(enrich.spend_rows(rows, ws.rules))).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
+
+
+def test_alert_statistics_survive_a_replayed_batch(spark, odd_dir, tmp_path):
+    ws = Workspace(spark, odd_dir, materialize=False)
+    files_path = f"{odd_dir}/statement_files.parquet"
+    lines = spark.read.parquet(f"{odd_dir}/statement_lines.parquet")
+    cut = lines.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    first = lines.where(F.col("received_at") <= F.lit(cut))
+    rest = lines.where(F.col("received_at") > F.lit(cut))
+
+    def run(out, replay):
+        process = stream.outlier_alert_process(files_path, ws.rules, out)
+        process(first, 0)
+        if replay:
+            # as if the first attempt of batch 0 died after its statistics were
+            # written: the statistics snapshot is written once more
+            spark.read.parquet(f"{out}/stats").where("batch_id = 0") \
+                .write.mode("append").parquet(f"{out}/stats")
+        process(rest, 1)
+        return {(r.file_id, r.line_no): r.z_score for r in stream.read_alerts(spark, out).collect()}
+
+    assert run(str(tmp_path / "a"), False) == run(str(tmp_path / "b"), True)
