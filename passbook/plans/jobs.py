@@ -378,19 +378,17 @@ def enriched_ledger_write(spark: SparkSession, root: str, table: str | None = No
 
 
 def ledger_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Merge all exports into a persisted ledger one upload quarter at a
-    time, newest quarter first, then merge the newest quarter once more, and
-    return the persisted ledger. The result equals the ledger of all exports
-    whatever the order of the batches and however often one is repeated.
+    """Merge all exports into a persisted ledger one upload year at a time,
+    newest year first, then merge the newest year once more, and return the
+    persisted ledger. The result equals the ledger of all exports whatever
+    the order of the batches and however often one is repeated.
 
-    The quarters are read on the driver: one value per calendar quarter."""
+    The years are read on the driver: one value per calendar year."""
     ws = Workspace(spark, root, materialize=False)
     state = state or scratch_folder(spark, "ledger_upsert")
-    quarter = F.date_trunc("quarter", F.col("uploaded_at"))
-    files = ws.tables.files.withColumn("_quarter", quarter)
-    quarters = [r[0] for r in files.select("_quarter").distinct()
-                .orderBy(F.desc("_quarter")).collect()]
-    for q in [*quarters, *quarters[:1]]:
-        batch = files.where(F.col("_quarter") == F.lit(q)).select("file_id")
+    files = ws.tables.files.withColumn("_year", F.year("uploaded_at"))
+    years = [r[0] for r in files.select("_year").distinct().orderBy(F.desc("_year")).collect()]
+    for y in [*years, *years[:1]]:
+        batch = files.where(F.col("_year") == F.lit(y)).select("file_id")
         upsert.merge_files(spark, state, ws.tables.lines, ws.tables.files, batch)
     return upsert.current_ledger(spark, state)
