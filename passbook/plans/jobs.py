@@ -1,8 +1,10 @@
 """Ready-to-run analyses over a folder of landed statement tables.
 
 Each function takes a ``SparkSession`` and the folder holding the landed
-tables (see :mod:`passbook.sources.tables`) and returns a lazy DataFrame.
-Parameters have the defaults the reports use.
+tables (see :mod:`passbook.sources.tables`) and returns a DataFrame. Most are
+lazy; the ones whose job is to write tables (ingest, de-duplication,
+quarantine, report, enriched ledger, merge, model) write them when called
+and return the written table. Parameters have the defaults the reports use.
 """
 
 from __future__ import annotations
