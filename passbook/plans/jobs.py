@@ -18,8 +18,10 @@ from passbook.operators import aggregates as agg
 from passbook.operators import approx, dedup, entities, ingest, labels, outliers, reports
 from passbook.operators import sequence, upsert
 from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS
-from passbook.plans.workspace import Workspace, materialize
-from passbook.sources.tables import read_snapshot, scratch_folder, scratch_root, write_snapshot
+from passbook.plans.workspace import Workspace
+from passbook.sources.tables import (
+    read_snapshot, scratch_folder, scratch_root, shared_copy, write_snapshot,
+)
 
 
 # --------------------------------------------------------------------------- landing
@@ -318,7 +320,7 @@ def narration_category_model(spark: SparkSession, root: str, out: str | None = N
     resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
     labelled = labels.labelled_lines(ws.ingested, resolved)
     if ws.materialize:
-        labelled = materialize(labelled, "labelled_lines")
+        labelled = shared_copy(labelled, "labelled_lines")
     predictions, accuracy = labels.narration_category_model(
         ws.ledger, labelled, ws.rules, model_path=f"{out}/model")
     accuracy.write.parquet(f"{out}/accuracy")
@@ -343,7 +345,7 @@ def merchant_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     nodes = entities.merchant_nodes(ws.spend)
     if ws.materialize:
-        nodes = materialize(nodes, "merchant_nodes")
+        nodes = shared_copy(nodes, "merchant_nodes")
     return entities.resolve_entities(nodes)
 
 
@@ -361,7 +363,7 @@ def report_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     under ``out`` (``<out>/<section>``)."""
     ws = Workspace(spark, root)
     out = out or scratch_folder(spark, "report_tables")
-    enriched = materialize(ws.enriched, "report_ledger") if ws.materialize else ws.enriched
+    enriched = shared_copy(ws.enriched, "report_ledger") if ws.materialize else ws.enriched
     sections = reports.report_sections(enriched)
     for name, df in sections.items():
         df.write.parquet(f"{out}/{name}")

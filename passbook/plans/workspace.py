@@ -23,20 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.operators import dedup, enrich, ingest, outliers
-from passbook.sources.tables import load_tables, scratch_folder, shared_folder
-
-
-def has_shared_folder(spark: SparkSession) -> bool:
-    return bool(shared_folder(spark))
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a new folder in the shared working folder and read
-    it back with the known schema; the lineage ends at the written copy."""
-    spark = df.sparkSession
-    path = scratch_folder(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from passbook.sources.tables import load_tables, shared_copy
 
 
 class Workspace:
@@ -44,7 +31,7 @@ class Workspace:
         self.spark = spark
         self.root = root
         self.tables = load_tables(spark, root)
-        self.materialize = has_shared_folder(spark) if materialize is None else materialize
+        self.materialize = bool(materialize)
 
     @cached_property
     def rules(self) -> list[tuple[str, list[str]]]:
@@ -56,7 +43,7 @@ class Workspace:
         aside (null when kept): the single pass over the landed lines that
         the ledger, the quarantine and the drop audit all read."""
         rows = ingest.classify(self.tables.lines, self.tables.files)
-        return materialize(rows, "classified") if self.materialize else rows
+        return shared_copy(rows, "classified") if self.materialize else rows
 
     @cached_property
     def dated(self) -> DataFrame:
@@ -90,5 +77,5 @@ class Workspace:
         """Spend rows with z-scores. The scores join each row to its
         category's statistics, so the spend rows are read twice; they are
         written once first when a shared folder is set."""
-        spend = materialize(self.spend, "spend") if self.materialize else self.spend
+        spend = shared_copy(self.spend, "spend") if self.materialize else self.spend
         return outliers.spend_zscores(spend)

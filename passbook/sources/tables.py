@@ -17,9 +17,11 @@ anything, and a job that dies half-way leaves no snapshot that readers pick.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,9 +111,10 @@ def read_snapshot(spark: SparkSession, table_root: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).load(path)
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, if it names one."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+@cache
+def _local_scratch() -> str:
+    """One temporary folder for this process."""
+    return tempfile.mkdtemp(prefix="passbook-")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -120,18 +123,39 @@ def scratch_root(spark: SparkSession) -> str:
     On a cluster this must be a shared file system that every executor can
     reach, and an unset folder is an error. Only a single-machine session
     (``local`` master), whose executors share the driver's disk, gets a new
-    temporary folder when none is named.
+    temporary folder when none is named. The session's settings stay as they
+    are.
     """
-    path = shared_folder(spark)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 "set spark.checkpoint.dir (a shared folder) before running jobs that write tables")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="passbook-"))
-        path = spark.sparkContext.getCheckpointDir()
+        path = _local_scratch()
     return path.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the session's shared working folder."""
     return f"{scratch_root(spark)}/passbook/{name}/{new_run_id()}"
+
+
+def drop_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, which this run made, when the
+    application ends."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+
+
+def shared_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared working folder and read back.
+
+    For results that several later steps read: they are computed once, lineage
+    ends at the written copy, and a lost executor costs no earlier work. The
+    copy is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    drop_at_exit(spark, path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
