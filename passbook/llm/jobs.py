@@ -7,10 +7,13 @@ DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passbook.llm import simhash
+from passbook.llm import byte_pairs, neighbours, packing, sharding, simhash, warc
+from passbook.sources.tables import drop_at_exit, scratch_folder, shared_copy
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +28,45 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Places every document's tokens in sequences of at most 2,048."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed_documents(_table(spark, root, "documents"), path).withColumnRenamed("id", "doc_id")
+
+
+def sharded_documents(spark: SparkSession, root: str, n_shards: int = 40) -> DataFrame:
+    """Deals all documents into shards of equal row counts, each with the
+    corpus's mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, root, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.interleaved_shards(shared_copy(rows, "document_sizes"), n_shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def byte_pair_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encodes every document by the 50k byte-level vocabulary and decodes the
+    ids again; returns digests of both."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = byte_pairs.decoded(byte_pairs.encoded(_table(spark, root, "documents"), path), path)
+    return rows.select(
+        F.col("id").alias("doc_id"), F.expr("octet_length(ids) DIV 4").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k nearest vectors, by cosine, of every vector whose id is divisible
+    by 50."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to seekable WARC bundles in the shared working folder
+    and reads the records back."""
+    folder = scratch_folder(spark, "archives")
+    drop_at_exit(spark, folder)
+    index = warc.write_archives(_table(spark, root, "pages"), folder)
+    return warc.read_archives(index, folder, payloads=False).drop("payload")
