@@ -2,38 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import batched, chain
 
 import numpy as np
 
 #: Distinct words whose ids one Python worker keeps.
-WORDS_KEPT = 250_000
+WORDS_KEPT = 400_000
 
 
 class WordTokenizer:
-    """Encodes texts word by word. For vocabularies that never join tokens
-    across white space: each distinct word is encoded once by the library, so
-    a corpus costs what its distinct words cost."""
+    """Encodes texts word by word. For vocabularies that lower-case, mark the
+    end of words and never join tokens across white space or between letters
+    and punctuation: each distinct word is encoded once by the library, so a
+    corpus costs what its distinct words cost."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, word_end: str = "</w>"):
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary = self.model.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Iterable[bytes]) -> Iterable[bytes]:
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, encoded as one text and cut where
+        words end; one by one if that does not give a piece for each."""
+        ids = np.frombuffer(self._encode_each([" ".join(words)])[0], dtype="<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        whole, cuts = ids.tobytes(), [0, *ends.tolist()]
+        return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: set[bytes]) -> None:
+        letters, marked, others = set(), [], set()
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            stem = text.rstrip(".,;:!?")
+            if stem.isalpha() and stem.lower().isalpha():
+                letters.add(stem)
+                if len(stem) < len(text):
+                    marked.append((word, stem.encode(), text[len(stem):].encode()))
+                    others.add(marked[-1][2])
+            else:
+                others.add(word)
+        for run in batched(letters, 1_000):
+            self.known.update(zip(map(str.encode, run), self._encode_words(list(run))))
+        rest = list(others.difference(self.known))
+        self.known.update(zip(rest, self._encode_each([w.decode("utf-8", "replace") for w in rest])))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, stem, marks in marked)
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            words = text.split()
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) > WORDS_KEPT:
-                    self.known.clear()
-                    new = list(set(words))
-                found = self.model.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
-            yield b"".join(map(self.known.__getitem__, words))
+        for some in batched(texts, 100):
+            split = [text.lower().split() for text in some]
+            words = set(chain.from_iterable(split))
+            if len(self.known) > WORDS_KEPT:
+                self.known.clear()
+            self._learn(words.difference(self.known))
+            for found in split:
+                yield b"".join(map(self.known.__getitem__, found))
 
 
 @cache
