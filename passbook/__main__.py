@@ -25,6 +25,13 @@ def _session() -> SparkSession:
             .config("spark.sql.adaptive.enabled", "true").getOrCreate())
 
 
+def _print(df) -> None:
+    """All rows, tab-separated, fetched one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
+
+
 def main(argv: list[str] | None = None) -> int:
     from passbook.plans import jobs
     from passbook.streaming import jobs as streaming_jobs
@@ -49,8 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         df = jobs.console_analysis(spark, args.data, top_n=args.top_n)
         if args.account is not None:
             df = df.where(F.col("account_id") == args.account)
-        df.orderBy("account_id", "section", F.col("rank").asc_nulls_first(), "name").show(
-            n=1000, truncate=False)
+        _print(df.orderBy("account_id", "section", F.col("rank").asc_nulls_first(), "name"))
     elif args.command == "report":
         jobs.report_tables(spark, args.data, out=args.out)
         print(f"report tables written under {args.out}")
@@ -63,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
-            df.show(n=50, truncate=False)
+            _print(df)
     return 0
 
 

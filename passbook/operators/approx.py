@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_spend_quantiles(spend: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_spend_quantiles(spend: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of spend per category.
 
     ``percentile_approx`` keeps a Greenwald-Khanna summary per partition; its

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from passbook.functions import category, category_in, merchant
 
-# Upper bound on keyword rows compiled into one expression. The rule table is
-# configuration, not data; a table beyond this is refused rather than inlined.
-MAX_RULE_KEYWORDS = 5000
-
 # Categories whose outgoing money is not spending.
 INCOME_LIKE = ("Income",)
 
@@ -28,12 +24,7 @@ Rules = Sequence[tuple[str, Sequence[str]]]
 def load_rules(rules: DataFrame) -> list[tuple[str, list[str]]]:
     """Ordered ``(category, keywords)`` list from a ``rule_no, category,
     keyword`` table. Repeated rows count once; lower ``rule_no`` wins."""
-    rows = (
-        rules.select("rule_no", "category", "keyword").dropDuplicates()
-        .limit(MAX_RULE_KEYWORDS + 1).collect()
-    )
-    if len(rows) > MAX_RULE_KEYWORDS:
-        raise ValueError(f"rule table has more than {MAX_RULE_KEYWORDS} keyword rows")
+    rows = rules.select("rule_no", "category", "keyword").dropDuplicates().collect()
     by_rule: dict[tuple[int, str], list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.rule_no, r.category, r.keyword)):
         by_rule.setdefault((r.rule_no, r.category), []).append(r.keyword)

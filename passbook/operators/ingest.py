@@ -146,7 +146,7 @@ def header_validation(files: DataFrame) -> DataFrame:
     """
     header = F.transform(
         F.coalesce(F.col("header"), F.array().cast("array<string>")),
-        lambda name, i: F.when(i == 0, F.regexp_replace(name, "^\ufeff", "")).otherwise(name),
+        lambda name, i: F.coalesce(F.when(i == 0, F.regexp_replace(name, "^\ufeff", "")).otherwise(name), F.lit("")),
     )
     absent = [
         F.when(~(F.array_contains(header, bank) | F.array_contains(header, clean)), F.lit(clean))

@@ -20,31 +20,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passbook.operators import dedup, ingest
-from passbook.sources.tables import new_run_id
+from passbook.sources.tables import new_run_id, read_if_written
 
 _MERGED_SCHEMA = "file_id bigint, accepted boolean"
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-
-
 def merged_files(spark: SparkSession, state: str) -> DataFrame:
     """Export ids merged so far (committed runs only)."""
-    df = _read(spark, f"{state}/merged")
+    df = read_if_written(spark, f"{state}/merged")
     if df is None:
         return spark.createDataFrame([], _MERGED_SCHEMA + ", run string")
     return df
 
 
 def committed_rows(spark: SparkSession, state: str) -> DataFrame | None:
-    rows = _read(spark, f"{state}/ingested")
+    rows = read_if_written(spark, f"{state}/ingested")
     if rows is None:
         return None
     runs = merged_files(spark, state).select("run").distinct()

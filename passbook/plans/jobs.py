@@ -95,7 +95,7 @@ def statement_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     rejected exports to ``<out>/quarantine``, the per-export count of lines
     dropped for a bad date to ``<out>/load_audit`` and the tidy ledger to
     ``<out>/ledger``; returns the ledger table."""
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, materialize=True)  # three tables from one parse
     out = out or scratch_folder(spark, "statement_ingest")
     write_snapshot(ingest.quarantined(ws.classified), f"{out}/quarantine")
     write_snapshot(ingest.drop_audit(ws.classified), f"{out}/load_audit")
@@ -319,8 +319,7 @@ def narration_category_model(spark: SparkSession, root: str, out: str | None = N
     out = out or scratch_folder(spark, "narration_category_model")
     resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
     labelled = labels.labelled_lines(ws.ingested, resolved)
-    if ws.materialize:
-        labelled = shared_copy(labelled, "labelled_lines")
+    labelled = shared_copy(labelled, "labelled_lines")
     predictions, accuracy = labels.narration_category_model(
         ws.ledger, labelled, ws.rules, model_path=f"{out}/model")
     accuracy.write.parquet(f"{out}/accuracy")
@@ -343,10 +342,7 @@ def approx_top_merchants(spark: SparkSession, root: str, n: int = 20) -> DataFra
 
 def merchant_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
-    nodes = entities.merchant_nodes(ws.spend)
-    if ws.materialize:
-        nodes = shared_copy(nodes, "merchant_nodes")
-    return entities.resolve_entities(nodes)
+    return entities.resolve_entities(entities.merchant_nodes(ws.spend))
 
 
 # --------------------------------------------------------------------------- reports and tables
@@ -363,7 +359,7 @@ def report_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     under ``out`` (``<out>/<section>``)."""
     ws = Workspace(spark, root)
     out = out or scratch_folder(spark, "report_tables")
-    enriched = shared_copy(ws.enriched, "report_ledger") if ws.materialize else ws.enriched
+    enriched = shared_copy(ws.enriched, "report_ledger")
     sections = reports.report_sections(enriched)
     for name, df in sections.items():
         df.write.parquet(f"{out}/{name}")

@@ -8,12 +8,11 @@ the stages as lazy DataFrames::
 Nothing runs until an action; each property is built once per workspace, so
 queries that share a stage share its plan.
 
-The parsed lines feed the ledger, the quarantine and the drop audit, and
-both sides of the cross-export de-duplication; the spend rows feed both
-sides of the z-score join. When the session names a shared
-checkpoint folder (``spark.checkpoint.dir``), such a twice-read input is
-written there once as parquet and read back, so it is computed once and the
-lineage is cut; otherwise it stays lazy and is derived twice.
+The parsed lines feed the ledger, the quarantine and the drop audit. A job
+that writes several of these asks for ``materialize``: the parsed lines are then
+written once to the shared working folder, read back, and removed when the
+application ends. Otherwise everything stays lazy and building a query writes
+nothing.
 """
 
 from __future__ import annotations
@@ -27,11 +26,11 @@ from passbook.sources.tables import load_tables, shared_copy
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, root: str, materialize: bool | None = None):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
         self.spark = spark
         self.root = root
         self.tables = load_tables(spark, root)
-        self.materialize = bool(materialize)
+        self.materialize = materialize
 
     @cached_property
     def rules(self) -> list[tuple[str, list[str]]]:
@@ -75,7 +74,6 @@ class Workspace:
     @cached_property
     def scored(self) -> DataFrame:
         """Spend rows with z-scores. The scores join each row to its
-        category's statistics, so the spend rows are read twice; they are
-        written once first when a shared folder is set."""
+        category's statistics, so the spend rows are read twice."""
         spend = shared_copy(self.spend, "spend") if self.materialize else self.spend
         return outliers.spend_zscores(spend)

@@ -23,6 +23,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,13 +95,22 @@ def write_snapshot(df: DataFrame, table_root: str, partition_by: tuple[str, ...]
     return path
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The parquet table at ``path``, or None if nothing has been written there
+    yet. Any other failure to read it is an error."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest committed snapshot under ``table_root``, or None."""
-    try:
-        commits = spark.read.parquet(f"{table_root.rstrip('/')}/_commits")
-        row = commits.orderBy(F.desc("run")).select("path").first()
-    except Exception:  # nothing committed yet
-        return None
+    commits = read_if_written(spark, f"{table_root.rstrip('/')}/_commits")
+    row = None if commits is None else commits.orderBy(F.desc("run")).select("path").first()
     return None if row is None else row.path
 
 

@@ -27,17 +27,11 @@ from pyspark.sql import functions as F
 
 from passbook.operators import aggregates as agg
 from passbook.operators import dedup, enrich, ingest
+from passbook.sources.tables import read_if_written
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def _exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-
-
 def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "line_no"),
                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``;
@@ -48,9 +42,11 @@ def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "lin
     repeat of a line has the same partition values), so it does not grow
     with the whole table."""
     spark = df.sparkSession
-    existing = _exists(spark, path)
+    existing = read_if_written(spark, path)
     new = df
     if existing is not None:
+        for column in partition_by:  # as literals, so that the scan skips all other partitions
+            existing = existing.where(F.col(column).isin([r[0] for r in df.select(column).distinct().collect()]))
         scope = ["file_id", *partition_by]
         touched = df.select(*scope).distinct()
         seen = existing.select(*key, *partition_by).join(touched, scope, "left_semi")
@@ -64,9 +60,10 @@ def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "lin
 
 def line_stream(spark: SparkSession, source: str, schema=None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed statement lines as a stream, oldest files first."""
+    """Landed statement lines as a stream, oldest files first. A file counts
+    however old it is when it lands: exports can be delivered years late."""
     schema = schema or spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -137,7 +134,7 @@ def monthly_spend_process(files_path: str, rules, out: str) -> BatchFn:
 
 
 def read_monthly_spend(spark: SparkSession, out: str) -> DataFrame:
-    res = _exists(spark, f"{out}/monthly")
+    res = read_if_written(spark, f"{out}/monthly")
     if res is None:
         return spark.createDataFrame(
             [], "account_id bigint, month string, category string, spend decimal(38,2), rows bigint")
@@ -166,13 +163,13 @@ def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.
         files = spark.read.parquet(files_path)
         lines = ingest.distinct_lines(batch)
         rows = ingest.statement_ingest(lines, files)
-        known = _exists(spark, f"{out}/ledger")
+        known = read_if_written(spark, f"{out}/ledger")
         if known is not None:
             rows = rows.join(known.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
         rows = rows.persist()
         try:
             spend = enrich.spend_only(enrich.add_categories(rows, rules))
-            prev = _exists(spark, f"{out}/stats")
+            prev = read_if_written(spark, f"{out}/stats")
             if prev is None:
                 prev = spark.createDataFrame([], _STATS)
             else:
@@ -215,7 +212,7 @@ def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    res = _exists(spark, f"{out}/alerts")
+    res = read_if_written(spark, f"{out}/alerts")
     if res is None:
         return spark.createDataFrame(
             [], "account_id bigint, file_id bigint, line_no int, date date, category string, "

@@ -19,9 +19,9 @@ from passbook.streaming import ingest as stream
 def _paths(spark: SparkSession, root: str, name: str, out: str | None):
     out = out or scratch_folder(spark, name)
     root = root.rstrip("/")
-    # a glob: the stream source lists every file of the table, whether the
-    # table is one parquet file or a folder that new files land in
-    return f"{root}/statement_lines*.parquet", f"{root}/statement_files.parquet", out
+    # a pattern that only the table's own name matches: so the stream source
+    # takes one parquet file as well as a folder that new files land in
+    return f"{root}/statement_lines[.]parquet", f"{root}/statement_files.parquet", out
 
 
 def streaming_ingest(spark: SparkSession, root: str, out: str | None = None,

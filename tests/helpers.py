@@ -29,10 +29,10 @@ TEST_RULES = [
     (2, "Rent", "RENT"),
     (3, "Loan EMI", " EMI"), (3, "Loan EMI", "HOMELOAN EMI"),
     (4, "Investments", "MF SIP"),
-    (8, "Food Delivery", "SWIGGY"), (8, "Food Delivery", "ZOMATO"),
+    (8, "Food Delivery", "MEALDASH"), (8, "Food Delivery", "FORKFLEET"),
     (12, "Fuel", "PETROL"),
-    (13, "Shopping", "AMAZON"),
-    (7, "Subscriptions", "NETFLIX"),
+    (13, "Shopping", "SHOPNEST"),
+    (7, "Subscriptions", "REELBOX"),
     (18, "ATM Withdrawal", "NWD-"),
     (20, "Cheque Payment", "CHQ PAID"),
     (21, "Transfer", "UPI-"),

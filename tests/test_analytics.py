@@ -21,18 +21,18 @@ A = 1
 GOLDEN = [
     ("05/01/2024", "UPI-ASHA RAO-asha@oksbi-SBIN0000001-200000000002-Rent JAN24", "15,000.00", None, "45,000.00"),
     ("01/01/2024", "NEFT CR-HDFCN1000000000001-ACME LTD-SALARY-JAN24", None, "50,000.00", "60,000.00"),
-    ("06/01/2024", "UPI-SWIGGY-food@icici-ICIC0000001-200000000003-UPI", "100.00", None, "44900.00"),
-    ("07/01/2024", "  UPI-SWIGGY-food@icici-ICIC0000001-200000000004-UPI ", " 100.00 ", None, "44800.00"),
-    ("08/01/2024", "UPI-SWIGGY-food@icici-ICIC0000001-200000000005-UPI", "100.00", None, "44700.00"),
+    ("06/01/2024", "UPI-MEALDASH-food@icici-ICIC0000001-200000000003-UPI", "100.00", None, "44900.00"),
+    ("07/01/2024", "  UPI-MEALDASH-food@icici-ICIC0000001-200000000004-UPI ", " 100.00 ", None, "44800.00"),
+    ("08/01/2024", "UPI-MEALDASH-food@icici-ICIC0000001-200000000005-UPI", "100.00", None, "44700.00"),
     ("10/01/2024", "POS 400123XXXXXX1111 HP PETROL PUMP SEC-15 NEW DELHI", "500.00", None, "44200.00"),
-    ("20/01/2024", "CHQ PAID-100001-DOMESTIC STAFF SALARY", "3000.00", None, "41200.00"),
-    ("03/02/2024", "UPI-SWIGGY-food@icici-ICIC0000001-200000000008-UPI", "100.00", None, "41100.00"),
-    ("04/02/2024", "UPI-SWIGGY-food@icici-ICIC0000001-200000000009-UPI", "100.00", None, "41000.00"),
-    ("05/02/2024", "UPI-ZOMATO-food@ybl-YESB0000001-200000000010-UPI", "700.00", None, "40300.00"),
-    ("08/02/2024", "ECOM PUR/400123XXXXXX1111/NETFLIX.COM", "649.00", None, "39651.00"),
+    ("20/01/2024", "CHQ PAID-100001-GARDEN CREW SALARY", "3000.00", None, "41200.00"),
+    ("03/02/2024", "UPI-MEALDASH-food@icici-ICIC0000001-200000000008-UPI", "100.00", None, "41100.00"),
+    ("04/02/2024", "UPI-MEALDASH-food@icici-ICIC0000001-200000000009-UPI", "100.00", None, "41000.00"),
+    ("05/02/2024", "UPI-FORKFLEET-food@ybl-YESB0000001-200000000010-UPI", "700.00", None, "40300.00"),
+    ("08/02/2024", "ECOM PUR/400123XXXXXX1111/REELBOX.COM", "649.00", None, "39651.00"),
     ("10/02/2024", "UPI-HP PETROL PUMP SEC-15-pump@icici-ICIC0000001-200000000012-UPI", "500.00", None, "39151.00"),
-    ("31/02/2024", "UPI-SWIGGY-food@icici-ICIC0000001-200000000013-UPI", "999.00", None, None),
-    ("05/03/2024", "UPI-AMAZON-shop@apl-AIRP0000001-200000000014-Refund/Reversal", None, "250.00", "39401.00"),
+    ("31/02/2024", "UPI-MEALDASH-food@icici-ICIC0000001-200000000013-UPI", "999.00", None, None),
+    ("05/03/2024", "UPI-SHOPNEST-shop@apl-AIRP0000001-200000000014-Refund/Reversal", None, "250.00", "39401.00"),
     ("06/03/2024", None, "abc", None, None),
 ]
 # a second account whose bank printed one wrong balance
@@ -93,13 +93,13 @@ def test_monthly_and_category_figures(spark, golden):
 def test_merchants_and_outliers(spark, golden):
     top = [(r.rank, r.merchant, r.total_spent, r.transactions) for r in
            one_account(jobs.top_merchants(spark, golden)).orderBy("rank").collect()]
-    assert top == [(1, "Asha Rao", Decimal("15000.00"), 1), (2, "Zomato", Decimal("700.00"), 1),
+    assert top == [(1, "Asha Rao", Decimal("15000.00"), 1), (2, "Forkfleet", Decimal("700.00"), 1),
                    (3, "Other", Decimal("649.00"), 1), (4, "Hp Petrol Pump Sec", Decimal("500.00"), 1),
-                   (5, "Hp Petrol Pump Sec-15", Decimal("500.00"), 1), (6, "Swiggy", Decimal("500.00"), 5)]
+                   (5, "Hp Petrol Pump Sec-15", Decimal("500.00"), 1), (6, "Mealdash", Decimal("500.00"), 5)]
     out = one_account(jobs.detect_outliers(spark, golden)).collect()
     assert len(out) == 1
     r = out[0]
-    assert (r.date, r.merchant, r.spend) == (dt.date(2024, 2, 5), "Zomato", Decimal("700.00"))
+    assert (r.date, r.merchant, r.spend) == (dt.date(2024, 2, 5), "Forkfleet", Decimal("700.00"))
     assert (r.cat_mean, r.cat_std, r.z_score) == pytest.approx((200.0, 244.948974, 2.041241), abs=1e-6)
     fmt = one_account(jobs.top_outliers_formatted(spark, golden)).first()
     assert (fmt.date, fmt.spend, fmt.z_score) == ("2024-02-05", "700", "2.04")

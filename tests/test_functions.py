@@ -26,7 +26,7 @@ MERCHANTS = [
     ("NEFT CR-HDFCN1000000000001-ACME LTD-SALARY-JAN24", "Other"),
     ("UPI-ASHA RAO-asha@oksbi-SBIN0000001-200000000002-Rent Split", "Asha Rao"),
     ("ACH D-HDFC LTD-HOMELOAN EMI-M1001", "Hdfc Ltd"),
-    ("ECOM PUR/400123XXXXXX1111/AMAZON PRIME", "Other"),
+    ("ECOM PUR/400123XXXXXX1111/SHOPNEST PRIME", "Other"),
     ("POS 400123XXXXXX1111 HP PETROL PUMP SEC-15 NEW DELHI", "Hp Petrol Pump Sec-15"),
     ("UPI-HP PETROL PUMP SEC-15-pump@icici-ICIC0000001-200000000013-UPI", "Hp Petrol Pump Sec"),
     ("POS 400123XXXXXX1111 MYNTRA MUMBAI", "Myntra"),
@@ -35,12 +35,12 @@ MERCHANTS = [
     ("MIN BAL CHARGES+GST", "Other"),
     ("CHQ PAID-100001-SOCIETY MAINTENANCE", "Society Maintenance"),
     ("UPI-MCDONALD'S 24X7-food@ybl-YESB0000001-200000000026-UPI", "Mcdonald'S 24X7"),
-    ("upi-zomato-food@ybl-yesb0000001-200000000027-upi", "Other"),
+    ("upi-forkfleet-food@ybl-yesb0000001-200000000027-upi", "Other"),
     ("CHQ PAID", "Cheque Payment"),
     ("ACH D-", ""),
     ("", "Other"),
     (None, "Other"),
-    ("  UPI-SWIGGY-food@icici-ICIC0000001-200000000004-UPI \t", "Swiggy"),
+    ("  UPI-MEALDASH-food@icici-ICIC0000001-200000000004-UPI \t", "Mealdash"),
     ("POS 4001XX  BIG  BAZAAR   GURGAON", "Big  Bazaar"),
 ]
 
@@ -86,8 +86,8 @@ def test_missing_value_tokens_and_strip(spark):
 
 
 def test_payment_types(spark):
-    values = ["UPI-AMAZON-shop@apl-AIRP0000001-200000000024-Refund/Reversal",
-              "UPI-X-y@z-A-1-UPI", "POS 4001 X MUMBAI", "ECOM PUR/4001/NETFLIX",
+    values = ["UPI-SHOPNEST-shop@apl-AIRP0000001-200000000024-Refund/Reversal",
+              "UPI-X-y@z-A-1-UPI", "POS 4001 X MUMBAI", "ECOM PUR/4001/REELBOX",
               "NEFT CR-X-Y", "ACH D-X-Y", "NWD-1-2-ATM CASH WDL", "CHQ PAID-1-X",
               "INT.PD:01/01/2024 TO 31/03/2024", "SMS ALERT CHARGES+GST", "CASH DEP", None]
     assert _one(spark, values, payment_type) == [
@@ -98,8 +98,8 @@ def test_payment_types(spark):
 def test_category_rules_first_match_wins(spark):
     rules = load_rules(spark.createDataFrame(TEST_RULES + TEST_RULES[:2], RULE_SCHEMA))
     values = ["NEFT CR-X-ACME-SALARY", "UPI-ASHA-a@b-C-1-Rent Split", "UPI-TORRENT-x",
-              "upi-zomato-food", "ACH D-HDFC-HOMELOAN EMI-1", "UPI-TEA STALL-t@x-A-1-UPI",
-              "CHQ PAID-1-DOMESTIC STAFF SALARY", "", "SOMETHING ELSE", None, "NWD-1"]
+              "upi-forkfleet-food", "ACH D-HDFC-HOMELOAN EMI-1", "UPI-TEA STALL-t@x-A-1-UPI",
+              "CHQ PAID-1-GARDEN CREW SALARY", "", "SOMETHING ELSE", None, "NWD-1"]
     got = _one(spark, values, lambda c: category(c, rules))
     assert got == ["Income", "Rent", "Rent", "Food Delivery", "Loan EMI", "Transfer", "Income",
                    "Uncategorized", "Uncategorized", "Uncategorized", "ATM Withdrawal"]
@@ -115,7 +115,7 @@ def test_category_in_agrees_with_category(spark):
     rules = load_rules(spark.createDataFrame(TEST_RULES, RULE_SCHEMA))
     from passbook.functions import category_in
     values = ["NEFT CR-X", "UPI-A-RENT", "", None, "NOTHING", "UPI-SALARY-X", "CHQ PAID-1-SALARY",
-              "NWD-1", "upi-zomato"]
+              "NWD-1", "upi-forkfleet"]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     for names in (["Income"], ["Rent", "Transfer"], ["Uncategorized"], ["Uncategorized", "Fuel"], []):
         got = df.select(category("s", rules).isin(*names) if names else F.lit(False),

@@ -32,15 +32,15 @@ def landed(spark, tmp_path_factory):
                 dt.datetime(2024, 2, 1), None)
     lines = [
         # export 11: two identical purchases on one day, and a one-off
-        line(11, 1, 2, "02/01/2024", "UPI-SWIGGY-f@x-A-1-UPI", wd="100.00"),
-        line(11, 2, 2, "02/01/2024", "UPI-SWIGGY-f@x-A-1-UPI", wd="100.00"),
-        line(11, 3, 2, "03/01/2024", "UPI-ZOMATO-f@x-A-2-UPI", wd="250.00"),
-        line(11, 3, 2, "03/01/2024", "UPI-ZOMATO-f@x-A-2-UPI", wd="250.00"),  # delivered twice
-        line(11, 4, 2, "31/02/2024", "UPI-ZOMATO-f@x-A-3-UPI", wd="9.00"),    # impossible date
+        line(11, 1, 2, "02/01/2024", "UPI-MEALDASH-f@x-A-1-UPI", wd="100.00"),
+        line(11, 2, 2, "02/01/2024", "UPI-MEALDASH-f@x-A-1-UPI", wd="100.00"),
+        line(11, 3, 2, "03/01/2024", "UPI-FORKFLEET-f@x-A-2-UPI", wd="250.00"),
+        line(11, 3, 2, "03/01/2024", "UPI-FORKFLEET-f@x-A-2-UPI", wd="250.00"),  # delivered twice
+        line(11, 4, 2, "31/02/2024", "UPI-FORKFLEET-f@x-A-3-UPI", wd="9.00"),    # impossible date
         # export 12 overlaps 11: the pair once, the one-off twice
-        line(12, 1, 2, "02/01/2024", "UPI-SWIGGY-f@x-A-1-UPI", wd="100.00"),
-        line(12, 2, 2, "03/01/2024", "UPI-ZOMATO-f@x-A-2-UPI", wd="250.00"),
-        line(12, 3, 2, "03/01/2024", "UPI-ZOMATO-f@x-A-2-UPI", wd="250.00"),
+        line(12, 1, 2, "02/01/2024", "UPI-MEALDASH-f@x-A-1-UPI", wd="100.00"),
+        line(12, 2, 2, "03/01/2024", "UPI-FORKFLEET-f@x-A-2-UPI", wd="250.00"),
+        line(12, 3, 2, "03/01/2024", "UPI-FORKFLEET-f@x-A-2-UPI", wd="250.00"),
         line(12, 4, 2, "NA", "UPI-X-f@x-A-4-UPI", wd="1.00"),
         # accepted exports of account 3
         line(13, 1, 3, "05/01/2024", "  NA", dep="1,00,000.00"),

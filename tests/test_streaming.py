@@ -1,6 +1,7 @@
 """Streaming ingest resumes from saved progress without losing or repeating
 lines, accepts late lines, and equals the batch result."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import Window
@@ -114,3 +115,23 @@ def test_alert_statistics_survive_a_replayed_batch(spark, odd_dir, tmp_path):
         return {(r.file_id, r.line_no): r.z_score for r in stream.read_alerts(spark, out).collect()}
 
     assert run(str(tmp_path / "a"), False) == run(str(tmp_path / "b"), True)
+
+
+def test_late_files_with_old_timestamps_are_read(spark, tmp_path):
+    """A file that lands after a stop counts, however old its timestamp."""
+    source = tmp_path / "lines.parquet"
+    spark.range(3).coalesce(1).write.parquet(str(source))
+
+    def run() -> int:
+        rows = []
+        query = stream.run_stream(stream.line_stream(spark, str(source), spark.range(1).schema),
+                                  lambda batch, _: rows.extend(batch.collect()), str(tmp_path / "progress"))
+        query.awaitTermination()
+        return len(rows)
+
+    assert run() == 3
+    spark.range(4).coalesce(1).write.mode("append").parquet(str(source))
+    newest = max(source.glob("part-*"), key=lambda p: p.stat().st_mtime_ns)
+    long_ago = newest.stat().st_mtime - 400 * 86_400
+    os.utime(newest, (long_ago, long_ago))
+    assert run() == 4
