@@ -9,7 +9,7 @@ from itertools import batched, chain
 import numpy as np
 
 #: Distinct words whose ids one Python worker keeps.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 800_000
 
 
 class WordTokenizer:
