@@ -27,6 +27,8 @@ WINDOW = 8
 #: Words beside a chain that may still belong to its passage.
 MARGIN = SHINGLE + WINDOW
 GAP_COST = 0.25
+#: Words within which a seed's return counts as a text that goes in circles.
+CIRCLE = 64
 #: Words that an alignment may skip at one place.
 SKIP = 12
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -44,6 +46,17 @@ def _slide(values: np.ndarray, of: np.ufunc) -> np.ndarray:
     return values
 
 
+def _numbered(hashes: np.ndarray, pos: np.ndarray) -> np.ndarray:
+    """Tells apart the returns of a seed in a text that goes in circles ("no no
+    no ..."), so that the n-th turn matches the n-th turn of another text."""
+    order = np.lexsort((pos, hashes))
+    apart = (hashes[order][1:] != hashes[order][:-1]) | (np.diff(pos[order]) > CIRCLE)
+    start = np.maximum.accumulate(np.where(np.append(True, apart), np.arange(len(pos)), 0))
+    turn = np.empty(len(pos), dtype=np.uint64)
+    turn[order] = np.arange(len(pos)) - start
+    return hashes + turn * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and word positions of a text's seeds."""
     words = word_hashes(text)
@@ -59,7 +72,7 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     else:
         lowest = np.pad(_slide(hashes, np.minimum), WINDOW - 1)
         chosen = np.flatnonzero(_slide(lowest, np.maximum) == hashes)
-    return hashes[chosen].view(np.int64), chosen.astype(np.int32)
+    return _numbered(hashes[chosen], chosen).view(np.int64), chosen.astype(np.int32)
 
 
 def _arrow(rows: Rows, **masks: np.ndarray) -> pa.RecordBatch:

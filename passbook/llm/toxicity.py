@@ -71,7 +71,10 @@ class Lexicon:
                 harmless.append((start, end))
             else:
                 found[start] = max(weight, found.get(start, 0.0))
-        total = sum(w for start, w in found.items() if not any(a <= start < b for a, b in harmless))
+        for start, end in harmless:
+            for place in range(start, end):
+                found.pop(place, None)
+        total = sum(found.values())
         return np.array([1.0, np.log1p(total), min(100 * total / max(folded.count(" ") - 1, 20), 10.0)])
 
     def score(self, text: str) -> float:

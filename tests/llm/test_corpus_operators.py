@@ -212,3 +212,10 @@ def test_changed_copies_are_one_passage(spark):
     rows = [(1, " ".join(rnd.choices(words, k=50) + first)), (2, " ".join(second + rnd.choices(words, k=50))), (3, " ".join(rnd.choices(words, k=300)))]
     [found] = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert (found.id, found.other, found.start, found.end) == (2, 1, 0, 121) and found.similarity > 0.95
+
+
+def test_texts_that_go_in_circles_are_repeats(spark):
+    turns = ["no"] * 70 + ["one", "two", "three"] * 30
+    rows = [(1, " ".join(turns)), (2, " ".join(["some", "start", *turns])), (3, " ".join(["yes"] * 80))]
+    [found] = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (found.id, found.other, found.start, found.end, found.similarity) == (2, 1, 2, 162, 1.0)
