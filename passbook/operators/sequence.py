@@ -22,8 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passbook.functions import null_if_na, strip_ws
-
 CHUNK_ROWS = 250_000
 ORDER = ("date", "file_id", "line_no")
 _CHUNK_KEY = ("account_id", "date", "file_id", "_chunk")
@@ -94,11 +92,11 @@ def running_balance(ledger: DataFrame, accounts: DataFrame | None = None,
     )
 
 
-def balance_printed(raw_closing_balance: Column | str = "closing_balance_text") -> Column:
-    """True when the export printed a closing balance on the line (the raw
-    field is not a missing-value token and not blank)."""
-    c = F.col(raw_closing_balance) if isinstance(raw_closing_balance, str) else raw_closing_balance
-    return F.coalesce(strip_ws(null_if_na(c)) != "", F.lit(False))
+def positions(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Key and ``position`` (1, 2, ... within the account, in posting order) of
+    every ledger row: a running balance of ones."""
+    out = _prefix_sums(ledger.withColumn("amount", F.lit(1)), None, chunk_rows)
+    return out.select("file_id", "line_no", F.col("_cum").cast("bigint").alias("position"))
 
 
 def balance_reconciliation(ledger: DataFrame, accounts: DataFrame | None = None,

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from passbook.functions import category, merchant, parse_day_first_date, parse_money
 from passbook.functions import UNCATEGORIZED, clean_text, null_if_na
 from passbook.operators import aggregates as agg
-from passbook.operators import approx, dedup, entities, ingest, labels, outliers, reports
-from passbook.operators import sequence, upsert
+from passbook.operators import approx, dedup, entities, habits, ingest, labels, outliers, reports
+from passbook.operators import rule_review, sequence, upsert
 from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS
 from passbook.plans.workspace import Workspace
+from passbook.sources.csv import CSV_OPTIONS, bank_layout, statement_fields
 from passbook.sources.tables import (
     read_snapshot, scratch_folder, scratch_root, shared_copy, write_snapshot,
 )
@@ -326,6 +327,40 @@ def narration_category_model(spark: SparkSession, root: str, out: str | None = N
     return predictions
 
 
+def category_rule_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule keyword, the ledger rows it matches, decides and is needed for."""
+    ws = Workspace(spark, root)
+    return rule_review.category_rule_hits(ws.ledger, ws.tables.rules)
+
+
+def keyword_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Words that would improve the rules, learned from people's labels."""
+    ws = Workspace(spark, root)
+    resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
+    return rule_review.keyword_suggestions(resolved, ws.ingested, ws.rules)
+
+
+def corrected_ledger(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The saved categorized ledger with people's corrections, written as its
+    own table and returned from it."""
+    ws = Workspace(spark, root)
+    resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
+    saved = enriched_ledger_write(spark, root, scratch_folder(spark, "enriched_ledger"))
+    return _write_table(rule_review.corrected_ledger(saved, ws.ingested, resolved),
+                        table or scratch_folder(spark, "corrected_ledger"))
+
+
+# --------------------------------------------------------------------------- habits
+
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    return habits.recurring_payments(Workspace(spark, root).spend)
+
+
+def monthly_average_balance(spark: SparkSession, root: str) -> DataFrame:
+    ws = Workspace(spark, root)
+    return habits.monthly_average_balance(ws.ledger, ws.tables.accounts)
+
+
 # --------------------------------------------------------------------------- approximate
 
 def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -377,6 +412,15 @@ def enriched_ledger_write(spark: SparkSession, root: str, table: str | None = No
     return back.select(*ENRICHED_COLUMNS)
 
 
+def account_statement_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes every account's ledger as CSV statements in the bank's layout
+    under ``out`` (a new snapshot each run) and returns the rows as written."""
+    ledger = shared_copy(Workspace(spark, root).ledger, "export_ledger")
+    write_snapshot(bank_layout(ledger), out or scratch_folder(spark, "statements"), ("account_id",), "csv", **CSV_OPTIONS)
+    return statement_fields(ledger).join(sequence.positions(ledger), ["file_id", "line_no"]).select(
+        "account_id", "position", "file_id", "line_no", *ingest.RAW_FIELDS)
+
+
 def ledger_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Merge all exports into a persisted ledger one upload year at a time,
     newest year first, then merge the newest year once more, and return the

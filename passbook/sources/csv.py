@@ -9,9 +9,10 @@ parsing is the ingest operators' job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from passbook.functions.text import NA_TOKENS
 from passbook.operators import ingest
 
 # Bank header -> clean column name, in statement order.
@@ -24,7 +25,7 @@ CLEAN_TO_FIELD = {
     "withdrawal": "withdrawal_amt", "deposit": "deposit_amt", "closing_balance": "closing_balance",
 }
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -39,7 +40,7 @@ def read_statement_csv(spark: SparkSession, path: str, multi_line: bool = False)
     with doubled quotes are read as written; line breaks inside quotes need
     ``multi_line=True`` (which makes each file one split).
     """
-    options = dict(_CSV_OPTIONS, multiLine=str(multi_line).lower())
+    options = dict(CSV_OPTIONS, multiLine=str(multi_line).lower())
     first = spark.read.options(**options).csv(path)
     schema = ", ".join(f"`{c}` string" for c in first.columns)
     df = (
@@ -93,38 +94,43 @@ def load_transactions(spark: SparkSession, path: str, account_id: int | None = N
     )
 
 
-def _money_text(c: str):
-    return F.when(F.col(c) != 0, F.col(c).cast("decimal(18,2)").cast("string"))
+def _money_text(c: str) -> Column:
+    return F.when(F.col(c) != 0, F.col(c).cast("decimal(18,2)").cast("string")).otherwise("")
 
 
-def _blank_to_null(c):
-    return F.when(c != "", c)
+def _kept_text(c: str) -> Column:
+    """Text that reads back the same: one that looks like a missing value gets
+    a space, which reading strips."""
+    return F.when(F.col(c).isin(*NA_TOKENS) & (F.col(c) != ""), F.concat(c, F.lit(" "))).otherwise(F.col(c))
 
 
-def write_statement_csv(ledger: DataFrame, path: str) -> None:
-    """Writes ledger rows in the bank's export layout: the seven bank
-    headers, ``DD/MM/YYYY`` dates, two decimals without separators, a zero
-    withdrawal or deposit left blank, one folder per account
-    (``account_id=<id>``), rows in posting order.
-
-    Rows are range-partitioned on (account, date, file, line), so every task
-    writes one contiguous slice of the posting order, and a large account is
-    spread over several tasks (its part files are in order by name).
+def statement_fields(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with their text fields as a bank statement prints them:
+    ``DD/MM/YYYY`` dates, two decimals without separators, blank where a
+    withdrawal or deposit is zero. ``_date`` keeps the date for ordering."""
+    return ledger.select(
+        "account_id", "file_id", "line_no", F.col("date").alias("_date"),
+        F.date_format("date", "dd/MM/yyyy").alias("txn_date"),
+        _kept_text("narration").alias("narration"), _kept_text("ref_no").alias("ref_no"),
+        F.coalesce(F.date_format("value_date", "dd/MM/yyyy"), F.lit("")).alias("value_dt"),
+        _money_text("withdrawal").alias("withdrawal_amt"), _money_text("deposit").alias("deposit_amt"),
+        F.col("closing_balance").cast("decimal(18,2)").cast("string").alias("closing_balance"))
+
+
+def bank_layout(ledger: DataFrame) -> DataFrame:
+    """Rows under the seven bank headers, plus ``account_id``, in posting order.
+
+    Rows are range-partitioned on (account, date), so every task writes one
+    contiguous slice of the posting order, a day is never split, and a large
+    account is spread over several tasks (its files are in order by name).
     """
-    out = ledger.select(
-        "account_id", "file_id", "line_no",
-        F.date_format("date", "dd/MM/yyyy").alias("Date"),
-        _blank_to_null(F.col("narration")).alias("Narration"),
-        _blank_to_null(F.col("ref_no")).alias("Chq./Ref.No."),
-        F.date_format("value_date", "dd/MM/yyyy").alias("Value Dt"),
-        _money_text("withdrawal").alias("Withdrawal Amt."),
-        _money_text("deposit").alias("Deposit Amt."),
-        F.col("closing_balance").cast("string").alias("Closing Balance"),
-        F.col("date").alias("_date"),
-    )
-    ordered = (
-        out.repartitionByRange("account_id", "_date", "file_id", "line_no")
-        .sortWithinPartitions("account_id", "_date", "file_id", "line_no")
-        .drop("_date", "file_id", "line_no")
-    )
-    ordered.write.options(**_CSV_OPTIONS).partitionBy("account_id").mode("errorifexists").csv(path)
+    ordered = (statement_fields(ledger).repartitionByRange("account_id", "_date")
+               .sortWithinPartitions("account_id", "_date", "file_id", "line_no"))
+    return ordered.select("account_id", *[F.when(F.col(field) != "", F.col(field)).alias(CLEAN_TO_BANK[clean])
+                                          for clean, field in CLEAN_TO_FIELD.items()])
+
+
+def write_statement_csv(ledger: DataFrame, path: str) -> None:
+    """Writes ledger rows as headed CSV statements in the bank's layout, one
+    folder per account (``account_id=<id>``)."""
+    bank_layout(ledger).write.options(**CSV_OPTIONS).partitionBy("account_id").mode("errorifexists").csv(path)

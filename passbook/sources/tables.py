@@ -74,7 +74,7 @@ def new_run_id() -> str:
 
 
 def write_snapshot(df: DataFrame, table_root: str, partition_by: tuple[str, ...] = (),
-                   fmt: str = "parquet") -> str:
+                   fmt: str = "parquet", **options: str) -> str:
     """Write ``df`` as a new snapshot of the table at ``table_root`` and return
     the snapshot path. Earlier snapshots stay in place; readers see this one.
 
@@ -85,7 +85,7 @@ def write_snapshot(df: DataFrame, table_root: str, partition_by: tuple[str, ...]
     root = table_root.rstrip("/")
     run = new_run_id()
     path = f"{root}/run={run}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

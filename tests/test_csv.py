@@ -70,3 +70,15 @@ def test_bank_layout_round_trip(spark, odd_dir, tmp_path):
     want = Counter(tuple(r) for r in ledger.select(*cols).collect())
     got = Counter(tuple(r) for r in back.select(*cols).collect())
     assert got == want
+
+
+def test_exported_statements_read_back_to_the_same_ledger(spark, tmp_path):
+    f = write(tmp_path / "s.csv", HEADER + "\n"
+              '05/01/2024," NA ","x ""y"", z",,10,,0\n'
+              '05/01/2024,"two\nlines été",-,06/01/2024,,"1,000.5",7\n')
+    ledger = load_transactions(spark, f, account_id=7, multi_line=True)
+    write_statement_csv(ledger, str(tmp_path / "out"))
+    back = load_transactions(spark, str(tmp_path / "out" / "account_id=7"), account_id=7, multi_line=True)
+    same = [c for c in ledger.columns if c != "file_id"]
+    assert ledger.count() == 2
+    assert Counter(back.select(same).collect()) == Counter(ledger.select(same).collect())
