@@ -2,22 +2,27 @@
 
 State lives under one folder::
 
+    <state>/ledger/run=<id>/      ledger of the account months that run touched
     <state>/ingested/run=<id>/    tidy rows of the exports merged by one run
     <state>/quarantine/run=<id>/  lines of rejected exports of that run
     <state>/merged/run=<id>/      the export ids that run merged (its commit)
 
-A run first writes its rows, then its ``merged`` record. Readers only take
-rows of runs that have a ``merged`` record, so a run that dies half-way adds
-nothing, and re-running it (or merging any export again) is a no-op because
-exports already recorded are skipped. Nothing is ever rewritten or deleted.
+A run writes its rows, then the ledger of every account month they belong to,
+recomputed from all rows of that month, and last its ``merged`` record. Readers
+only take runs that have one, and per account month the latest. So a run that
+dies half-way adds nothing, and re-running it (or merging any export again) is
+a no-op because exports already recorded are skipped. Nothing is ever rewritten
+or deleted.
 
-The ledger is ``ledger_dedup`` over all committed rows, so merging exports in
-any order, any number of times, gives the ledger of all exports merged so far.
+Copies of a transaction have the same account and date, so a month's ledger
+needs no other month, and merging exports in any order, any number of times,
+gives the ledger of all exports merged so far.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passbook.operators import dedup, ingest
 from passbook.sources.tables import new_run_id, read_if_written
@@ -33,12 +38,20 @@ def merged_files(spark: SparkSession, state: str) -> DataFrame:
     return df
 
 
-def committed_rows(spark: SparkSession, state: str) -> DataFrame | None:
-    rows = read_if_written(spark, f"{state}/ingested")
-    if rows is None:
-        return None
+def _write_ledger(spark: SparkSession, state: str, run: str) -> None:
+    """The ledger of the account months that ``run`` brought rows for. Months
+    are read on the driver, one value per calendar month, so that the scan
+    skips all others."""
+    stored = read_if_written(spark, f"{state}/ingested")
+    if stored is None:
+        return
+    fresh = stored.where(F.col("run") == run)
+    months = [r.month for r in fresh.select("month").distinct().collect()]
     runs = merged_files(spark, state).select("run").distinct()
-    return rows.join(runs, "run", "left_semi").drop("run")
+    before = stored.where(F.col("month").isin(months)).join(runs, "run", "left_semi")
+    rows = before.unionByName(fresh).join(fresh.select("account_id", "month").distinct(), ["account_id", "month"], "left_semi")
+    (dedup.ledger_dedup(rows).select(*ingest.LEDGER_COLUMNS)
+     .write.mode("errorifexists").partitionBy("month").parquet(f"{state}/ledger/run={run}"))
 
 
 def merge_files(spark: SparkSession, state: str, lines: DataFrame, files: DataFrame,
@@ -58,19 +71,22 @@ def merge_files(spark: SparkSession, state: str, lines: DataFrame, files: DataFr
     classified = ingest.classify(batch_lines, batch_files).persist()
     try:
         rows = ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS)
-        rows.write.mode("errorifexists").parquet(f"{state}/ingested/run={run}")
+        rows.write.mode("errorifexists").partitionBy("month").parquet(f"{state}/ingested/run={run}")
         (ingest.quarantined(classified)
          .write.mode("errorifexists").parquet(f"{state}/quarantine/run={run}"))
     finally:
         classified.unpersist()
+    _write_ledger(spark, state, run)
     record = ingest.header_validation(batch_files).select("file_id", "accepted")
     record.write.mode("errorifexists").parquet(f"{state}/merged/run={run}")
     return run
 
 
 def current_ledger(spark: SparkSession, state: str) -> DataFrame:
-    """``ledger_dedup`` over every committed row merged so far."""
-    rows = committed_rows(spark, state)
+    """The persisted ledger of all exports merged so far."""
+    rows = read_if_written(spark, f"{state}/ledger")
     if rows is None:
         return spark.createDataFrame([], ingest.ledger_schema())
-    return dedup.ledger_dedup(rows).select(*ingest.LEDGER_COLUMNS)
+    rows = rows.join(merged_files(spark, state).select("run").distinct(), "run", "left_semi")
+    latest = rows.groupBy("account_id", "month").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["account_id", "month", "run"], "left_semi").select(*ingest.LEDGER_COLUMNS)

@@ -6,6 +6,8 @@ appends to tables under an output folder:
 
     <out>/ledger/       tidy rows (``statement_ingest`` columns), by month
     <out>/quarantine/   lines of exports whose header fails validation
+    <out>/waiting/      lines that came before their export's row
+    <out>/settled/      exports whose waiting lines have been taken in since
 
 Exactly-once without a transactional sink: before appending, a micro-batch
 drops rows whose ``(file_id, line_no)`` is already in the target table. A
@@ -14,15 +16,16 @@ not, and a line delivered twice is written once. Progress lives in the
 checkpoint folder, so a restarted query resumes after the last committed
 batch. No watermark is used: a line is accepted however late it arrives.
 
-The export table is read afresh for every micro-batch, so exports that land
-later are known to later batches.
+The export table is read afresh for every micro-batch. Lines of an export that
+is not in it yet wait, whole, and go through ingest with the first batch after
+its row has landed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passbook.operators import aggregates as agg
@@ -69,13 +72,31 @@ def line_stream(spark: SparkSession, source: str, schema=None,
     return reader.parquet(source)
 
 
+def _waiting_lines(files: DataFrame, out: str) -> DataFrame | None:
+    """Waiting lines whose export is known by now."""
+    spark = files.sparkSession
+    waiting = read_if_written(spark, f"{out}/waiting")
+    if waiting is None:
+        return None
+    settled = read_if_written(spark, f"{out}/settled")
+    due = waiting.join(files.select("file_id"), "file_id", "left_semi")
+    return due if settled is None else due.join(settled, "file_id", "left_anti")
+
+
 def ingest_batch(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
-    """One micro-batch of lines into the ledger and quarantine tables.
-    Returns the batch's tidy rows (new or already stored), lazily.
+    """One micro-batch of lines into the ledger and quarantine tables, with the
+    waiting lines whose export has become known. Returns their tidy rows (new
+    or already stored), lazily.
 
     The batch is parsed once and kept for the two writes (a micro-batch is
     bounded by the trigger), then released."""
-    classified = ingest.classify(batch, files).persist()
+    lines = ingest.distinct_lines(batch)
+    known = lines.join(files.select("file_id"), "file_id", "left_semi")
+    due = _waiting_lines(files, out)
+    if due is not None:
+        known = known.unionByName(due)
+    append_new(lines.join(files.select("file_id"), "file_id", "left_anti"), f"{out}/waiting")
+    classified = ingest.classify(known, files).persist()
     try:
         append_new(ingest.quarantined(classified), f"{out}/quarantine")
         # by month, so recomputing the months a batch touched reads only those
@@ -83,7 +104,17 @@ def ingest_batch(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
                    f"{out}/ledger", partition_by=("month",))
     finally:
         classified.unpersist()
-    return ingest.statement_ingest(batch, files)
+    if due is not None:
+        due.select("file_id").distinct().write.mode("append").parquet(f"{out}/settled")
+    return ingest.statement_ingest(known, files)
+
+
+def take_in_waiting(spark: SparkSession, files_path: str, out: str) -> None:
+    """Takes in the waiting lines of exports known by now, also when no new
+    lines arrive."""
+    waiting = read_if_written(spark, f"{out}/waiting")
+    if waiting is not None:
+        ingest_batch(waiting.limit(0), spark.read.parquet(files_path), out)
 
 
 def run_stream(stream: DataFrame, process: BatchFn, checkpoint: str,
@@ -146,66 +177,71 @@ def read_monthly_spend(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- outlier alerts
 
-_STATS = "account_id bigint, category string, n bigint, s decimal(38,2), ss decimal(38,4), batch_id bigint"
+_STATS = "account_id bigint, category string, arrived date, n bigint, s decimal(38,2), ss decimal(38,4), batch_id bigint"
+
+
+def _first_arrivals(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
+    """Tidy rows of the batch that bring a new transaction, with ``arrived``,
+    the day they were received. Of exports that overlap, the one received first
+    brings it."""
+    received = batch.groupBy("file_id", "line_no").agg(F.min("received_at").alias("_received"))
+    rows = ingest.statement_ingest(batch, files).join(received, ["file_id", "line_no"])
+    first = rows.groupBy(*ingest.IDENTITY).agg(F.min(F.struct("_received", "file_id")).alias("_first")).alias("f")
+    rows = rows.alias("r")
+    rows = rows.join(first, dedup._same(rows, first, ingest.IDENTITY) & (F.col("r.file_id") == F.col("_first.file_id")), "left_semi")
+    stored = read_if_written(batch.sparkSession, f"{out}/ledger")
+    if stored is not None:
+        months = [r.month for r in rows.select("month").distinct().collect()]
+        stored = stored.where(F.col("month").isin(months)).alias("s")
+        again = dedup._same(rows, stored, ingest.IDENTITY) & (
+            (F.col("r.file_id") != F.col("s.file_id")) | (F.col("r.line_no") == F.col("s.line_no")))
+        rows = rows.join(stored, again, "left_anti")
+    return rows.withColumn("arrived", F.coalesce(F.to_date("_received"), F.lit("1970-01-01").cast("date"))).drop("_received")
 
 
 def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.0) -> BatchFn:
-    """Scores each batch's new spend rows against the category statistics of
-    all spend seen so far, this batch included, and appends alerts.
+    """Alerts on spend that is unusual for its account and category, judged by
+    what was known when it arrived: all spend received on earlier days.
 
-    Statistics are kept exactly as count, sum and sum of squares (decimals)
-    per account and category in ``<out>/stats``, one snapshot per batch. The
-    batch's rows land in the ledger last, so a replayed batch recomputes its
-    alerts and statistics from the same state.
+    So the alerts are the same however the lines, in the order received, are
+    cut into batches. A transaction alerts once, also when exports overlap.
+
+    ``<out>/stats`` keeps count, sum and sum of squares (exact decimals) per
+    account, category and day of arrival; a batch reads these, not the lines
+    behind them. The batch's rows land in the ledger last: a batch replayed
+    before that repeats the same alerts and figures, which readers drop, and
+    one replayed after it finds nothing new.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = spark.read.parquet(files_path)
-        lines = ingest.distinct_lines(batch)
-        rows = ingest.statement_ingest(lines, files)
-        known = read_if_written(spark, f"{out}/ledger")
-        if known is not None:
-            rows = rows.join(known.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
-        rows = rows.persist()
+        rows = _first_arrivals(batch, spark.read.parquet(files_path), out).persist()
         try:
             spend = enrich.spend_only(enrich.add_categories(rows, rules))
-            prev = read_if_written(spark, f"{out}/stats")
-            if prev is None:
-                prev = spark.createDataFrame([], _STATS)
-            else:
-                # a replayed batch may have written its snapshot twice
-                prev = prev.dropDuplicates(["account_id", "category", "batch_id"])
-                prev = prev.join(prev.where(F.col("batch_id") < batch_id)
-                                 .agg(F.max("batch_id").alias("batch_id")), "batch_id")
-            sp = F.col("spend")
-            now = spend.groupBy("account_id", "category").agg(
+            sp, key = F.col("spend"), ["account_id", "category", "arrived"]
+            now = spend.groupBy(*key).agg(
                 F.count(F.lit(1)).alias("n"), F.sum(sp).cast("decimal(38,2)").alias("s"),
-                F.sum(sp * sp).cast("decimal(38,4)").alias("ss"))
-            stats = (
-                prev.select("account_id", "category", "n", "s", "ss").unionByName(now)
-                .groupBy("account_id", "category")
-                .agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(38,2)").alias("s"),
-                     F.sum("ss").cast("decimal(38,4)").alias("ss"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            )
-            mean = F.col("s").cast("double") / F.col("n")
-            var = F.when(F.col("n") > 1, ((F.col("ss") - F.col("s") * F.col("s") / F.col("n"))
-                                          .cast("double") / (F.col("n") - 1)))
-            scored_stats = stats.select("account_id", "category", mean.alias("cat_mean"),
-                                        F.sqrt(F.greatest(var, F.lit(0.0))).alias("cat_std"))
-            z = F.when(F.col("cat_std") != 0,
-                       (F.col("spend").cast("double") - F.col("cat_mean")) / F.col("cat_std"))
+                F.sum(sp * sp).cast("decimal(38,4)").alias("ss")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            stats = read_if_written(spark, f"{out}/stats", _STATS)
+            known = now if stats is None else now.unionByName(
+                stats.where(F.col("batch_id") < batch_id).dropDuplicates([*key, "batch_id"]))
+            # one row per day of arrival: a window of days, not of lines
+            earlier = Window.partitionBy("account_id", "category").orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
+            n, s, ss = (F.sum(c).over(earlier) for c in ("n", "s", "ss"))
+            spread = (ss.cast("double") - s.cast("double") * s.cast("double") / n) / (n - 1)
+            so_far = (known.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("n", "s", "ss")])
+                      .select(*key, (s.cast("double") / n).alias("cat_mean"),
+                              F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)))).alias("cat_std")))
+            z = F.when(F.col("cat_std") != 0, (sp.cast("double") - F.col("cat_mean")) / F.col("cat_std"))
             alerts = (
-                spend.join(scored_stats, ["account_id", "category"], "left")
-                .withColumn("z_score", z)
+                spend.join(so_far, key).withColumn("z_score", z)
                 .where(F.abs(F.col("z_score")) > z_thresh)
                 .select("account_id", "file_id", "line_no", "date", "category", "merchant",
                         "spend", "cat_mean", "cat_std", "z_score",
                         F.lit(batch_id).cast("bigint").alias("batch_id"))
             )
             alerts.write.mode("append").parquet(f"{out}/alerts")
-            stats.write.mode("append").parquet(f"{out}/stats")
-            append_new(rows, f"{out}/ledger", partition_by=("month",))
+            now.write.mode("append").parquet(f"{out}/stats")
+            append_new(rows.select(*ingest.LEDGER_COLUMNS), f"{out}/ledger", partition_by=("month",))
         finally:
             rows.unpersist()
     return process

@@ -31,6 +31,7 @@ def streaming_ingest(spark: SparkSession, root: str, out: str | None = None,
     q = stream.run_stream(stream.line_stream(spark, lines, max_files_per_trigger=max_files_per_trigger),
                           stream.ingest_process(files, out), f"{out}/_progress")
     q.awaitTermination()
+    stream.take_in_waiting(spark, files, out)
     return stream.read_ledger(spark, out)
 
 

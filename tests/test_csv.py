@@ -6,7 +6,6 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from passbook.sources.csv import (
     load_transactions, read_statement_csv, standardize_columns, write_statement_csv,
@@ -60,8 +59,6 @@ def test_files_with_different_column_order_are_an_error(spark, tmp_path):
 
 def test_bank_layout_round_trip(spark, odd_dir, tmp_path):
     ledger = Workspace(spark, odd_dir, materialize=False).ledger
-    # narrations equal to a missing-value token cannot survive a CSV round trip
-    ledger = ledger.where(~F.col("narration").isin("NA", "N/A", "null", "None", "nan"))
     out = str(tmp_path / "export")
     write_statement_csv(ledger, out)
     back = load_transactions(spark, f"{out}/*/*.csv", multi_line=True)

@@ -1,6 +1,7 @@
 """Streaming ingest resumes from saved progress without losing or repeating
 lines, accepts late lines, and equals the batch result."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from passbook.operators import aggregates, enrich, ingest
 from passbook.plans.workspace import Workspace
 from passbook.streaming import ingest as stream
+from passbook.streaming import jobs as streaming_jobs
+
+from helpers import T0, export, line, write_tables
 
 
 def _landing(spark, odd_dir, folder, parts):
@@ -79,42 +83,48 @@ def test_monthly_spend_stream_equals_batch(spark, odd_dir, tmp_path):
     assert got == want
 
 
-def test_alerts_of_one_batch_equal_batch_outliers(spark, odd_dir, tmp_path):
-    from passbook.operators import outliers
-
-    out = str(tmp_path / "alerts")
-    ws = Workspace(spark, odd_dir, materialize=False)
-    files_path = f"{odd_dir}/statement_files.parquet"
-    lines = spark.read.parquet(f"{odd_dir}/statement_lines.parquet")
-    stream.outlier_alert_process(files_path, ws.rules, out)(lines, 0)
-    got = {(r.file_id, r.line_no): r.z_score for r in stream.read_alerts(spark, out).collect()}
-    rows = ingest.statement_ingest(lines, spark.read.parquet(files_path))
-    want = {(r.file_id, r.line_no): r.z_score for r in outliers.detect_outliers(
-        outliers.spend_zscores(enrich.spend_rows(rows, ws.rules))).collect()}
-    assert got.keys() == want.keys()
-    assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
-
-
-def test_alert_statistics_survive_a_replayed_batch(spark, odd_dir, tmp_path):
-    ws = Workspace(spark, odd_dir, materialize=False)
+def test_lines_that_beat_their_export_row_reach_the_ledger(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "out")
+    lines, files = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("statement_lines", "statement_files"))
+    files.where("file_id % 3 > 0").write.parquet(str(tmp_path / "early"))
+    stream.ingest_process(str(tmp_path / "early"), out)(lines, 0)
+    want = Counter(tuple(r) for r in ingest.statement_ingest(lines, files).collect())
+    assert stream.read_ledger(spark, out).count() < sum(want.values())
+    for _ in range(2):
+        stream.take_in_waiting(spark, f"{odd_dir}/statement_files.parquet", out)
+        assert Counter(tuple(r) for r in stream.read_ledger(spark, out).collect()) == want
+
+
+def test_alerts_do_not_depend_on_the_batches(spark, odd_dir, tmp_path):
+    ws = Workspace(spark, odd_dir)
     files_path = f"{odd_dir}/statement_files.parquet"
     lines = spark.read.parquet(f"{odd_dir}/statement_lines.parquet")
     cut = lines.agg(F.percentile_approx("received_at", 0.5)).first()[0]
-    first = lines.where(F.col("received_at") <= F.lit(cut))
-    rest = lines.where(F.col("received_at") > F.lit(cut))
-
-    def run(out, replay):
-        process = stream.outlier_alert_process(files_path, ws.rules, out)
-        process(first, 0)
-        if replay:
-            # as if the first attempt of batch 0 died after its statistics were
-            # written: the statistics snapshot is written once more
-            spark.read.parquet(f"{out}/stats").where("batch_id = 0") \
-                .write.mode("append").parquet(f"{out}/stats")
-        process(rest, 1)
-        return {(r.file_id, r.line_no): r.z_score for r in stream.read_alerts(spark, out).collect()}
-
-    assert run(str(tmp_path / "a"), False) == run(str(tmp_path / "b"), True)
+    early = F.coalesce(F.col("received_at") <= F.lit(cut), F.lit(True))
+
+    def alerts(name, batches):
+        out = str(tmp_path / name)
+        for batch_id, batch in batches:
+            stream.outlier_alert_process(files_path, ws.rules, out)(batch, batch_id)
+        rows = stream.read_alerts(spark, out).collect()
+        return {(r.file_id, r.line_no): round(r.z_score, 6) for r in rows}
+
+    halves = [(0, lines.where(early)), (1, lines.where(~early))]
+    whole = alerts("whole", [(0, lines)])
+    assert whole and whole == alerts("halves", halves)
+    assert whole == alerts("replayed", [halves[0], *halves, halves[1]])
+
+
+def test_an_alert_judges_by_what_was_known(spark, tmp_path):
+    """Spend of 10 and 12 arrived before; 500 is unusual, and so is a second
+    500 the same day. A copy in a later export doesn't alert again."""
+    days = [T0 + dt.timedelta(days=k) for k in range(4)]
+    lines = [line(1, k, 7, f"0{k}/01/2024", "CORNER CAFE", wd=str(10 + k % 2 * 2), received=days[0]) for k in range(1, 7)]
+    lines += [line(2, k, 7, "09/01/2024", "CORNER CAFE", wd="500", received=days[1]) for k in (1, 2)]
+    lines += [line(3, 1, 7, "09/01/2024", "CORNER CAFE", wd="500", received=days[2])]
+    root = write_tables(spark, str(tmp_path / "landed"), lines, [export(k, 7) for k in (1, 2, 3)])
+    found = streaming_jobs.streaming_outlier_alerts(spark, root, str(tmp_path / "out")).collect()
+    assert {(r.file_id, r.line_no, r.cat_mean) for r in found} == {(2, 1, 11.0), (2, 2, 11.0)}
 
 
 def test_late_files_with_old_timestamps_are_read(spark, tmp_path):

@@ -38,7 +38,7 @@ def test_a_run_without_its_merge_record_adds_nothing(spark, odd_dir, tmp_path):
     upsert.merge_files(spark, state, lines, files, files.select("file_id").limit(5))
     before = _ledger_rows(upsert.current_ledger(spark, state))
     # rows of a run that died after writing its rows but before its record
-    ws.ingested.write.parquet(f"{state}/ingested/run=99999999T000000000000-dead0000")
+    ws.ingested.write.partitionBy("month").parquet(f"{state}/ingested/run=99999999T000000000000-dead0000")
     assert _ledger_rows(upsert.current_ledger(spark, state)) == before
     # the restarted merge picks the remaining exports up
     upsert.merge_files(spark, state, lines, files, files.select("file_id"))
