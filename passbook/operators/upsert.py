@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.operators import dedup, ingest
-from passbook.sources.tables import new_run_id, read_if_written
+from passbook.sources.tables import gathered_by, new_run_id, read_if_written
 
 _MERGED_SCHEMA = "file_id bigint, accepted boolean"
 
@@ -50,7 +50,7 @@ def _write_ledger(spark: SparkSession, state: str, run: str) -> None:
     runs = merged_files(spark, state).select("run").distinct()
     before = stored.where(F.col("month").isin(months)).join(runs, "run", "left_semi")
     rows = before.unionByName(fresh).join(fresh.select("account_id", "month").distinct(), ["account_id", "month"], "left_semi")
-    (dedup.ledger_dedup(rows).select(*ingest.LEDGER_COLUMNS)
+    (gathered_by(dedup.ledger_dedup(rows).select(*ingest.LEDGER_COLUMNS), "month")
      .write.mode("errorifexists").partitionBy("month").parquet(f"{state}/ledger/run={run}"))
 
 
@@ -71,7 +71,7 @@ def merge_files(spark: SparkSession, state: str, lines: DataFrame, files: DataFr
     classified = ingest.classify(batch_lines, batch_files).persist()
     try:
         rows = ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS)
-        rows.write.mode("errorifexists").partitionBy("month").parquet(f"{state}/ingested/run={run}")
+        gathered_by(rows, "month").write.mode("errorifexists").partitionBy("month").parquet(f"{state}/ingested/run={run}")
         (ingest.quarantined(classified)
          .write.mode("errorifexists").parquet(f"{state}/quarantine/run={run}"))
     finally:

@@ -95,6 +95,12 @@ def write_snapshot(df: DataFrame, table_root: str, partition_by: tuple[str, ...]
     return path
 
 
+def gathered_by(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt for writing partitioned by ``column``: few files per value,
+    and a value with many rows still over several tasks."""
+    return df.hint("rebalance", column)
+
+
 def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The parquet table at ``path``, or None if nothing has been written there
     yet. Any other failure to read it is an error."""

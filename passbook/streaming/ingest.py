@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from passbook.operators import aggregates as agg
 from passbook.operators import dedup, enrich, ingest
-from passbook.sources.tables import read_if_written
+from passbook.sources.tables import gathered_by, read_if_written
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -56,7 +56,7 @@ def append_new(df: DataFrame, path: str, key: tuple[str, ...] = ("file_id", "lin
         new = df.join(seen.select(*key), list(key), "left_anti")
     writer = new.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = gathered_by(new, partition_by[0]).write.mode("append").partitionBy(*partition_by)
     writer.parquet(path)
     return new
 
