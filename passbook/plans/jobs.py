@@ -16,7 +16,7 @@ from passbook.functions import category, merchant, parse_day_first_date, parse_m
 from passbook.functions import UNCATEGORIZED, clean_text, null_if_na
 from passbook.operators import aggregates as agg
 from passbook.operators import approx, dedup, entities, habits, ingest, labels, outliers, reports
-from passbook.operators import rule_review, sequence, upsert
+from passbook.operators import refunds, rule_review, sequence, upsert
 from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS
 from passbook.plans.workspace import Workspace
 from passbook.sources.csv import CSV_OPTIONS, bank_layout, statement_fields
@@ -412,6 +412,11 @@ def enriched_ledger_write(spark: SparkSession, root: str, table: str | None = No
     return back.select(*ENRICHED_COLUMNS)
 
 
+def refund_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant refund with the purchase it reverses."""
+    return refunds.refund_matching(Workspace(spark, root).ledger)
+
+
 def account_statement_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes every account's ledger as CSV statements in the bank's layout
     under ``out`` (a new snapshot each run) and returns the rows as written."""
