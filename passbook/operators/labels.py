@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passbook.functions import UNCATEGORIZED, category, merchant, strip_ws
+from passbook.operators.ingest import IDENTITY
 
 
 def canonical_categories(rules: DataFrame) -> DataFrame:
@@ -86,21 +87,17 @@ def rule_accuracy(resolved: DataFrame, ledger_lines: DataFrame,
 MIN_SUPPORT = 3
 
 
-def holdout_split(resolved: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
-    """Marks a random ``fraction`` of labelled lines as held out. The choice is
-    a hash of the line key and ``seed``: repeatable and partition-independent."""
-    h = F.abs(F.xxhash64("file_id", "line_no", F.lit(seed))) % 1_000_000
-    return resolved.withColumn("holdout", h < F.lit(int(fraction * 1_000_000)))
-
-
-def labelled_lines(lines: DataFrame, resolved: DataFrame, seed: int = 17) -> DataFrame:
+def labelled_lines(lines: DataFrame, resolved: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
     """Resolved labels joined to their lines' narrations (``lines``: tidy
-    statement rows with ``file_id, line_no, narration``), with the held-out
-    flag. Small (people label a few percent of lines)."""
-    return holdout_split(
-        resolved.join(lines.select("file_id", "line_no", "narration"), ["file_id", "line_no"]),
-        seed=seed,
-    )
+    statement rows), and ``holdout``, which marks a random ``fraction``.
+
+    The choice is a hash of the transaction and ``seed``, so the copies of a
+    transaction in overlapping exports are all held out or all learned from.
+    Small (people label a few percent of lines).
+    """
+    drawn = F.pmod(F.xxhash64(*IDENTITY, F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    marked = lines.select("file_id", "line_no", "narration", drawn.alias("holdout"))
+    return resolved.join(marked, ["file_id", "line_no"])
 
 
 def _features(df: DataFrame, rules) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from passbook.operators import labels
 from passbook.plans import jobs
 from passbook.plans.workspace import Workspace
 
@@ -73,9 +74,17 @@ def test_category_model_beats_rules_on_held_out_lines(spark, odd_dir, tmp_path,
     assert acc.held_out > 0 and acc.model_accuracy >= acc.rules_accuracy
     assert pred.count() == ws.ledger.count()
     assert pred.select("file_id", "line_no").distinct().count() == pred.count()
-    labels = {r.category for r in jobs.label_resolution(spark, odd_dir).collect()}
+    labelled = {r.category for r in jobs.label_resolution(spark, odd_dir).collect()}
     rules = {c for c, _ in ws.rules} | {"Uncategorized"}
-    assert {r.predicted for r in pred.select("predicted").distinct().collect()} <= labels | rules
+    assert {r.predicted for r in pred.select("predicted").distinct().collect()} <= labelled | rules
+
+
+def test_copies_of_a_transaction_are_held_out_together(ws):
+    copies = ws.ingested.limit(300)
+    lines = copies.union(copies.withColumn("file_id", -F.col("file_id")))  # as if exported twice
+    marked = labels.labelled_lines(lines, lines.select("file_id", "line_no", F.lit("Rent").alias("category")))
+    sides = marked.groupBy(F.abs("file_id"), "line_no").agg(F.count_distinct("holdout").alias("n"), F.max("holdout").alias("held"))
+    assert sides.where("n > 1").count() == 0 < sides.where("held").count() < sides.count()
 
 
 def test_console_analysis_sections(spark, odd_dir):
