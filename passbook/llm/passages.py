@@ -2,17 +2,16 @@
 
 Seeds are five-word shingles, thinned to those of lowest hash in some window of
 eight, so any stretch two texts share keeps the same ones. Each seed is joined
-to its occurrence in the document of smallest id. The matches of two documents
-are chained in order, gaps costing their length, and each chain is aligned word
-by word. A passage shared by any number of documents gives one link a copy, not
-one a pair.
+to its occurrence in the document of smallest id. From the matches of two
+documents, their texts are aligned word by word to both sides. A passage shared
+by any number of documents gives one link a copy, not one a pair.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +23,15 @@ from passbook.sources.tables import shared_copy
 
 SHINGLE = 5
 WINDOW = 8
-#: Words beside a chain that may still belong to its passage.
-MARGIN = SHINGLE + WINDOW
-GAP_COST = 0.25
+#: Seeds and matches are shuffled in so many packed groups.
+BUCKETS = 4096
+SEEDS_AT_ONCE = 1_000_000
 #: Words within which a seed's return counts as a text that goes in circles.
 CIRCLE = 64
 #: Words that an alignment may skip at one place.
 SKIP = 12
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-Rows = dict[str, np.ndarray]
-
 
 def word_hashes(text: bytes) -> np.ndarray:
     return np.array([xxh64_intdigest(w) for w in text.lower().split()], dtype=np.uint64)
@@ -75,156 +72,216 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return _numbered(hashes[chosen], chosen).view(np.int64), chosen.astype(np.int32)
 
 
-def _arrow(rows: Rows, **masks: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(v, mask=masks.get(k)) for k, v in rows.items()], names=list(rows))
+def _packed(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row a bucket, with the bytes of the columns' values, all first bytes
+    first, which compresses well."""
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+    values = np.concatenate([c[order].view(np.uint8).reshape(len(c), c.itemsize) for c in columns], axis=1)
+    data = [values[a:b].T.tobytes() for a, b in zip(starts, [*starts[1:], len(bucket)])]
+    return pa.record_batch([pa.array(bucket[starts], pa.int32()), pa.array(data, pa.binary())], names=["bucket", "data"])
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(deal, id, pos, other, other_pos): each seed, and where a batch has one
-    repeatedly, the later ones already matched to the first. So a seed of very
-    many documents is only a few rows in the shuffle."""
+def _unpacked(parts: list[bytes], *types: str) -> list[np.ndarray]:
+    sizes = np.cumsum([0, *(np.dtype(t).itemsize for t in types)])
+    values = np.concatenate([np.frombuffer(p, np.uint8).reshape(sizes[-1], -1) for p in parts], axis=1)
+    return [np.ascontiguousarray(values[a:b].T).view(t).ravel() for a, b, t in zip(sizes, sizes[1:], types)]
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """The buckets of a sorted partition."""
+    last, held = None, []
     for batch in batches:
-        ids, found = batch.column(0).to_numpy(), [seeds(t.as_py()) for t in batch.column(1)]
-        if not found:
-            continue
-        seed, pos = (np.concatenate(c) for c in zip(*found))
-        doc = np.repeat(ids, [len(p) for _, p in found])
+        for bucket, data in zip(*(c.to_pylist() for c in batch.columns)):
+            if bucket != last and held:
+                yield last, held
+                held = []
+            last = bucket
+            held.append(data)
+    if held:
+        yield last, held
+
+
+def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Seeds, documents and positions of about a million seeds at a time."""
+    found, ids, size = [], [], 0
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found.append(seeds(text.as_py()))
+            ids.append(doc)
+            size += len(found[-1][0])
+            if size >= SEEDS_AT_ONCE:
+                yield *map(np.concatenate, zip(*found)), np.repeat(ids, [len(p) for _, p in found])
+                found, ids, size = [], [], 0
+    if size:
+        yield *map(np.concatenate, zip(*found)), np.repeat(ids, [len(p) for _, p in found])
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds by bucket of their hash. Where several documents read together have
+    a seed, the later ones are already matched to the first and go to buckets
+    below 0. So a seed of very many documents is only a few in the shuffle."""
+    for seed, pos, doc in _some(batches):
         order = np.lexsort((pos, doc, seed))
         seed, pos, doc = seed[order], pos[order], doc[order]
-        fresh = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
+        fresh = np.append(True, seed[1:] != seed[:-1])
         first = np.maximum.accumulate(np.where(fresh, np.arange(len(seed)), 0))
-        keep = fresh | (doc != doc[first])
-        deal = np.where(fresh, seed, doc * 1_000_003 + pos)
-        yield _arrow({"deal": deal[keep], "id": doc[keep], "pos": pos[keep], "other": doc[first][keep], "other_pos": pos[first][keep]},
-                     other=fresh[keep], other_pos=fresh[keep])
+        matched = doc != doc[first]
+        yield _packed(seed[fresh] & (BUCKETS - 1), (seed[fresh] >> 32).astype(np.int32), doc[fresh], pos[fresh])
+        if matched.any():
+            yield _packed(-1 - (doc[matched] + pos[matched]) % BUCKETS, doc[matched], doc[first][matched], pos[matched], pos[first][matched])
 
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches each seed of a sorted partition to its first occurrence."""
-    last = (None, 0, 0)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        deal, doc, pos = (batch.column(c).to_numpy() for c in range(3))
-        open_ = batch.column(3).is_null().to_numpy(zero_copy_only=False)
-        other = np.where(open_, 0, batch.column(3).fill_null(0).to_numpy())
-        other_pos = np.where(open_, 0, batch.column(4).fill_null(0).to_numpy())
-        at = np.flatnonzero(open_)
-        if len(at):
-            seed = deal[at]
-            fresh = np.append(seed[0] != last[0], seed[1:] != seed[:-1])
-            first = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), -1))
-            other[at] = np.where(first < 0, last[1], doc[at][first])
-            other_pos[at] = np.where(first < 0, last[2], pos[at][first])
-            last = (seed[-1], other[at[-1]], other_pos[at[-1]])
-        keep = other != doc
-        yield _arrow({"id": doc[keep], "other": other[keep], "pos": pos[keep], "other_pos": other_pos[keep].astype(np.int32)})
-
-
-class BestBefore:
-    """Fenwick tree: best value among all places up to a given one."""
-
-    def __init__(self, size: int):
-        self.best: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
-
-    def put(self, place: int, value: tuple[float, int]) -> None:
-        while place < len(self.best):
-            self.best[place] = max(self.best[place], value)
-            place += place & -place
-
-    def get(self, place: int) -> tuple[float, int]:
-        found = (-np.inf, -1)
-        while place:
-            found = max(found, self.best[place])
-            place -= place & -place
-        return found
-
-
-def chains(runs: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """Joins runs (start, end, other start, other end) that follow each other in
-    both texts, where the words gained outweigh the gap. Returns spans."""
-    if len(runs) == 1:
-        return runs
-    places = sorted({r[3] for r in runs})
-    tree = BestBefore(len(places))
-    best, before = [0.0] * len(runs), [-1] * len(runs)
-    events = sorted([(r[1], 0, k) for k, r in enumerate(runs)] + [(r[0], 1, k) for k, r in enumerate(runs)],
-                    key=lambda e: (e[0], e[1], e[2]))
-    for at, is_start, k in events:
-        start, end, other, other_end = runs[k]
-        if is_start:
-            value, j = tree.get(bisect_right(places, other))
-            gained = value - GAP_COST * (start + other)
-            best[k] = end - start + max(0.0, gained)
-            before[k] = j if gained > 0 else -1
+    """Matches each seed to its first occurrence. Matches go to buckets by pair
+    of documents."""
+    def dealt() -> pa.RecordBatch:
+        doc, other, pos, other_pos = map(np.concatenate, zip(*held))
+        pair = (doc.view(np.uint64) * np.uint64(31) + other.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        return _packed((pair >> np.uint64(40)).astype(np.int64) % BUCKETS, doc, other, pos, other_pos)
+
+    held, size = [], 0
+    for bucket, parts in _buckets(batches):
+        if bucket < 0:
+            held.append(_unpacked(parts, "<i8", "<i8", "<i4", "<i4"))
         else:
-            tree.put(bisect_right(places, other_end), (best[k] + GAP_COST * (end + other_end), k))
-    out, used = [], set()
-    for k in sorted(range(len(runs)), key=best.__getitem__, reverse=True):
-        if k in used:
-            continue
-        first = k
-        used.add(k)
-        while before[first] >= 0 and before[first] not in used:
-            first = before[first]
-            used.add(first)
-        out.append((runs[first][0], runs[k][1], runs[first][2], runs[k][3]))
-    return out
-
-
-def _chained(least_words: int):
+            seed, doc, pos = _unpacked(parts, "<i4", "<i8", "<i4")
+            order = np.lexsort((pos, doc, seed))
+            seed, doc, pos = seed[order], doc[order], pos[order]
+            first = np.maximum.accumulate(np.where(np.append(True, seed[1:] != seed[:-1]), np.arange(len(seed)), 0))
+            keep = doc != doc[first]
+            held.append([doc[keep], doc[first][keep], pos[keep], pos[first][keep]])
+        size += len(held[-1][0])
+        if size >= SEEDS_AT_ONCE:
+            yield dealt()
+            held, size = [], 0
+    if size:
+        yield dealt()
+
+
+STRETCHES = "id long, other long, start int, end int, other_start int, other_end int, runs binary"
+
+
+def _stretches(margin: int):
+    """Stretches of a document with matches in another one. Each has its runs of
+    matches, as (start, other start, length) in words."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            doc, other = held["id"].to_numpy(), held["other"].to_numpy()
-            ends = np.flatnonzero((doc[1:] != doc[:-1]) | (other[1:] != other[:-1]))
-            if len(ends):  # the last pair of documents may go on in the next batch
-                yield _spans(held.slice(0, ends[-1] + 1), least_words)
-                held = held.slice(ends[-1] + 1)
-        if held is not None and len(held):
-            yield _spans(held, least_words)
+        for _, parts in _buckets(batches):
+            doc, other, pos, other_pos = _unpacked(parts, "<i8", "<i8", "<i4", "<i4")
+            order = np.lexsort((pos, pos - other_pos, other, doc))
+            doc, other, pos, other_pos = doc[order], other[order], pos[order], other_pos[order]
+            pair = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]))
+            start = np.flatnonzero(pair | np.append(True, (np.diff(other_pos) != np.diff(pos)) | (np.diff(pos) > SHINGLE)))
+            length = pos[np.append(start[1:], len(pos)) - 1] + SHINGLE - pos[start]
+            doc, other, pos, other_pos = doc[start], other[start], pos[start], other_pos[start]
+            order = np.lexsort((pos, other, doc))
+            doc, other, runs = doc[order], other[order], np.stack([pos, other_pos, length], axis=1)[order].astype("<i4")
+            pair = (doc[1:] != doc[:-1]) | (other[1:] != other[:-1])
+            # ends within a pair never fall if each pair is lifted above the one before
+            lift = np.cumsum(np.append(0, pair)) << 32
+            reach = np.maximum.accumulate(runs[:, 0] + runs[:, 2] + lift)
+            first = np.flatnonzero(np.append(True, (runs[1:, 0] + lift[1:] - reach[:-1]) > 2 * margin))
+            last = np.append(first[1:], len(runs))
+            ends = runs[:, :2] + runs[:, 2:]
+            low, high = np.minimum.reduceat(runs[:, :2], first), np.maximum.reduceat(ends, first)
+            yield pa.record_batch([pa.array(c) for c in (doc[first], other[first], low[:, 0], high[:, 0], low[:, 1], high[:, 1])]
+                                  + [pa.array([runs[a:b].tobytes() for a, b in zip(first, last)], pa.binary())],
+                                  names=["id", "other", "start", "end", "other_start", "other_end", "runs"])
 
     return of_batches
 
 
-def _spans(matches: pa.Table, least_words: int) -> pa.RecordBatch:
-    """Chains of all pairs of documents in a table sorted by pair and place."""
-    doc, other, pos, other_pos = (matches[c].to_numpy() for c in ("id", "other", "pos", "other_pos"))
-    pair = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]))
-    run = pair | np.append(True, (np.diff(other_pos) != np.diff(pos)) | (np.diff(pos) > 2 * WINDOW))
-    start = np.flatnonzero(run)
-    end = np.append(start[1:], len(doc)) - 1
-    runs = list(zip(pos[start].tolist(), (pos[end] + SHINGLE).tolist(), other_pos[start].tolist(), (other_pos[end] + SHINGLE).tolist()))
-    bounds = [*np.flatnonzero(pair[start]).tolist(), len(runs)]
-    rows = [(doc[start[a]], other[start[a]], *span) for a, b in zip(bounds, bounds[1:]) for span in chains(runs[a:b])
-            if span[1] - span[0] + 2 * MARGIN >= least_words]
-    columns = zip(*rows) if rows else [()] * 6
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 4)],
-                           names=["id", "other", "start", "end", "other_start", "other_end"])
-
-
-def align(a: list[int], b: list[int]) -> tuple[int, int, int, int, int]:
-    """Aligns two word lists from their first common words on. Returns the span
-    in each and the number of equal words."""
-    def meets(i: int, j: int) -> bool:
-        return a[i:i + 3] == b[j:j + 3] and i < len(a) and j < len(b)
-
-    skips = sorted(((x, y) for x in range(SKIP + 1) for y in range(SKIP + 1)), key=lambda s: (max(s), sum(s)))
-    begin = next(((x, y) for x, y in ((s, t) for s in range(2 * MARGIN) for t in range(2 * MARGIN)) if meets(x, y)), None)
-    if begin is None:
-        return 0, 0, 0, 0, 0
-    i, j = begin
-    equal = end = other_end = 0
-    while i < len(a) and j < len(b):
-        if a[i] == b[j]:
-            i, j, equal = i + 1, j + 1, equal + 1
-            end, other_end = i, j
-        elif (skip := next((s for s in skips if meets(i + s[0], j + s[1])), None)) is not None:
-            i, j = i + skip[0], j + skip[1]
-        else:
-            break
-    return begin[0], end, begin[1], other_end, equal
+Block = tuple[int, int, int]  # place in one text, place in the other, equal words
+
+
+def _between(a: list[int], b: list[int], i: int, j: int, x: int, y: int) -> list[Block]:
+    """Equal words where ``x`` words of one text stand against ``y`` of the
+    other: in step with the words before up to some place, with those after
+    from there on."""
+    n, shift = min(x, y), (x - min(x, y), y - min(x, y))
+    before = [a[i + k] == b[j + k] for k in range(n)]
+    after = [a[i + shift[0] + k] == b[j + shift[1] + k] for k in range(n)] if x != y else before
+    turn = max(range(n + 1), key=lambda t: sum(before[:t]) + sum(after[t:])) if x != y else n
+    return ([(i + k, j + k, 1) for k in range(turn) if before[k]]
+            + [(i + shift[0] + k, j + shift[1] + k, 1) for k in range(turn, n) if after[k]])
+
+
+def _walk(a: list[int], b: list[int], i: int, j: int, stop: int) -> list[Block]:
+    """Equal words from (i, j) on, past places of at most SKIP other words."""
+    blocks = []
+    while True:
+        n, most = 0, min(stop - i, len(b) - j)
+        while n < most and a[i + n] == b[j + n]:
+            n += 1
+        if n:
+            blocks.append((i, j, n))
+        i, j = i + n, j + n
+        ahead: dict[tuple[int, ...], int] = {}
+        for y in range(min(SKIP + 1, len(b) - j - 2)):
+            ahead.setdefault(tuple(b[j + y:j + y + 3]), y)
+        skips = [(max(x, y), x + y, x, y) for x in range(min(SKIP + 1, stop - i - 2))
+                 if (y := ahead.get(tuple(a[i + x:i + x + 3]))) is not None]
+        if not skips:
+            return blocks
+        _, _, x, y = min(skips)
+        blocks += _between(a, b, i, j, x, y)
+        i, j = i + x, j + y
+
+
+def _similar(blocks: list[Block], least_words: int, least_similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """The longest stretches of an alignment that are similar enough."""
+    todo = [np.array(blocks)]
+    while todo:
+        blocks = todo.pop()
+        if not len(blocks) or blocks[-1, 0] + blocks[-1, 2] - blocks[0, 0] < least_words:
+            continue
+        start, end, equal = blocks[:, :2], blocks[:, :2] + blocks[:, 2:], np.append(0, np.cumsum(blocks[:, 2]))
+        longest, s, e = least_words - 1, 0, -1
+        for k in range(len(blocks)):
+            if end[-1, 0] - start[k, 0] <= longest:
+                break
+            enough = np.flatnonzero(equal[k + 1:] - equal[k] >= least_similarity * (end[k:] - start[k]).max(axis=1))
+            if len(enough) and end[k + enough[-1], 0] - start[k, 0] > longest:
+                s, e = k, k + int(enough[-1])
+                longest = end[e, 0] - start[s, 0]
+        if e >= 0:
+            (i, j), (end_i, end_j) = start[s].tolist(), end[e].tolist()
+            yield i, end_i, j, end_j, int(equal[e + 1] - equal[s]) / max(end_i - i, end_j - j)
+            todo += [blocks[:s], blocks[e + 1:]]
+
+
+def align(a: list[int], b: list[int], runs: list[Block], least_words: int, least_similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages that two word lists share: start, end, other start, other end
+    and similarity. Each alignment starts from a run of matches and goes both
+    ways. Where one ends, the next run has its own; both are one passage only if
+    few words or mostly equal ones lie between, so other text is in none."""
+    back_a, back_b = a[::-1], b[::-1]
+    pieces: list[list[Block]] = []
+    taken = bytearray(len(a))
+    for i, j, n in sorted(runs, key=lambda r: -r[2]):
+        free = taken.find(0, i, i + n)
+        if free < 0 or a[free] != b[j + free - i]:
+            continue
+        i, j = free, j + free - i
+        low, high = taken.rfind(1, 0, i) + 1, taken.find(1, i)
+        left = _walk(back_a, back_b, len(a) - i, len(b) - j, len(a) - low)
+        piece = ([(len(a) - x - k, len(b) - y - k, k) for x, y, k in reversed(left)]
+                 + _walk(a, b, i, j, len(a) if high < 0 else high))
+        pieces.append(piece)
+        start, end = piece[0][0], piece[-1][0] + piece[-1][2]
+        taken[start:end] = b"\1" * (end - start)
+    joined: list[list[Block]] = []
+    for piece in sorted(pieces):
+        if joined:
+            i, j = (joined[-1][-1][k] + joined[-1][-1][2] for k in (0, 1))
+            x, y = piece[0][0] - i, piece[0][1] - j
+            inner = _between(a, b, i, j, x, y) if 0 <= y <= x + SKIP else []
+            if 0 <= y and max(x, y) <= max(SKIP, 2 * len(inner)):
+                joined[-1] += inner + piece
+                continue
+        joined.append(piece)
+    return [span for piece in joined for span in _similar(piece, least_words, least_similarity)]
 
 
 SPANS = "id long, start int, end int, other long, other_start int, other_end int, similarity double"
@@ -234,12 +291,11 @@ def _aligned(least_words: int, least_similarity: float):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, other, at, other_at, words, other_words in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, other, at, other_at, runs, words, other_words in zip(*(c.to_pylist() for c in batch.columns)):
                 a, b = (np.frombuffer(w, dtype="<u2").tolist() for w in (words, other_words))
-                start, end, other_start, other_end, equal = align(a, b)
-                similarity = equal / max(end - start, other_end - other_start, 1)
-                if end - start >= least_words and similarity >= least_similarity:
-                    rows.append((doc, at + start, at + end, other, other_at + other_start, other_at + other_end, similarity))
+                places = (np.frombuffer(runs, dtype="<i4").reshape(-1, 3) - (at, other_at, 0)).tolist()
+                rows += [(doc, at + start, at + end, other, other_at + other_start, other_at + other_end, similarity)
+                         for start, end, other_start, other_end, similarity in align(a, b, places, least_words, least_similarity)]
             columns = zip(*rows) if rows else [()] * 7
             types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
@@ -271,21 +327,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_similarity:
     """
     texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
              .where("id IS NOT NULL AND text IS NOT NULL"))
-    found = (texts.mapInArrow(_occurrences, "deal long, id long, pos int, other long, other_pos int")
-             .repartition("deal").sortWithinPartitions("deal", F.col("other").isNotNull(), "id", "pos")
-             .mapInArrow(_matched, "id long, other long, pos int, other_pos int")
-             .repartition("id", "other").sortWithinPartitions("id", "other", "pos", "other_pos")
-             .mapInArrow(_chained(least_words), "id long, other long, start int, end int, other_start int, other_end int"))
+    margin = least_words  # a similar passage has a match in any stretch of that length
+    found = (texts.mapInArrow(_occurrences, "bucket int, data binary")
+             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_matched, "bucket int, data binary")
+             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_stretches(margin), STRETCHES))
     words = texts.mapInArrow(_word_codes, "id long, words binary").dropDuplicates(["id"])
 
     def cut(start: str, end: str) -> F.Column:
-        return F.expr(f"substring(words, greatest({start} - {MARGIN}, 0) * 2 + 1, ({end} + {MARGIN} - greatest({start} - {MARGIN}, 0)) * 2)")
+        return F.expr(f"substring(words, greatest({start} - {margin}, 0) * 2 + 1, ({end} + {margin} - greatest({start} - {margin}, 0)) * 2)")
 
-    own = (shared_copy(found, "passage_chains").join(words, "id")
-           .select("id", F.col("other").alias("other_id"), F.greatest(F.col("start") - MARGIN, F.lit(0)).alias("at"),
-                   "other_start", "other_end", cut("start", "end").alias("own_words")))
+    own = (shared_copy(found, "passage_stretches").join(words, "id")
+           .select("id", F.col("other").alias("other_id"), F.greatest(F.col("start") - margin, F.lit(0)).alias("at"),
+                   "other_start", "other_end", "runs", cut("start", "end").alias("own_words")))
     both = (own.join(words.withColumnRenamed("id", "other_id"), "other_id")
-            .select("id", "other_id", "at", F.greatest(F.col("other_start") - MARGIN, F.lit(0)).alias("other_at"), "own_words",
+            .select("id", "other_id", "at", F.greatest(F.col("other_start") - margin, F.lit(0)).alias("other_at"), "runs", "own_words",
                     cut("other_start", "other_end").alias("other_words")))
     return both.mapInArrow(_aligned(least_words, least_similarity), SPANS)
 

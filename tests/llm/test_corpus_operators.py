@@ -219,3 +219,18 @@ def test_texts_that_go_in_circles_are_repeats(spark):
     rows = [(1, " ".join(turns)), (2, " ".join(["some", "start", *turns])), (3, " ".join(["yes"] * 80))]
     [found] = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert (found.id, found.other, found.start, found.end, found.similarity) == (2, 1, 2, 162, 1.0)
+
+
+def found_passages(spark, texts: list[list[str]], parts: int = 1) -> list[tuple[int, int, int, int]]:
+    """(id, start, end, other) of the passages of numbered texts."""
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return sorted((r.id, r.start, r.end, r.other) for r in passages.repeated_passages(rows.repartitionByRange(parts, "doc_id")).collect())
+
+
+def test_passages_go_on_after_other_text(spark):
+    rnd = random.Random(12)
+    words = [f"w{i}" for i in range(3_000)]
+    first, second = rnd.choices(words, k=60), rnd.choices(words, k=200)
+    for gap in (14, 60):
+        texts = [first + rnd.choices(words, k=gap) + second for _ in range(2)]
+        assert found_passages(spark, texts) == [(1, 0, 60, 0), (1, 60 + gap, 260 + gap, 0)]
