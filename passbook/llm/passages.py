@@ -2,7 +2,8 @@
 
 Seeds are five-word shingles, thinned to those of lowest hash in some window of
 eight, so any stretch two texts share keeps the same ones. Each seed is joined
-to its occurrence in the document of smallest id. From the matches of two
+to its occurrence in the document of smallest id. Long stretches are seeds too,
+so a passage is found whole where each of its sentences stands elsewhere. From the matches of two
 documents, their texts are aligned word by word to both sides. A passage shared
 by any number of documents gives one link a copy, not one a pair.
 """
@@ -54,22 +55,30 @@ def _numbered(hashes: np.ndarray, pos: np.ndarray) -> np.ndarray:
     return hashes + turn * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of a text's seeds."""
-    words = word_hashes(text)
-    n = len(words) - SHINGLE + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
+def _hashed(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all stretches of so many words."""
+    n = max(0, len(words) - length + 1)
     hashes = np.zeros(n, dtype=np.uint64)
-    for k in range(SHINGLE):
+    for k in range(length):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[k:k + n]
-    hashes ^= hashes >> np.uint64(29)
-    if n <= WINDOW:
-        chosen = np.array([hashes.argmin()])
-    else:
-        lowest = np.pad(_slide(hashes, np.minimum), WINDOW - 1)
-        chosen = np.flatnonzero(_slide(lowest, np.maximum) == hashes)
-    return _numbered(hashes[chosen], chosen).view(np.int64), chosen.astype(np.int32)
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def _thinned(hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes that are lowest in some window."""
+    if len(hashes) <= WINDOW:
+        return np.array([hashes.argmin()] if len(hashes) else [], dtype=np.int64)
+    lowest = np.pad(_slide(hashes, np.minimum), WINDOW - 1)
+    return np.flatnonzero(_slide(lowest, np.maximum) == hashes)
+
+
+def seeds(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and word positions of a text's seeds, short and long."""
+    words = word_hashes(text)
+    short, long = _hashed(words, SHINGLE), _hashed(words, max(SHINGLE + 1, least_words - WINDOW + 1))
+    at, long_at = _thinned(short), _thinned(long)
+    return (np.concatenate([_numbered(short[at], at), long[long_at]]).view(np.int64),
+            np.concatenate([at, long_at]).astype(np.int32))
 
 
 def _packed(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -103,12 +112,12 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[byte
         yield last, held
 
 
-def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _some(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Seeds, documents and positions of about a million seeds at a time."""
     found, ids, size = [], [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found.append(seeds(text.as_py()))
+            found.append(seeds(text.as_py(), least_words))
             ids.append(doc)
             size += len(found[-1][0])
             if size >= SEEDS_AT_ONCE:
@@ -118,19 +127,22 @@ def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
         yield *map(np.concatenate, zip(*found)), np.repeat(ids, [len(p) for _, p in found])
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(least_words: int):
     """Seeds by bucket of their hash. Where several documents read together have
     a seed, the later ones are already matched to the first and go to buckets
     below 0. So a seed of very many documents is only a few in the shuffle."""
-    for seed, pos, doc in _some(batches):
-        order = np.lexsort((pos, doc, seed))
-        seed, pos, doc = seed[order], pos[order], doc[order]
-        fresh = np.append(True, seed[1:] != seed[:-1])
-        first = np.maximum.accumulate(np.where(fresh, np.arange(len(seed)), 0))
-        matched = doc != doc[first]
-        yield _packed(seed[fresh] & (BUCKETS - 1), (seed[fresh] >> 32).astype(np.int32), doc[fresh], pos[fresh])
-        if matched.any():
-            yield _packed(-1 - (doc[matched] + pos[matched]) % BUCKETS, doc[matched], doc[first][matched], pos[matched], pos[first][matched])
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seed, pos, doc in _some(batches, least_words):
+            order = np.lexsort((pos, doc, seed))
+            seed, pos, doc = seed[order], pos[order], doc[order]
+            fresh = np.append(True, seed[1:] != seed[:-1])
+            first = np.maximum.accumulate(np.where(fresh, np.arange(len(seed)), 0))
+            matched = doc != doc[first]
+            yield _packed(seed[fresh] & (BUCKETS - 1), (seed[fresh] >> 32).astype(np.int32), doc[fresh], pos[fresh])
+            if matched.any():
+                yield _packed(-1 - (doc[matched] + pos[matched]) % BUCKETS, doc[matched], doc[first][matched], pos[matched], pos[first][matched])
+
+    return of_batches
 
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,7 +340,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_similarity:
     texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
              .where("id IS NOT NULL AND text IS NOT NULL"))
     margin = least_words  # a similar passage has a match in any stretch of that length
-    found = (texts.mapInArrow(_occurrences, "bucket int, data binary")
+    found = (texts.mapInArrow(_occurrences(least_words), "bucket int, data binary")
              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_matched, "bucket int, data binary")
              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_stretches(margin), STRETCHES))
     words = texts.mapInArrow(_word_codes, "id long, words binary").dropDuplicates(["id"])

@@ -234,3 +234,12 @@ def test_passages_go_on_after_other_text(spark):
     for gap in (14, 60):
         texts = [first + rnd.choices(words, k=gap) + second for _ in range(2)]
         assert found_passages(spark, texts) == [(1, 0, 60, 0), (1, 60 + gap, 260 + gap, 0)]
+
+
+def test_a_passage_of_sentences_that_stand_elsewhere_is_found(spark):
+    rnd = random.Random(13)
+    words = [f"w{i}" for i in range(3_000)]
+    passage = rnd.choices(words, k=60)
+    texts = [rnd.choices(words, k=50) + part for part in (passage[:30], passage[30:], passage, passage)]
+    for parts in (1, 4):
+        assert found_passages(spark, texts, parts) == [(3, 50, 110, 2)]
