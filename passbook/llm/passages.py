@@ -1,11 +1,12 @@
 """Passages that repeat across documents, also where the copies differ a little.
 
-Seeds are five-word shingles, thinned to those of lowest hash in some window of
-eight, so any stretch two texts share keeps the same ones. Each seed is joined
-to its occurrence in the document of smallest id. Long stretches are seeds too,
-so a passage is found whole where each of its sentences stands elsewhere. From the matches of two
-documents, their texts are aligned word by word to both sides. A passage shared
-by any number of documents gives one link a copy, not one a pair.
+Seeds are all four-word shingles, so any 40 words of which four in five are
+equal and in step have one in common. Each is joined to its occurrence in the
+document of smallest id. Long stretches are seeds too, thinned to those of
+lowest hash in some window of eight, so a passage is found whole where each of
+its sentences stands elsewhere. From the matches of two documents, their texts
+are aligned word by word to both sides. A passage shared by any number of
+documents gives one link a copy, not one a pair.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from xxhash import xxh64_intdigest
 
 from passbook.sources.tables import shared_copy
 
-SHINGLE = 5
+#: With one word in five changed, some four in a row are still equal.
+SHINGLE = 4
 WINDOW = 8
 #: Seeds and matches are shuffled in so many packed groups.
 BUCKETS = 4096
@@ -76,7 +78,7 @@ def seeds(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and word positions of a text's seeds, short and long."""
     words = word_hashes(text)
     short, long = _hashed(words, SHINGLE), _hashed(words, max(SHINGLE + 1, least_words - WINDOW + 1))
-    at, long_at = _thinned(short), _thinned(long)
+    at, long_at = np.arange(len(short)), _thinned(long)
     return (np.concatenate([_numbered(short[at], at), long[long_at]]).view(np.int64),
             np.concatenate([at, long_at]).astype(np.int32))
 

@@ -243,3 +243,18 @@ def test_a_passage_of_sentences_that_stand_elsewhere_is_found(spark):
     texts = [rnd.choices(words, k=50) + part for part in (passage[:30], passage[30:], passage, passage)]
     for parts in (1, 4):
         assert found_passages(spark, texts, parts) == [(3, 50, 110, 2)]
+
+
+def test_copies_with_one_word_in_five_changed_are_found(spark):
+    """Every planted pair is at least 0.8 alike, counted word by word."""
+    rnd = random.Random(14)
+    words = [f"w{i}" for i in range(3_000)]
+    texts, copies = [], []
+    for every in (5, 6, 7, 8) * 15:
+        passage = rnd.choices(words, k=50)
+        start = rnd.randrange(every)
+        copy = [f"new{k}" if k % every == start else w for k, w in enumerate(passage)]
+        assert sum(a == b for a, b in zip(passage, copy)) >= 0.8 * 50
+        texts.append(rnd.choices(words, k=60) + passage + rnd.choices(words, k=60))
+        copies.append(rnd.choices(words, k=60) + copy + rnd.choices(words, k=60))
+    assert {(i, other) for i, _, _, other in found_passages(spark, texts + copies)} == {(k + 60, k) for k in range(60)}
