@@ -132,7 +132,8 @@ def _some(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[tuple
 def _occurrences(least_words: int):
     """Seeds by bucket of their hash. Where several documents read together have
     a seed, the later ones are already matched to the first and go to buckets
-    below 0. So a seed of very many documents is only a few in the shuffle."""
+    below 0; all places in the first one stay open. So a seed of very many
+    documents is only a few in the shuffle."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seed, pos, doc in _some(batches, least_words):
             order = np.lexsort((pos, doc, seed))
@@ -140,7 +141,7 @@ def _occurrences(least_words: int):
             fresh = np.append(True, seed[1:] != seed[:-1])
             first = np.maximum.accumulate(np.where(fresh, np.arange(len(seed)), 0))
             matched = doc != doc[first]
-            yield _packed(seed[fresh] & (BUCKETS - 1), (seed[fresh] >> 32).astype(np.int32), doc[fresh], pos[fresh])
+            yield _packed(seed[~matched] & (BUCKETS - 1), (seed[~matched] >> 32).astype(np.int32), doc[~matched], pos[~matched])
             if matched.any():
                 yield _packed(-1 - (doc[matched] + pos[matched]) % BUCKETS, doc[matched], doc[first][matched], pos[matched], pos[first][matched])
 

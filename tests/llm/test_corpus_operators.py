@@ -258,3 +258,12 @@ def test_copies_with_one_word_in_five_changed_are_found(spark):
         texts.append(rnd.choices(words, k=60) + passage + rnd.choices(words, k=60))
         copies.append(rnd.choices(words, k=60) + copy + rnd.choices(words, k=60))
     assert {(i, other) for i, _, _, other in found_passages(spark, texts + copies)} == {(k + 60, k) for k in range(60)}
+
+
+def test_every_copy_within_a_document_is_found(spark):
+    rnd = random.Random(15)
+    words = [f"w{i}" for i in range(3_000)]
+    passage = rnd.choices(words, k=60)
+    texts = [passage, passage + rnd.choices(words, k=90) + passage]
+    for parts in (1, 2):  # read together and apart
+        assert found_passages(spark, texts, parts) == [(1, 0, 60, 0), (1, 150, 210, 0)]
