@@ -267,3 +267,14 @@ def test_every_copy_within_a_document_is_found(spark):
     texts = [passage, passage + rnd.choices(words, k=90) + passage]
     for parts in (1, 2):  # read together and apart
         assert found_passages(spark, texts, parts) == [(1, 0, 60, 0), (1, 150, 210, 0)]
+
+
+def test_a_phrase_before_a_passage_does_not_hide_it(spark):
+    rnd = random.Random(16)
+    words = [f"w{i}" for i in range(3_000)]
+    phrase, firsts, copies = ["at", "the", "end"], [], []
+    for k in range(8):
+        passage = rnd.choices(words, k=7) + phrase + rnd.choices(words, k=80)
+        firsts.append(rnd.choices(words, k=30) + passage)
+        copies.append(rnd.choices(words, k=30) + phrase + rnd.choices(words, k=5) + passage)
+    assert found_passages(spark, firsts + copies) == [(k + 8, 38, 128, k) for k in range(8)]
