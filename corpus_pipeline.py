@@ -28,10 +28,14 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, the one of smallest id. Rows without an id
-    stay."""
-    groups = simhash.near_duplicates(docs).where("id > component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate documents, the one of smallest id; of rows with the same
+    id, the one of longest text. Rows without an id stay."""
+    found = (simhash.near_duplicates(docs).where("id IS NOT NULL").groupBy(F.col("id").alias("doc_id"))
+             .agg(F.min("component_id").alias("lowest"), F.count("*").alias("n")))
+    marked = shared_copy(found.where("doc_id > lowest OR n > 1"), "repeated_documents")
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text"))
+    several = docs.join(marked.where("doc_id = lowest"), "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("kept"))
+    return docs.join(marked, "doc_id", "left_anti").select(docs.columns).unionByName(several.select("kept.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

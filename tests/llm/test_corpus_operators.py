@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from passbook.llm import (
     byte_pairs, fingerprints, neighbours, packing, passages, quality, sharding, simhash, tokens, toxicity, warc,
 )
@@ -278,3 +279,11 @@ def test_a_phrase_before_a_passage_does_not_hide_it(spark):
         firsts.append(rnd.choices(words, k=30) + passage)
         copies.append(rnd.choices(words, k=30) + phrase + rnd.choices(words, k=5) + passage)
     assert found_passages(spark, firsts + copies) == [(k + 8, 38, 128, k) for k in range(8)]
+
+
+def test_rows_delivered_twice_stay_once(spark):
+    rnd = random.Random(17)
+    texts = [" ".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=80)) for _ in range(4)]
+    rows = [(0, texts[0]), (0, texts[0]), (1, texts[1]), (2, texts[1]), (2, texts[1]), (3, None), (3, None), (None, texts[2]), (None, texts[3])]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(kept.collect(), key=str) == sorted([(0, texts[0]), (1, texts[1]), (3, None), (None, texts[2]), (None, texts[3])], key=str)
