@@ -77,15 +77,20 @@ def load_transactions(spark: SparkSession, path: str, account_id: int | None = N
     """Statement CSV files to the tidy ledger columns, undated rows dropped.
 
     ``file_id`` is a hash of the source file name and ``line_no`` the row's
-    data line number within its file (one window per file: an export is one
-    account's statement period). ``account_id`` is taken as given.
+    data line number within its file. Lines are numbered within the ranges that
+    a file is read in and the ranges' counts are added up, so a large file is
+    no single task's work. ``account_id`` is taken as given.
     """
-    raw = standardize_columns(read_statement_csv(spark, path, multi_line))
-    per_file = Window.partitionBy("_file").orderBy("_seq")
-    lines = raw.select(
+    raw = (standardize_columns(read_statement_csv(spark, path, multi_line))
+           .withColumn("_range", F.shiftright("_seq", 33)))  # the task that read the line
+    before = Window.partitionBy("_file").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (raw.groupBy("_file", "_range").agg(F.count("*").alias("_n"))
+              .select("_file", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_file", "_range").orderBy("_seq"))
+    lines = raw.withColumn("_place", place).join(starts, ["_file", "_range"]).select(
         F.lit(account_id).cast("bigint").alias("account_id"),
         F.xxhash64("_file").alias("file_id"),
-        F.row_number().over(per_file).cast("int").alias("line_no"),
+        (F.col("_start") + F.col("_place")).cast("int").alias("line_no"),
         *[F.col(clean).alias(field) for clean, field in CLEAN_TO_FIELD.items()],
     )
     return (

@@ -79,3 +79,16 @@ def test_exported_statements_read_back_to_the_same_ledger(spark, tmp_path):
     same = [c for c in ledger.columns if c != "file_id"]
     assert ledger.count() == 2
     assert Counter(back.select(same).collect()) == Counter(ledger.select(same).collect())
+
+
+def test_a_large_file_is_numbered_in_ranges(spark, tmp_path):
+    f = write(tmp_path / "l.csv", HEADER + "\n" + "".join(f"05/01/2024,N{k},R,05/01/2024,1,,2\n" for k in range(1, 2_001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        ledger = load_transactions(spark, f)
+        assert read_statement_csv(spark, f).rdd.getNumPartitions() > 4
+        assert {(r.line_no, r.narration) for r in ledger.collect()} == {(k, f"N{k}") for k in range(1, 2_001)}
+        numbering = ledger._jdf.queryExecution().optimizedPlan().toString().split("row_number() windowspecdefinition(")[1]
+        assert "_range" in numbering.split(" ASC")[0]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
