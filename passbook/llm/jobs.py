@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passbook.llm import byte_pairs, neighbours, packing, passages, quality, sharding, simhash, toxicity, warc
+from passbook.llm import (
+    alignment, byte_pairs, neighbours, packing, passages, phrases, quality, sharding, simhash, topk, toxicity, warc,
+)
 from passbook.llm.labelled import held_out, labelled_sample
 from passbook.sources.tables import drop_at_exit, scratch_folder, shared_copy
 
@@ -107,3 +109,27 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that a document shares with one of smaller id, in words."""
     found = passages.repeated_passages(table(spark, root, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "other": "other_doc_id"})
+
+
+def largest_products(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k largest inner products of every vector whose id is divisible by 20
+    with the others, in whole 64ths of each component."""
+    return topk.largest_products(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k, scale=64)
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary overlap in every
+    document, and how common these overlaps are in all documents."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.aligned(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                              os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = shared_copy(found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "links"),
+                       "aligned_tokens")
+    return alignment.link_strength(rows).drop("links")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that stand together
+    most above chance."""
+    return phrases.collocations(table(spark, root, "documents")).withColumnRenamed("grp", "lang")
