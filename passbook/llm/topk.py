@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 32_768
 CANDIDATE_BLOCK = 16_384
 #: Pairs whose bounds are held at a time.
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 1_000_000
 #: Share of pairs above which bounds are worked out for all of them at once.
 DENSE = 0.1
 #: Room for the rounding of the bounds, as a share of the vectors' lengths.
-MARGIN = 1e-9
+MARGIN = 1e-10
 #: Larger components count as this.
 LARGEST = 1e100
 
@@ -34,22 +34,27 @@ LIMITS = np.iinfo(np.int64)
 
 
 class _Block:
-    """Vectors of one side with the statistics of ever finer segments."""
+    """Vectors of one side, longest first, with the statistics of ever finer
+    segments. Each product of two rows of statistics is an upper bound of the
+    vectors' own, with room for rounding."""
 
     def __init__(self, rows: pa.Table, scale: int):
-        self.ids = rows["id"].to_numpy()
-        values = np.asarray(rows["vector"].combine_chunks().flatten(), dtype=np.float64)
-        self.vectors = np.floor(np.clip(values, -LARGEST, LARGEST) * scale).reshape(len(self.ids), rows["dims"][0].as_py())
-        dims = self.vectors.shape[1]
-        self.norms = np.sqrt((self.vectors ** 2).sum(axis=1))
+        ids, values = rows["id"].to_numpy(), np.asarray(rows["vector"].combine_chunks().flatten(), dtype=np.float64)
+        vectors = np.floor(np.clip(values, -LARGEST, LARGEST) * scale).reshape(len(ids), rows["dims"][0].as_py())
+        norms = np.sqrt((vectors ** 2).sum(axis=1))
+        order = np.argsort(-norms, kind="stable")
+        self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
+        dims = vectors.shape[1]
+        room = np.stack([self.norms, np.ones(len(ids))], axis=1) * np.sqrt(MARGIN)
         self.levels, parts = [], 1
         while parts * 4 <= dims:
             edges = np.arange(parts) * dims // parts
             size = np.diff(np.append(edges, dims))
             mean = np.add.reduceat(self.vectors, edges, axis=1) / size
             spread = np.add.reduceat((self.vectors - np.repeat(mean, size, axis=1)) ** 2, edges, axis=1)
-            self.levels.append(np.concatenate([mean * np.sqrt(size), np.sqrt(spread)], axis=1))
+            self.levels.append(np.concatenate([mean * np.sqrt(size), np.sqrt(spread), room], axis=1))
             parts *= 4
+        self.levels.append(np.concatenate([self.vectors, room], axis=1))
 
 
 def _products(a: np.ndarray, b: np.ndarray, largest: float) -> np.ndarray:
@@ -71,31 +76,26 @@ def _best(k: int, query: np.ndarray, other: np.ndarray, score: np.ndarray) -> np
 
 def _search(k: int, queries: _Block, others: _Block) -> Iterator[tuple[np.ndarray, ...]]:
     """Each query's k largest products with one block of candidates."""
-    longest = others.norms.max()
+    first = max(len(others.ids) // 8, k + 1)
     for at in range(0, len(queries.ids), step := max(1, PAIRS_AT_ONCE // len(others.ids))):
         part = slice(at, at + step)
         ids, vectors = queries.ids[part], queries.vectors[part]
-        largest = queries.norms[part].max() * longest
-        room = (queries.norms[part, None] * others.norms + 1) * MARGIN
-        levels = list(zip(queries.levels, others.levels)) or [(queries.norms[:, None], others.norms[:, None])]
-        alive = ids[:, None] != others.ids  # a query is not its own candidate
-        floor = np.full(len(ids), -np.inf)
-        for level, (of_query, of_other) in enumerate(levels):
-            if level == 0 or alive.mean() > DENSE:
-                bound = np.where(alive, of_query[part] @ of_other.T + room, -np.inf)
+        floor = np.full((len(ids), 1), -np.inf)
+        if len(others.ids) > k:  # the k-th largest of some candidates, one more as the query may be among them
+            some = vectors @ others.vectors[:first].T
+            room = (queries.norms[part] * others.norms[0] + 1) * MARGIN
+            floor = np.partition(some, -k - 1, axis=1)[:, [-k - 1]] - room[:, None]
+        alive = None
+        for of_query, of_other in zip(queries.levels, others.levels):
+            if alive is None or np.count_nonzero(alive) > DENSE * alive.size:
+                alive = of_query[part] @ of_other.T >= floor if alive is None else alive & (of_query[part] @ of_other.T >= floor)
             else:
                 row, col = np.nonzero(alive)
-                bound = np.full(alive.shape, -np.inf)
-                bound[row, col] = np.einsum("ij,ij->i", of_query[part][row], of_other[col]) + room[row, col]
-            if bound.shape[1] > k:  # the true products of the likeliest k are a floor for the k-th
-                likely = np.argpartition(bound, -k, axis=1)[:, -k:]
-                true = np.einsum("ij,ikj->ik", vectors, others.vectors[likely]) - np.take_along_axis(room, likely, 1)
-                true[~np.take_along_axis(alive, likely, 1)] = -np.inf
-                floor = np.maximum(floor, true.min(axis=1))
-            alive &= bound >= floor[:, None]
-        if alive.mean() > DENSE:
-            alive &= vectors @ others.vectors.T + room >= floor[:, None]
+                alive[row, col] = np.einsum("ij,ij->i", of_query[part][row], of_other[col]) >= floor[row, 0]
         row, col = np.nonzero(alive)
+        other = ids[row] != others.ids[col]
+        row, col = row[other], col[other]
+        largest = queries.norms[part][0] * others.norms[0]
         score = np.concatenate([_products(vectors[row[s:s + 65_536]], others.vectors[col[s:s + 65_536]], largest)
                                 for s in range(0, len(row), 65_536)] or [np.empty(0, np.int64)])
         keep = _best(k, ids[row], others.ids[col], score)
