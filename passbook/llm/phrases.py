@@ -35,6 +35,8 @@ TRIGGER_EVERY = 24
 BITS = 1 << 26
 #: Bytes of chunks that are counted together.
 BYTES_AT_ONCE = 6_000_000
+#: A group's phrases are ranked in so many parts first.
+RANKED_PARTS = 256
 #: In decimals, as the products may pass 64 bits.
 SCORE = "(1000000 * CAST(a AS DECIMAL(19)) * a) DIV (CAST(l AS DECIMAL(19)) * r)"
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -205,7 +207,11 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
               .withColumn("score", F.expr(SCORE)))
     lowest = (scored.groupBy("grp", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r")).alias("cut"))
               .select("grp", "phrase", "cut.*"))
-    place = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    # a group's best are among the best of its parts, which bounds what one task ranks
+    for keys in (["grp", part], ["grp"]):
+        lowest = lowest.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     words = counts.where("phrase = ''").select("grp", "n")
-    return (lowest.withColumn("rank", place.cast("long")).where(F.col("rank") <= top).join(words, "grp")
+    return (lowest.join(words, "grp")
             .select("grp", "rank", "phrase", "a", "l", "r", "n", "score"))
