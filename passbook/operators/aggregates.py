@@ -203,16 +203,9 @@ def recent_months(spend: DataFrame, n: int = 5) -> DataFrame:
     """Category spend of each account's ``n`` latest months with spend."""
     if n < 0:
         raise ValueError("n must be non-negative")
-    latest = (
-        monthly_spend(spend)
-        .withColumn("r", F.row_number().over(
-            Window.partitionBy("account_id").orderBy(F.desc("month"))))
-        .where(F.col("r") <= n)
-        .select("account_id", "month")
-    )
+    latest = F.dense_rank().over(Window.partitionBy("account_id").orderBy(F.desc("month")))
     return (
-        monthly_category_spend_long(spend)
-        .join(latest, ["account_id", "month"], "left_semi")
+        monthly_category_spend_long(spend).withColumn("r", latest).where(F.col("r") <= n)
         .select("account_id", "month", "category", "spend")
     )
 

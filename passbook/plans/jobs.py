@@ -1,10 +1,12 @@
 """Ready-to-run analyses over a folder of landed statement tables.
 
 Each function takes a ``SparkSession`` and the folder holding the landed
-tables (see :mod:`passbook.sources.tables`) and returns a DataFrame. Most are
-lazy; the ones whose job is to write tables (ingest, de-duplication,
-quarantine, report, enriched ledger, merge, model) write them when called
-and return the written table. Parameters have the defaults the reports use.
+tables (see :mod:`passbook.sources.tables`), or a
+:class:`~passbook.plans.workspace.Workspace`, which several analyses can share
+and which can start from a saved ledger. It returns a DataFrame. The ones whose
+job is to save tables (ingest, de-duplication, quarantine, enriched ledger, ...)
+save them when called, in place of what an earlier run saved under the same
+name, and return the saved table. Parameters have the defaults the reports use.
 """
 
 from __future__ import annotations
@@ -20,22 +22,23 @@ from passbook.operators import refunds, rule_review, sequence, upsert
 from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS
 from passbook.plans.workspace import Workspace
 from passbook.sources.csv import CSV_OPTIONS, bank_layout, statement_fields
-from passbook.sources.tables import (
-    read_snapshot, scratch_folder, scratch_root, shared_copy, write_snapshot,
-)
+from passbook.sources.tables import gathered_by, save_table, scratch_folder, shared_copy
+
+#: A folder of landed tables, or a workspace over one.
+Source = str | Workspace
 
 
 # --------------------------------------------------------------------------- landing
 
-def read_statement_text(spark: SparkSession, root: str) -> DataFrame:
+def read_statement_text(spark: SparkSession, root: Source) -> DataFrame:
     """Raw statement fields of every distinct landed line, missing-value
     tokens read as null."""
-    ws = Workspace(spark, root)
+    ws = Workspace.at(spark, root)
     return ingest.read_statement_text(ingest.distinct_lines(ws.tables.lines))
 
 
-def parse_dates(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def parse_dates(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
     lines = ingest.distinct_lines(ws.tables.lines)
     return lines.select(
         "file_id", "line_no",
@@ -44,8 +47,8 @@ def parse_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def parse_amounts(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
     lines = ingest.distinct_lines(ws.tables.lines)
     return lines.select(
         "file_id", "line_no",
@@ -55,8 +58,8 @@ def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def normalize_text(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def normalize_text(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
     lines = ingest.distinct_lines(ws.tables.lines)
     return lines.select(
         "file_id", "line_no",
@@ -65,261 +68,249 @@ def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def header_validation(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.header_validation(Workspace(spark, root).tables.files)
-
-
-def _write_table(df: DataFrame, table: str) -> DataFrame:
-    """Writes ``df`` as a new snapshot of ``table`` and returns it read back."""
-    write_snapshot(df, table)
-    return read_snapshot(df.sparkSession, table)
+def header_validation(spark: SparkSession, root: Source) -> DataFrame:
+    return ingest.header_validation(Workspace.at(spark, root).tables.files)
 
 
-def file_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Lines of rejected or unknown exports, with the reason, written to their
-    own table ``<out>/quarantine`` and returned from it."""
-    ws = Workspace(spark, root)
-    out = out or scratch_folder(spark, "file_quarantine")
-    return _write_table(ingest.quarantined(ws.classified), f"{out}/quarantine")
+def file_quarantine(spark: SparkSession, root: Source, table: str = "passbook_quarantine") -> DataFrame:
+    """Lines of rejected or unknown exports, with the reason, saved as their
+    own table."""
+    return save_table(ingest.quarantined(Workspace.at(spark, root).classified), table)
 
 
-def load_audit(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.drop_audit(Workspace(spark, root).classified)
+def load_audit(spark: SparkSession, root: Source) -> DataFrame:
+    return ingest.drop_audit(Workspace.at(spark, root).classified)
 
 
-def drop_invalid_dates(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ingested.select("file_id", "line_no", "date")
+def drop_invalid_dates(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).dated.select("file_id", "line_no", "date")
 
 
-def statement_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The full ingest run: validates export headers, writes the lines of
-    rejected exports to ``<out>/quarantine``, the per-export count of lines
-    dropped for a bad date to ``<out>/load_audit`` and the tidy ledger to
-    ``<out>/ledger``; returns the ledger table."""
-    ws = Workspace(spark, root, materialize=True)  # three tables from one parse
-    out = out or scratch_folder(spark, "statement_ingest")
-    write_snapshot(ingest.quarantined(ws.classified), f"{out}/quarantine")
-    write_snapshot(ingest.drop_audit(ws.classified), f"{out}/load_audit")
-    return _write_table(ws.ingested, f"{out}/ledger")
+def statement_ingest(spark: SparkSession, root: Source, prefix: str = "passbook") -> DataFrame:
+    """The full ingest run: validates export headers and saves the lines of
+    rejected exports as ``<prefix>_quarantine``, the per-export count of lines
+    dropped for a bad date as ``<prefix>_load_audit`` and the tidy rows as
+    ``<prefix>_ingested``, which it returns."""
+    classified = shared_copy(Workspace.at(spark, root).classified, "classified")  # three tables from one parse
+    save_table(ingest.quarantined(classified), f"{prefix}_quarantine")
+    save_table(ingest.drop_audit(classified), f"{prefix}_load_audit")
+    return save_table(ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS), f"{prefix}_ingested")
 
 
-def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.duplicate_lines(Workspace(spark, root).ingested)
+def duplicate_lines(spark: SparkSession, root: Source) -> DataFrame:
+    return dedup.duplicate_lines(Workspace.at(spark, root).dated)
 
 
 # --------------------------------------------------------------------------- ledger
 
-def ledger_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The de-duplicated ledger, written as the table ``<out>/ledger`` and
-    returned from it."""
-    ws = Workspace(spark, root)
-    out = out or scratch_folder(spark, "ledger_dedup")
-    return _write_table(ws.ledger, f"{out}/ledger")
+def ledger_dedup(spark: SparkSession, root: Source, table: str = "passbook_ledger") -> DataFrame:
+    """The de-duplicated ledger, saved as a table."""
+    return save_table(Workspace.at(spark, root).ledger, table)
 
 
-def tidy_projection(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ledger.select(*ingest.LEDGER_COLUMNS)
+def tidy_projection(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).ledger.select(*ingest.LEDGER_COLUMNS)
 
 
-def signed_amount(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ledger.select("file_id", "line_no", "amount")
+def signed_amount(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).ledger.select("file_id", "line_no", "amount")
 
 
-def transaction_direction(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ledger.select("file_id", "line_no", "direction")
+def transaction_direction(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).ledger.select("file_id", "line_no", "direction")
 
 
-def month_key(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ledger.select("file_id", "line_no", "month")
+def month_key(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).ledger.select("file_id", "line_no", "month")
 
 
-def chronological(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return sequence.chronological(Workspace(spark, root).ledger, n)
+def chronological(spark: SparkSession, root: Source, n: int = 5) -> DataFrame:
+    return sequence.chronological(Workspace.at(spark, root).ledger, n)
 
 
-def running_balance(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
-    return sequence.running_balance(ws.ledger, ws.tables.accounts)
+def running_balance(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
+    return sequence.running_balance(ws.kept_ledger, ws.tables.accounts)
 
 
-def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
-    return sequence.balance_reconciliation(ws.ledger_rows, ws.tables.accounts)
+def balance_reconciliation(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
+    return sequence.balance_reconciliation(shared_copy(ws.ledger_rows, "ledger"), ws.tables.accounts)
 
 
 # --------------------------------------------------------------------------- enrichment
 
-def categorize(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def categorize(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
     return ws.ledger.select("file_id", "line_no", category("narration", ws.rules).alias("category"))
 
 
-def extract_merchant(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).ledger.select(
+def extract_merchant(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).ledger.select(
         "file_id", "line_no", merchant("narration").alias("merchant"))
 
 
-def add_categories(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).enriched
+def add_categories(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).enriched
 
 
-def spend_only(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).spend.select(*SPEND_COLUMNS)
+def spend_only(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).spend.select(*SPEND_COLUMNS)
 
 
-def uncategorized_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return sequence.uncategorized_rows(Workspace(spark, root).enriched, n)
+def uncategorized_rows(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
+    return sequence.uncategorized_rows(Workspace.at(spark, root).enriched, n)
 
 
-def uncategorized_share(spark: SparkSession, root: str) -> DataFrame:
-    return agg.uncategorized_share(Workspace(spark, root).enriched)
+def uncategorized_share(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.uncategorized_share(Workspace.at(spark, root).enriched)
 
 
-def category_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.category_counts(Workspace(spark, root).enriched)
+def category_counts(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.category_counts(Workspace.at(spark, root).enriched)
 
 
-def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
-    return agg.payment_type_mix(Workspace(spark, root).ledger)
+def payment_type_mix(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.payment_type_mix(Workspace.at(spark, root).ledger)
 
 
-def value_date_lag(spark: SparkSession, root: str) -> DataFrame:
-    return agg.value_date_lag(Workspace(spark, root).ledger)
+def value_date_lag(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.value_date_lag(Workspace.at(spark, root).ledger)
 
 
 # --------------------------------------------------------------------------- money
 
-def summary_stats(spark: SparkSession, root: str) -> DataFrame:
-    return agg.summary_stats(Workspace(spark, root).ledger)
+def summary_stats(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.summary_stats(Workspace.at(spark, root).ledger)
 
 
-def account_summary(spark: SparkSession, root: str) -> DataFrame:
-    return agg.summary_stats(Workspace(spark, root).ledger, by=("account_id",))
+def account_summary(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.summary_stats(Workspace.at(spark, root).ledger, by=("account_id",))
 
 
-def account_month_panel(spark: SparkSession, root: str) -> DataFrame:
-    return agg.account_month_panel(Workspace(spark, root).ledger)
+def account_month_panel(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.account_month_panel(Workspace.at(spark, root).ledger)
 
 
-def cumulative_savings(spark: SparkSession, root: str) -> DataFrame:
-    return agg.cumulative_savings(Workspace(spark, root).ledger)
+def cumulative_savings(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.cumulative_savings(Workspace.at(spark, root).ledger)
 
 
-def statement_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return agg.statement_gaps(Workspace(spark, root).ledger)
+def statement_gaps(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.statement_gaps(Workspace.at(spark, root).ledger)
 
 
-def monthly_income(spark: SparkSession, root: str) -> DataFrame:
-    return agg.monthly_income(Workspace(spark, root).ledger)
+def monthly_income(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.monthly_income(Workspace.at(spark, root).ledger)
 
 
-def monthly_spend(spark: SparkSession, root: str) -> DataFrame:
-    return agg.monthly_spend(Workspace(spark, root).spend)
+def monthly_spend(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.monthly_spend(Workspace.at(spark, root).spend)
 
 
-def monthly_category_spend_long(spark: SparkSession, root: str) -> DataFrame:
-    return agg.monthly_category_spend_long(Workspace(spark, root).spend)
+def monthly_category_spend_long(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.monthly_category_spend_long(Workspace.at(spark, root).spend)
 
 
-def monthly_category_spend(spark: SparkSession, root: str) -> DataFrame:
+def monthly_category_spend(spark: SparkSession, root: Source) -> DataFrame:
     """Month by category matrix per account: one column per spend category
     (the rule categories other than income, in rule order, then
     ``Uncategorized``), 0 where an account month has none; months with spend
     only."""
-    ws = Workspace(spark, root)
+    ws = Workspace.at(spark, root)
     names = [c for c, _ in ws.rules if c not in INCOME_LIKE] + [UNCATEGORIZED]
     categories = list(dict.fromkeys(names))
     return agg.monthly_category_spend(ws.spend, categories, by=("account_id",))
 
 
-def monthly_net_savings(spark: SparkSession, root: str) -> DataFrame:
-    return agg.monthly_net_savings(Workspace(spark, root).enriched)
+def monthly_net_savings(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.monthly_net_savings(Workspace.at(spark, root).enriched)
 
 
-def savings_split(spark: SparkSession, root: str) -> DataFrame:
-    return agg.savings_split(Workspace(spark, root).enriched)
+def savings_split(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.savings_split(Workspace.at(spark, root).enriched)
 
 
-def category_share_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return agg.category_share_by_month(Workspace(spark, root).spend)
+def category_share_by_month(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.category_share_by_month(Workspace.at(spark, root).spend)
 
 
-def month_report(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+def month_report(spark: SparkSession, root: Source, month: str | None = None) -> DataFrame:
     """Category spend of one month. Without ``month``, the latest month with
     spend in the data is used."""
-    ws = Workspace(spark, root)
+    ws = Workspace.at(spark, root)
     chosen = F.lit(month) if month is not None else ws.spend.select(F.max("month")).scalar()
     return agg.month_report(ws.spend, chosen)
 
 
-def recent_months(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return agg.recent_months(Workspace(spark, root).spend, n)
+def recent_months(spark: SparkSession, root: Source, n: int = 5) -> DataFrame:
+    return agg.recent_months(Workspace.at(spark, root).spend, n)
 
 
-def category_totals(spark: SparkSession, root: str) -> DataFrame:
-    return agg.category_totals(Workspace(spark, root).spend)
+def category_totals(spark: SparkSession, root: Source) -> DataFrame:
+    return agg.category_totals(Workspace.at(spark, root).spend)
 
 
-def top_merchants(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return agg.top_merchants(Workspace(spark, root).spend, n)
+def top_merchants(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
+    return agg.top_merchants(Workspace.at(spark, root).spend, n)
 
 
-def top_merchants_overall(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return agg.top_merchants_overall(Workspace(spark, root).spend, n)
+def top_merchants_overall(spark: SparkSession, root: Source, n: int = 10) -> DataFrame:
+    return agg.top_merchants_overall(Workspace.at(spark, root).spend, n)
 
 
 # --------------------------------------------------------------------------- outliers
 
-def category_stats(spark: SparkSession, root: str) -> DataFrame:
-    return outliers.category_stats(Workspace(spark, root).spend)
+def category_stats(spark: SparkSession, root: Source) -> DataFrame:
+    return outliers.category_stats(Workspace.at(spark, root).spend)
 
 
-def spend_zscores(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).scored
+def spend_zscores(spark: SparkSession, root: Source) -> DataFrame:
+    return Workspace.at(spark, root).scored
 
 
-def detect_outliers(spark: SparkSession, root: str, z_thresh: float = 2.0) -> DataFrame:
-    return outliers.detect_outliers(Workspace(spark, root).scored, z_thresh)
+def detect_outliers(spark: SparkSession, root: Source, z_thresh: float = 2.0) -> DataFrame:
+    return outliers.detect_outliers(Workspace.at(spark, root).scored, z_thresh)
 
 
-def outlier_count(spark: SparkSession, root: str, z_thresh: float = 2.0) -> DataFrame:
-    return outliers.outlier_count(Workspace(spark, root).scored, z_thresh)
+def outlier_count(spark: SparkSession, root: Source, z_thresh: float = 2.0) -> DataFrame:
+    return outliers.outlier_count(Workspace.at(spark, root).scored, z_thresh)
 
 
-def spend_distribution(spark: SparkSession, root: str, z_thresh: float = 2.0) -> DataFrame:
-    return outliers.spend_distribution(Workspace(spark, root).scored, z_thresh)
+def spend_distribution(spark: SparkSession, root: Source, z_thresh: float = 2.0) -> DataFrame:
+    return outliers.spend_distribution(Workspace.at(spark, root).scored, z_thresh)
 
 
-def top_outliers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return outliers.top_outliers(Workspace(spark, root).scored, k)
+def top_outliers(spark: SparkSession, root: Source, k: int = 10) -> DataFrame:
+    return outliers.top_outliers(Workspace.at(spark, root).scored, k)
 
 
-def top_outliers_formatted(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return outliers.format_outliers(outliers.top_outliers(Workspace(spark, root).scored, k))
+def top_outliers_formatted(spark: SparkSession, root: Source, k: int = 20) -> DataFrame:
+    return outliers.format_outliers(outliers.top_outliers(Workspace.at(spark, root).scored, k))
 
 
 # --------------------------------------------------------------------------- labels
 
-def label_resolution(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def label_resolution(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
     return labels.label_resolution(ws.tables.labels, ws.tables.rules)
 
 
-def rule_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def rule_accuracy(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
     resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
-    return labels.rule_accuracy(resolved, ws.ingested, ws.rules)
+    return labels.rule_accuracy(resolved, ws.dated, ws.rules)
 
 
-def narration_category_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def narration_category_model(spark: SparkSession, root: Source, out: str | None = None) -> DataFrame:
     """Predicted category of every ledger row from a model trained on
     people's labels. The model and the held-out accuracy of model and rules
     are written under ``out`` (a new folder in the shared working folder by
     default); the accuracy table is ``<out>/accuracy``."""
-    ws = Workspace(spark, root)
+    ws = Workspace.at(spark, root)
     out = out or scratch_folder(spark, "narration_category_model")
     resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
-    labelled = labels.labelled_lines(ws.ingested, resolved)
+    labelled = labels.labelled_lines(ws.parsed, resolved)
     labelled = shared_copy(labelled, "labelled_lines")
     predictions, accuracy = labels.narration_category_model(
         ws.ledger, labelled, ws.rules, model_path=f"{out}/model")
@@ -327,72 +318,71 @@ def narration_category_model(spark: SparkSession, root: str, out: str | None = N
     return predictions
 
 
-def category_rule_hits(spark: SparkSession, root: str) -> DataFrame:
+def category_rule_hits(spark: SparkSession, root: Source) -> DataFrame:
     """Per rule keyword, the ledger rows it matches, decides and is needed for."""
-    ws = Workspace(spark, root)
+    ws = Workspace.at(spark, root)
     return rule_review.category_rule_hits(ws.ledger, ws.tables.rules)
 
 
-def keyword_suggestions(spark: SparkSession, root: str) -> DataFrame:
+def keyword_suggestions(spark: SparkSession, root: Source) -> DataFrame:
     """Words that would improve the rules, learned from people's labels."""
-    ws = Workspace(spark, root)
+    ws = Workspace.at(spark, root)
     resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
-    return rule_review.keyword_suggestions(resolved, ws.ingested, ws.rules)
+    return rule_review.keyword_suggestions(resolved, ws.parsed, ws.rules)
 
 
-def corrected_ledger(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """The saved categorized ledger with people's corrections, written as its
-    own table and returned from it."""
-    ws = Workspace(spark, root)
+def corrected_ledger(spark: SparkSession, root: Source, table: str = "passbook_corrected_ledger") -> DataFrame:
+    """The saved categorized ledger with people's corrections, saved as its own
+    table. Without a saved ledger in the workspace, one is saved first."""
+    ws = Workspace.at(spark, root)
     resolved = labels.label_resolution(ws.tables.labels, ws.tables.rules)
-    saved = enriched_ledger_write(spark, root, scratch_folder(spark, "enriched_ledger"))
-    return _write_table(rule_review.corrected_ledger(saved, ws.ingested, resolved),
-                        table or scratch_folder(spark, "corrected_ledger"))
+    saved = ws.enriched if ws.categorized else enriched_ledger_write(spark, ws)
+    return save_table(rule_review.corrected_ledger(saved, ws.parsed, resolved), table)
 
 
 # --------------------------------------------------------------------------- habits
 
-def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
-    return habits.recurring_payments(Workspace(spark, root).spend)
+def recurring_payments(spark: SparkSession, root: Source) -> DataFrame:
+    return habits.recurring_payments(Workspace.at(spark, root).spend)
 
 
-def monthly_average_balance(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+def monthly_average_balance(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
     return habits.monthly_average_balance(ws.ledger, ws.tables.accounts)
 
 
 # --------------------------------------------------------------------------- approximate
 
-def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_spend_quantiles(Workspace(spark, root).spend)
+def approx_spend_quantiles(spark: SparkSession, root: Source) -> DataFrame:
+    return approx.approx_spend_quantiles(Workspace.at(spark, root).spend)
 
 
-def approx_distinct_merchants(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_merchants(Workspace(spark, root).spend)
+def approx_distinct_merchants(spark: SparkSession, root: Source) -> DataFrame:
+    return approx.approx_distinct_merchants(Workspace.at(spark, root).spend)
 
 
-def approx_top_merchants(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return approx.approx_top_merchants(Workspace(spark, root).spend, n)
+def approx_top_merchants(spark: SparkSession, root: Source, n: int = 20) -> DataFrame:
+    return approx.approx_top_merchants(Workspace.at(spark, root).spend, n)
 
 
-def merchant_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
-    return entities.resolve_entities(entities.merchant_nodes(ws.spend))
+def merchant_entity_resolution(spark: SparkSession, root: Source) -> DataFrame:
+    ws = Workspace.at(spark, root)
+    return entities.resolve_entities(shared_copy(entities.merchant_nodes(ws.spend), "merchants"))
 
 
 # --------------------------------------------------------------------------- reports and tables
 
-def console_analysis(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
+def console_analysis(spark: SparkSession, root: Source, top_n: int = 10) -> DataFrame:
     """The command-line run for every account as one long table."""
-    ws = Workspace(spark, root)
-    return reports.stack_sections(reports.console_sections(ws.enriched, top_n))
+    ws = Workspace.at(spark, root)
+    return reports.stack_sections(reports.console_sections(shared_copy(ws.enriched, "console_ledger"), top_n))
 
 
-def report_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def report_tables(spark: SparkSession, root: Source, out: str | None = None) -> DataFrame:
     """The report's data. The enriched ledger is written once and every
     section reads that copy; each section is also written as its own table
     under ``out`` (``<out>/<section>``)."""
-    ws = Workspace(spark, root)
+    ws = Workspace.at(spark, root)
     out = out or scratch_folder(spark, "report_tables")
     enriched = shared_copy(ws.enriched, "report_ledger")
     sections = reports.report_sections(enriched)
@@ -401,39 +391,35 @@ def report_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return reports.stack_sections({n: spark.read.parquet(f"{out}/{n}") for n in sections})
 
 
-def enriched_ledger_write(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Write the categorized ledger as a table partitioned by month and read
-    it back. Each run writes a new snapshot that replaces the previous one for
-    readers (see :func:`passbook.sources.tables.read_snapshot`)."""
-    ws = Workspace(spark, root)
-    table = table or f"{scratch_root(spark)}/passbook/enriched_ledger"
-    write_snapshot(ws.enriched, table, partition_by=("month",))
-    back = read_snapshot(spark, table)
-    return back.select(*ENRICHED_COLUMNS)
+def enriched_ledger_write(spark: SparkSession, root: Source, table: str = "passbook_enriched_ledger") -> DataFrame:
+    """The categorized ledger, saved as a table partitioned by month. Analyses
+    can start from it: ``Workspace(spark, root, ledger=spark.table(table))``."""
+    return save_table(gathered_by(Workspace.at(spark, root).enriched, "month"), table, partition_by=("month",)).select(*ENRICHED_COLUMNS)
 
 
-def refund_matching(spark: SparkSession, root: str) -> DataFrame:
+def refund_matching(spark: SparkSession, root: Source) -> DataFrame:
     """Each merchant refund with the purchase it reverses."""
-    return refunds.refund_matching(Workspace(spark, root).ledger)
+    return refunds.refund_matching(Workspace.at(spark, root).kept_ledger)
 
 
-def account_statement_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes every account's ledger as CSV statements in the bank's layout
-    under ``out`` (a new snapshot each run) and returns the rows as written."""
-    ledger = shared_copy(Workspace(spark, root).ledger, "export_ledger")
-    write_snapshot(bank_layout(ledger), out or scratch_folder(spark, "statements"), ("account_id",), "csv", **CSV_OPTIONS)
+def account_statement_export(spark: SparkSession, root: Source, table: str = "passbook_statement_export") -> DataFrame:
+    """Every account's ledger as CSV statements in the bank's layout, saved as
+    the table's files (``spark.table(table).inputFiles()``); returns the rows
+    as written."""
+    ledger = Workspace.at(spark, root).kept_ledger
+    save_table(bank_layout(ledger), table, ("account_id",), "csv", **CSV_OPTIONS)
     return statement_fields(ledger).join(sequence.positions(ledger), ["file_id", "line_no"]).select(
         "account_id", "position", "file_id", "line_no", *ingest.RAW_FIELDS)
 
 
-def ledger_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+def ledger_upsert(spark: SparkSession, root: Source, state: str | None = None) -> DataFrame:
     """Merge all exports into a persisted ledger one upload year at a time,
     newest year first, then merge the newest year once more, and return the
     persisted ledger. The result equals the ledger of all exports whatever
     the order of the batches and however often one is repeated.
 
     The years are read on the driver: one value per calendar year."""
-    ws = Workspace(spark, root, materialize=False)
+    ws = Workspace.at(spark, root)
     state = state or scratch_folder(spark, "ledger_upsert")
     files = ws.tables.files.withColumn("_year", F.year("uploaded_at"))
     years = [r[0] for r in files.select("_year").distinct().orderBy(F.desc("_year")).collect()]

@@ -5,14 +5,15 @@ the stages as lazy DataFrames::
 
     lines, files ─► dated rows ─► ledger ─► enriched ─► spend ─► scored
 
-Nothing runs until an action; each property is built once per workspace, so
-queries that share a stage share its plan.
-
-The parsed lines feed the ledger, the quarantine and the drop audit. A job
-that writes several of these asks for ``materialize``: the parsed lines are then
-written once to the shared working folder, read back, and removed when the
-application ends. Otherwise everything stays lazy and building a query writes
-nothing.
+Each property is built once per workspace, so analyses that share a workspace
+share its work. Landed lines are parsed once: removing repeats reads the parsed
+rows twice, so they are written to the shared working folder first and read
+back from there. Such copies are removed when the application ends.
+
+Given a saved ledger, a workspace starts from that and parses nothing::
+
+    ws = Workspace(spark, root, ledger=spark.table("passbook_enriched_ledger"))
+    jobs.top_merchants(spark, ws)
 """
 
 from __future__ import annotations
@@ -26,11 +27,20 @@ from passbook.sources.tables import load_tables, shared_copy
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
+    """``ledger`` is a saved ledger: the rows of :attr:`ledger`, with or without
+    ``category`` and ``merchant``. Where it has them, analyses take these, so
+    people's corrections count."""
+
+    def __init__(self, spark: SparkSession, root: str, ledger: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.tables = load_tables(spark, root)
-        self.materialize = materialize
+        self.saved = ledger
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | Workspace) -> Workspace:
+        """The workspace over a folder of landed tables; a workspace is itself."""
+        return root if isinstance(root, cls) else cls(spark, root)
 
     @cached_property
     def rules(self) -> list[tuple[str, list[str]]]:
@@ -38,42 +48,61 @@ class Workspace:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every distinct landed line, parsed once, with the reason it is set
-        aside (null when kept): the single pass over the landed lines that
-        the ledger, the quarantine and the drop audit all read."""
-        rows = ingest.classify(self.tables.lines, self.tables.files)
-        return shared_copy(rows, "classified") if self.materialize else rows
+        """Every distinct landed line, parsed, with the reason it is set aside
+        (null when kept). The ledger, the quarantine and the drop audit are all
+        filters and aggregates of it."""
+        return ingest.classify(self.tables.lines, self.tables.files)
 
     @cached_property
     def dated(self) -> DataFrame:
         """Tidy rows of accepted exports with a valid date (before removing
-        cross-export repeats), with the ``balance_printed`` flag."""
+        cross-export repeats), with the ``balance_printed`` flag. Lazy: for
+        analyses that read them once."""
         return ingest.accepted_dated(self.classified)
 
     @cached_property
     def ingested(self) -> DataFrame:
         return self.dated.select(*ingest.LEDGER_COLUMNS)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The same rows, written once: for analyses that read them again."""
+        return shared_copy(self.dated, "parsed_lines")
+
     @cached_property
     def ledger_rows(self) -> DataFrame:
-        """The ledger with the ``balance_printed`` flag."""
-        return dedup.ledger_dedup(self.dated)
+        """The ledger with the ``balance_printed`` flag, from the landed lines."""
+        return dedup.ledger_dedup(self.parsed)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self.ledger_rows.select(*ingest.LEDGER_COLUMNS)
+        return (self.ledger_rows if self.saved is None else self.saved).select(*ingest.LEDGER_COLUMNS)
+
+    @cached_property
+    def kept_ledger(self) -> DataFrame:
+        """The ledger for analyses that read it several times: the saved one, or
+        one written now."""
+        return self.ledger if self.saved is not None else shared_copy(self.ledger, "ledger")
+
+    @cached_property
+    def categorized(self) -> bool:
+        """Whether the saved ledger brings its own categories and merchants."""
+        return self.saved is not None and {"category", "merchant"} <= set(self.saved.columns)
 
     @cached_property
     def enriched(self) -> DataFrame:
+        if self.categorized:
+            return self.saved.select(*enrich.ENRICHED_COLUMNS)
         return enrich.add_categories(self.ledger, self.rules)
 
     @cached_property
     def spend(self) -> DataFrame:
+        if self.categorized:
+            return enrich.spend_only(self.enriched)
         return enrich.spend_rows(self.ledger, self.rules)
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Spend rows with z-scores. The scores join each row to its
-        category's statistics, so the spend rows are read twice."""
-        spend = shared_copy(self.spend, "spend") if self.materialize else self.spend
-        return outliers.spend_zscores(spend)
+        """Spend rows with z-scores. Each row is joined to its category's
+        statistics, so the spend rows are read twice and written first."""
+        return outliers.spend_zscores(shared_copy(self.spend, "spend"))

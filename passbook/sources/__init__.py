@@ -1,10 +1,5 @@
 """Reading landed statement data and writing result tables."""
 
-from passbook.sources.tables import (
-    StatementTables, latest_snapshot, load_tables, read_snapshot, scratch_folder, write_snapshot,
-)
+from passbook.sources.tables import StatementTables, load_tables, save_table, scratch_folder
 
-__all__ = [
-    "StatementTables", "latest_snapshot", "load_tables", "read_snapshot", "scratch_folder",
-    "write_snapshot",
-]
+__all__ = ["StatementTables", "load_tables", "save_table", "scratch_folder"]

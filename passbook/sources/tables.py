@@ -8,10 +8,8 @@ Landed tables are parquet, one folder or file per table under a data root::
     <root>/category_rules.parquet    ordered keyword rules
     <root>/category_labels.parquet   categories chosen by people
 
-Result tables are written as *snapshots*: every write goes to a new
-``run=<id>`` folder under the table root, and readers take the newest complete
-one. Rewriting a table therefore replaces what readers see without deleting
-anything, and a job that dies half-way leaves no snapshot that readers pick.
+Result tables are saved under a name of the session's catalog; saving one again
+replaces what readers of that name see (:func:`save_table`).
 """
 
 from __future__ import annotations
@@ -73,26 +71,25 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, table_root: str, partition_by: tuple[str, ...] = (),
-                   fmt: str = "parquet", **options: str) -> str:
-    """Write ``df`` as a new snapshot of the table at ``table_root`` and return
-    the snapshot path. Earlier snapshots stay in place; readers see this one.
+def save_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
+               **options: str) -> DataFrame:
+    """Saves ``df`` as the table ``name`` of the session's catalog, in place of
+    its earlier rows, and returns the table.
 
-    The data goes to ``<table_root>/run=<id>``; only after that job commits is
-    a one-row record added to ``<table_root>/_commits``, so a reader never sees
-    a snapshot whose write did not finish.
+    Each save writes a new folder in the shared working folder and then points
+    the catalog's view ``name`` at it. So readers of the name see every row
+    once, whatever was saved before, and a save that dies half-way changes
+    nothing. Earlier folders stay: this library deletes no data of other runs.
     """
-    root = table_root.rstrip("/")
-    run = new_run_id()
-    path = f"{root}/run={run}"
-    writer = df.write.mode("errorifexists").format(fmt).options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    spark = df.sparkSession
-    (spark.createDataFrame([(run, path)], "run string, path string")
-     .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
-    return path
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession, name)
+    writer = df.write.format(fmt).options(**options)
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+    if partition_by and df.isEmpty():  # without rows there is no partition, and so no file that has the columns
+        df.limit(0).write.mode("append").format(fmt).options(**options).save(path)
+    columns = ", ".join(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in df.dtypes)
+    settings = ", ".join(f"'{k}' = '{v}'" for k, v in options.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {fmt}.`{path}`" + (f" WITH ({settings})" if settings else ""))
+    return spark.table(name)
 
 
 def gathered_by(df: DataFrame, column: str) -> DataFrame:
@@ -113,20 +110,6 @@ def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -
         raise
 
 
-def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the newest committed snapshot under ``table_root``, or None."""
-    commits = read_if_written(spark, f"{table_root.rstrip('/')}/_commits")
-    row = None if commits is None else commits.orderBy(F.desc("run")).select("path").first()
-    return None if row is None else row.path
-
-
-def read_snapshot(spark: SparkSession, table_root: str, fmt: str = "parquet") -> DataFrame:
-    path = latest_snapshot(spark, table_root)
-    if path is None:
-        raise FileNotFoundError(f"no committed snapshot under {table_root}")
-    return spark.read.format(fmt).load(path)
-
-
 @cache
 def _local_scratch() -> str:
     """One temporary folder for this process."""

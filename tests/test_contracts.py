@@ -17,7 +17,7 @@ from test_analytics import _components
 
 @pytest.fixture(scope="module")
 def ws(spark, odd_dir):
-    return Workspace(spark, odd_dir, materialize=False)
+    return Workspace(spark, odd_dir)
 
 
 @pytest.fixture(scope="module")

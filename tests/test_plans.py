@@ -4,6 +4,7 @@ their shuffle."""
 
 import pytest
 
+from passbook.operators import ingest
 from passbook.plans import jobs
 from passbook.plans.workspace import Workspace
 
@@ -47,3 +48,30 @@ def test_categorizing_adds_no_shuffle(spark, odd_dir):
     before = plan_of(ws.ledger).count("Exchange")
     after = plan_of(ws.enriched).count("Exchange")
     assert after == before
+
+
+def test_lines_are_scanned_once(spark, odd_dir, monkeypatch):
+    """Each query parses the landed lines in one pass: here, or before, for a
+    written copy."""
+    passes = []
+    classify = ingest.classify
+    monkeypatch.setattr(ingest, "classify", lambda *tables: passes.append(1) or classify(*tables))
+    for name in ("summary_stats", "monthly_category_spend_long", "top_merchants", "detect_outliers", "recent_months", "refund_matching",
+                 "console_analysis", "approx_spend_quantiles", "corrected_ledger", "statement_ingest"):
+        passes.clear()
+        plan = getattr(jobs, name)(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert len(passes) == 1 and "withdrawal_amt" not in plan
+
+
+def rounded(df) -> list:
+    return sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in df.collect())
+
+
+def test_analyses_start_from_a_saved_ledger(spark, odd_dir, monkeypatch):
+    names = ("summary_stats", "monthly_category_spend_long", "detect_outliers", "recent_months", "category_counts")
+    expected = {name: rounded(getattr(jobs, name)(spark, odd_dir)) for name in names}
+    saved = jobs.ledger_dedup(spark, odd_dir), jobs.enriched_ledger_write(spark, odd_dir)
+    monkeypatch.setattr(ingest, "classify", None)  # no line is parsed again
+    for ledger in saved:
+        ws = Workspace(spark, odd_dir, ledger=ledger)
+        assert {name: rounded(getattr(jobs, name)(spark, ws)) for name in names} == expected

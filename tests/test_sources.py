@@ -1,21 +1,23 @@
-"""Snapshot tables: a rewrite replaces what readers see, and nothing that was
-written before is deleted."""
+"""Saved tables: saving again replaces what readers see, and deletes nothing."""
 
 import os
 
-import pytest
+from passbook.plans import jobs
+from passbook.sources.tables import save_table
 
-from passbook.sources.tables import latest_snapshot, read_snapshot, write_snapshot
 
+def test_saving_again_replaces_what_readers_see(spark):
+    first = save_table(spark.range(3).withColumnRenamed("id", "x"), "numbers")
+    before = first.inputFiles()
+    rows = spark.range(5).selectExpr("id AS x", "concat('2024-0', id % 2 + 1) AS part")
+    assert save_table(rows, "numbers", partition_by=("part",)).dtypes == rows.dtypes
+    assert sorted(map(tuple, spark.table("numbers").collect())) == sorted(map(tuple, rows.collect()))
+    assert first.count() == 3 and all(os.path.exists(f.removeprefix("file:")) for f in before)
+    assert save_table(rows.where("false"), "numbers", partition_by=("part",)).count() == 0
 
-def test_rewrite_replaces_what_readers_see(spark, tmp_path):
-    table = str(tmp_path / "t")
-    with pytest.raises(FileNotFoundError):
-        read_snapshot(spark, table)
-    first = write_snapshot(spark.range(3).withColumnRenamed("id", "x"), table)
-    assert read_snapshot(spark, table).count() == 3
-    rows = spark.range(5).selectExpr("id AS x", "id % 2 AS part")
-    second = write_snapshot(rows, table, partition_by=("part",))
-    assert latest_snapshot(spark, table) == second
-    assert sorted(r.x for r in read_snapshot(spark, table).collect()) == [0, 1, 2, 3, 4]
-    assert os.path.isdir(first.replace("file:", ""))  # the earlier snapshot is kept
+
+def test_a_second_run_leaves_each_row_once(spark, odd_dir):
+    for job, table in ((jobs.statement_ingest, "passbook_ingested"), (jobs.enriched_ledger_write, "passbook_enriched_ledger"),
+                       (jobs.account_statement_export, "passbook_statement_export")):
+        rows = job(spark, odd_dir).count()
+        assert job(spark, odd_dir).count() == rows == spark.table(table).count()
