@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from passbook.operators import aggregates as agg
 from passbook.operators import dedup, enrich, ingest
-from passbook.sources.tables import gathered_by, read_if_written
+from passbook.sources.tables import gathered_by, new_run_id, read_if_written
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -109,12 +109,14 @@ def ingest_batch(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
     return ingest.statement_ingest(known, files)
 
 
-def take_in_waiting(spark: SparkSession, files_path: str, out: str) -> None:
+def take_in_waiting(spark: SparkSession, files_path: str, out: str, process: BatchFn | None = None) -> None:
     """Takes in the waiting lines of exports known by now, also when no new
-    lines arrive."""
-    waiting = read_if_written(spark, f"{out}/waiting")
-    if waiting is not None:
-        ingest_batch(waiting.limit(0), spark.read.parquet(files_path), out)
+    lines arrive: ``process`` (by default, ingest) gets a batch without lines."""
+    due = _waiting_lines(spark.read.parquet(files_path), out)
+    if due is not None and not due.isEmpty():
+        last = read_if_written(spark, f"{out}/stats", _STATS)
+        last = None if last is None else last.agg(F.max("batch_id")).first()[0]
+        (process or ingest_process(files_path, out))(due.limit(0), (last or 0) + 1)
 
 
 def run_stream(stream: DataFrame, process: BatchFn, checkpoint: str,
@@ -137,7 +139,9 @@ def ingest_process(files_path: str, out: str) -> BatchFn:
 
 
 def read_ledger(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/ledger").select(*ingest.LEDGER_COLUMNS)
+    """The ledger table, empty if no line has reached it yet."""
+    rows = read_if_written(spark, f"{out}/ledger")
+    return spark.createDataFrame([], ingest.ledger_schema()) if rows is None else rows.select(*ingest.LEDGER_COLUMNS)
 
 
 # --------------------------------------------------------------------------- monthly spend
@@ -148,18 +152,16 @@ def monthly_spend_process(files_path: str, rules, out: str) -> BatchFn:
     After a batch's rows land in ``<out>/ledger``, every (account, month) it
     touched is recomputed from all rows of that account and month (the
     cross-export de-duplication needs them all) and appended to
-    ``<out>/monthly`` with the batch id. Readers take, per account and month,
-    the rows of the latest batch that recomputed it.
+    ``<out>/monthly`` under a new, rising label. Readers take, per account and
+    month, the rows of the latest label.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = ingest_batch(batch, spark.read.parquet(files_path), out)
         touched = rows.select("account_id", "month").distinct()
-        stored = spark.read.parquet(f"{out}/ledger").join(touched, ["account_id", "month"],
-                                                           "left_semi")
+        stored = read_ledger(spark, out).join(touched, ["account_id", "month"], "left_semi")
         spend = enrich.spend_only(enrich.add_categories(dedup.ledger_dedup(stored), rules))
-        (agg.monthly_category_spend_long(spend)
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (agg.monthly_category_spend_long(spend).withColumn("written", F.lit(new_run_id()))
          .write.mode("append").parquet(f"{out}/monthly"))
     return process
 
@@ -169,14 +171,16 @@ def read_monthly_spend(spark: SparkSession, out: str) -> DataFrame:
     if res is None:
         return spark.createDataFrame(
             [], "account_id bigint, month string, category string, spend decimal(38,2), rows bigint")
-    res = res.dropDuplicates(["account_id", "month", "category", "batch_id"])
-    latest = res.groupBy("account_id", "month").agg(F.max("batch_id").alias("batch_id"))
-    return (res.join(latest, ["account_id", "month", "batch_id"])
+    latest = res.groupBy("account_id", "month").agg(F.max("written").alias("written"))
+    return (res.join(latest, ["account_id", "month", "written"])
             .select("account_id", "month", "category", "spend", "rows"))
 
 
 # --------------------------------------------------------------------------- outlier alerts
 
+#: Batches are labelled with so much room between them, for waiting lines.
+_BATCH_STEP = 1 << 20
+
 _STATS = "account_id bigint, category string, arrived date, n bigint, s decimal(38,2), ss decimal(38,4), batch_id bigint"
 
 
@@ -211,10 +215,17 @@ def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.
     behind them. The batch's rows land in the ledger last: a batch replayed
     before that repeats the same alerts and figures, which readers drop, and
     one replayed after it finds nothing new.
+
+    Lines of exports that are not known yet wait in ``<out>/waiting`` and are
+    judged, by their own day of arrival, once their export's row has landed.
+    Alerts given in between stand.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _first_arrivals(batch, spark.read.parquet(files_path), out).persist()
+        files = spark.read.parquet(files_path)
+        known, due = batch.join(files.select("file_id"), "file_id", "left_semi"), _waiting_lines(files, out)
+        append_new(batch.join(files.select("file_id"), "file_id", "left_anti"), f"{out}/waiting")
+        rows = _first_arrivals(known if due is None else known.unionByName(due), files, out).persist()
         try:
             spend = enrich.spend_only(enrich.add_categories(rows, rules))
             sp, key = F.col("spend"), ["account_id", "category", "arrived"]
@@ -242,9 +253,16 @@ def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.
             alerts.write.mode("append").parquet(f"{out}/alerts")
             now.write.mode("append").parquet(f"{out}/stats")
             append_new(rows.select(*ingest.LEDGER_COLUMNS), f"{out}/ledger", partition_by=("month",))
+            if due is not None:
+                due.select("file_id").distinct().write.mode("append").parquet(f"{out}/settled")
         finally:
             rows.unpersist()
-    return process
+    return judge
+
+
+def labelled(judge: BatchFn) -> BatchFn:
+    """``judge`` over a stream's batches, with room between their labels."""
+    return lambda batch, batch_id: judge(batch, batch_id * _BATCH_STEP)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:

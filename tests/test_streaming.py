@@ -5,15 +5,17 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from passbook.operators import aggregates, enrich, ingest
 from passbook.plans.workspace import Workspace
+from passbook.streaming import deliveries
 from passbook.streaming import ingest as stream
 from passbook.streaming import jobs as streaming_jobs
 
-from helpers import T0, export, line, write_tables
+from helpers import FILE_SCHEMA, T0, export, line, write_tables
 
 
 def _landing(spark, odd_dir, folder, parts):
@@ -145,3 +147,37 @@ def test_late_files_with_old_timestamps_are_read(spark, tmp_path):
     long_ago = newest.stat().st_mtime - 400 * 86_400
     os.utime(newest, (long_ago, long_ago))
     assert run() == 4
+
+
+@pytest.mark.parametrize("name", ["streaming_ingest", "streaming_monthly_spend", "streaming_outlier_alerts"])
+def test_lines_before_their_export_row_count_after_a_resume(spark, tmp_path, name):
+    """First no export is known, then all are and no new lines follow."""
+    job = getattr(streaming_jobs, name)
+    days = [T0 + dt.timedelta(days=k) for k in range(3)]
+    lines = [line(1, k, 7, f"0{k}/01/2024", "CORNER CAFE", wd=str(10 + k % 2 * 2), received=days[0]) for k in range(1, 7)]
+    lines += [line(2, 1, 7, "09/01/2024", "CORNER CAFE", wd="500", received=days[1])]
+    root, out = write_tables(spark, str(tmp_path / "landed"), lines, []), str(tmp_path / "out")
+    assert job(spark, root, out).count() == 0
+    spark.createDataFrame([export(1, 7), export(2, 7)], FILE_SCHEMA).write.mode("append").parquet(f"{root}/statement_files.parquet")
+    resumed = sorted(map(str, job(spark, root, out).drop("batch_id").collect()))
+    assert resumed and resumed == sorted(map(str, job(spark, root).drop("batch_id").collect()))
+
+
+def test_deliveries_equal_a_plain_walk(spark, odd_dir, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lines, land = _landing(spark, odd_dir, landing, 3)
+    process = deliveries.delivery_process(out)
+    for i in (0, 1, 2):
+        land(i)
+        stream.run_stream(stream.line_stream(spark, landing, schema=lines.schema, max_files_per_trigger=1),
+                          process, f"{out}/_progress").awaitTermination()
+    process(spark.read.parquet(f"{landing}/slice=002"), 2)  # replayed, as after a crash
+    expected = []
+    for account, at, file_id in sorted((r.account_id, r.received_at, r.file_id) for r in lines.collect()):
+        if not expected or expected[-1][0] != account or at - expected[-1][2] > dt.timedelta(days=7):
+            expected.append([account, at, at, set(), 0])
+        expected[-1][2] = at
+        expected[-1][3].add(file_id)
+        expected[-1][4] += 1
+    found = deliveries.read_deliveries(spark, out).collect()
+    assert sorted(map(tuple, found)) == [(a, s, e, len(f), n) for a, s, e, f, n in expected]
