@@ -17,6 +17,13 @@ _NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DAY_FIRST_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
+def read_money(c: Column | str) -> Column:
+    """Statement money text as exact ``decimal(18,2)``, null if it states no
+    number of that size."""
+    text = strip_ws(F.replace(_col(c), F.lit(","), F.lit("")))
+    return F.when(text.rlike(_NUMBER_RE), text.try_cast(MONEY_TYPE))
+
+
 def parse_money(c: Column | str) -> Column:
     """Statement money text to exact ``decimal(18,2)``.
 
@@ -25,9 +32,7 @@ def parse_money(c: Column | str) -> Column:
     two places. Null, blank, junk ("(5)", "5 Cr", currency signs) and values
     that do not fit ``decimal(18,2)`` all give 0.
     """
-    text = strip_ws(F.replace(_col(c), F.lit(","), F.lit("")))
-    parsed = F.when(text.rlike(_NUMBER_RE), text.try_cast(MONEY_TYPE))
-    return F.coalesce(parsed, F.lit(0).cast(MONEY_TYPE))
+    return F.coalesce(read_money(c), F.lit(0).cast(MONEY_TYPE))
 
 
 def parse_day_first_date(c: Column | str) -> Column:

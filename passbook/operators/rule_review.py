@@ -64,6 +64,25 @@ def keyword_suggestions(resolved: DataFrame, lines: DataFrame,
     )
 
 
+def with_first_suggestion(suggestions: DataFrame, rules: Sequence[tuple[str, Sequence[str]]]) -> list[tuple[str, Sequence[str]]]:
+    """The rules with the most useful suggested word put before all others;
+    unchanged if there is none."""
+    best = suggestions.orderBy(F.desc(F.col("gained") - F.col("lost")), "word").select("category", "word").first()
+    return [(best.category, [best.word]), *rules] if best else list(rules)
+
+
+def rule_change_impact(ledger: DataFrame, rules: Sequence[tuple[str, Sequence[str]]],
+                       edited: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Ledger rows and money that would change category under edited rules, per
+    pair of categories. Rows are compared where they are read; only what moves
+    is counted."""
+    both = ledger.select("account_id", "amount", category("narration", rules).alias("from_category"), category("narration", edited).alias("to_category"))
+    money = F.sum(F.when(F.col("amount") > 0, F.col("amount")).otherwise(0)), -F.sum(F.when(F.col("amount") < 0, F.col("amount")).otherwise(0))
+    return both.where("from_category <> to_category").groupBy("from_category", "to_category").agg(
+        F.count("*").alias("rows"), F.count_distinct("account_id").alias("accounts"),
+        *[m.cast("decimal(38,2)").alias(name) for m, name in zip(money, ("money_in", "money_out"))])
+
+
 def corrected_ledger(enriched: DataFrame, lines: DataFrame, resolved: DataFrame) -> DataFrame:
     """The categorized ledger with people's corrections applied.
 

@@ -11,15 +11,19 @@ name, and return the saved table. Parameters have the defaults the reports use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.functions import category, merchant, parse_day_first_date, parse_money
 from passbook.functions import UNCATEGORIZED, clean_text, null_if_na
 from passbook.operators import aggregates as agg
-from passbook.operators import approx, dedup, entities, habits, ingest, labels, outliers, reports
-from passbook.operators import refunds, rule_review, sequence, upsert
-from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS
+from passbook.operators import (
+    approx, cash_flow, dedup, drill_down, entities, export_quality, habits, ingest, labels, merchant_names, outliers, refunds, reports,
+    rule_review, sequence, series, upsert,
+)
+from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS, load_rules
 from passbook.plans.workspace import Workspace
 from passbook.sources.csv import CSV_OPTIONS, bank_layout, statement_fields
 from passbook.sources.tables import gathered_by, save_table, scratch_folder, shared_copy
@@ -72,6 +76,12 @@ def header_validation(spark: SparkSession, root: Source) -> DataFrame:
     return ingest.header_validation(Workspace.at(spark, root).tables.files)
 
 
+def export_quality_report(spark: SparkSession, root: Source) -> DataFrame:
+    """Per export, what cannot be read in it or does not add up."""
+    tables = Workspace.at(spark, root).tables
+    return export_quality.export_quality_report(shared_copy(export_quality.checked_lines(tables.lines), "checked_lines"), tables.files)
+
+
 def file_quarantine(spark: SparkSession, root: Source, table: str = "passbook_quarantine") -> DataFrame:
     """Lines of rejected or unknown exports, with the reason, saved as their
     own table."""
@@ -331,6 +341,15 @@ def keyword_suggestions(spark: SparkSession, root: Source) -> DataFrame:
     return rule_review.keyword_suggestions(resolved, ws.parsed, ws.rules)
 
 
+def rule_change_impact(spark: SparkSession, root: Source, edited: DataFrame | None = None) -> DataFrame:
+    """Rows and money that would change category under ``edited`` rules (a table
+    like ``category_rules``). By default, the rules with the best of
+    :func:`keyword_suggestions` put first."""
+    ws = Workspace.at(spark, root)
+    changed = load_rules(edited) if edited is not None else rule_review.with_first_suggestion(keyword_suggestions(spark, ws), ws.rules)
+    return rule_review.rule_change_impact(ws.ledger, ws.rules, changed)
+
+
 def corrected_ledger(spark: SparkSession, root: Source, table: str = "passbook_corrected_ledger") -> DataFrame:
     """The saved categorized ledger with people's corrections, saved as its own
     table. Without a saved ledger in the workspace, one is saved first."""
@@ -351,6 +370,46 @@ def monthly_average_balance(spark: SparkSession, root: Source) -> DataFrame:
     return habits.monthly_average_balance(ws.ledger, ws.tables.accounts)
 
 
+def spend_change_points(spark: SparkSession, root: Source) -> DataFrame:
+    """Months in which an account's spend in a category moved to a new level."""
+    ws = Workspace.at(spark, root)
+    return series.spend_change_points(series.monthly_series(ws.ledger, ws.spend))
+
+
+def spend_forecast(spark: SparkSession, root: Source) -> DataFrame:
+    """Each account's spend per category in the next three months, with the
+    error on the last three."""
+    ws = Workspace.at(spark, root)
+    return series.spend_forecast(series.monthly_series(ws.ledger, ws.spend))
+
+
+def balance_at_upload(spark: SparkSession, root: Source) -> DataFrame:
+    """Each account's balance when each of its exports landed."""
+    ws = Workspace.at(spark, root)
+    return cash_flow.balance_at_upload(ws.ledger, ws.tables.files, ws.tables.accounts)
+
+
+def quick_cash_outs(spark: SparkSession, root: Source, min_in: int = 10_000) -> DataFrame:
+    """Money that leaves an account within three days of coming in."""
+    return cash_flow.quick_cash_outs(Workspace.at(spark, root).ledger, min_in)
+
+
+# --------------------------------------------------------------------------- drill-down
+
+def spend_cube(spark: SparkSession, root: Source) -> DataFrame:
+    """Spend by every mix of account, quarter, category and payment type."""
+    return drill_down.spend_cube(Workspace.at(spark, root).spend)
+
+
+def spend_sketches(spark: SparkSession, root: Source, from_date: dt.date = dt.date(2023, 4, 1), to_date: dt.date = dt.date(2024, 3, 31),
+                   table: str = "passbook_spend_summaries") -> DataFrame:
+    """Spend quantiles and distinct merchants per category for a range of days.
+    The daily summaries are saved as a table; :func:`drill_down.spend_between`
+    answers for any other range from it."""
+    saved = save_table(drill_down.daily_summaries(Workspace.at(spark, root).spend), table)
+    return drill_down.spend_between(saved, from_date, to_date)
+
+
 # --------------------------------------------------------------------------- approximate
 
 def approx_spend_quantiles(spark: SparkSession, root: Source) -> DataFrame:
@@ -370,6 +429,12 @@ def merchant_entity_resolution(spark: SparkSession, root: Source) -> DataFrame:
     return entities.resolve_entities(shared_copy(entities.merchant_nodes(ws.spend), "merchants"))
 
 
+def misspelt_merchants(spark: SparkSession, root: Source) -> DataFrame:
+    """Merchant names that are probably misspellings of a commoner one."""
+    counts = merchant_names.merchant_counts(Workspace.at(spark, root).spend)
+    return merchant_names.misspelt_names(shared_copy(counts, "merchants"))
+
+
 # --------------------------------------------------------------------------- reports and tables
 
 def console_analysis(spark: SparkSession, root: Source, top_n: int = 10) -> DataFrame:
