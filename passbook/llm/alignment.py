@@ -42,7 +42,7 @@ class Tokens(NamedTuple):
     bytes_of: list[bytes]
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that byte-level vocabularies write bytes with: printable
     Latin-1 characters stand for themselves, the others for U+0100 onwards."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,7 +60,7 @@ def byte_level_tokens(path: str) -> Tokens:
 
     with open(path, encoding="utf-8") as file:
         parts = json.load(file)
-    letters, vocabulary = _byte_letters(), parts["model"]["vocab"]
+    letters, vocabulary = byte_letters(), parts["model"]["vocab"]
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
     names = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)

@@ -2,73 +2,96 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
+import regex
+
+from passbook.llm.alignment import byte_letters
 
 #: Distinct words whose ids one Python worker keeps.
 WORDS_KEPT = 800_000
+#: Bytes of text whose new words are encoded together.
+BYTES_AT_ONCE = 1_000_000
+#: Stands for the end of a word in the bytes of tokens.
+END = "\0"
+#: Words of these characters are the same in every normal form of Unicode.
+PLAIN = regex.compile(r"[!-~\xA1-įı-ɏ]+")  # without İ, two characters in lower case
 
 
 class WordTokenizer:
-    """Encodes texts word by word. For vocabularies that lower-case, mark the
-    end of words and never join tokens across white space or between letters
-    and punctuation: each distinct word is encoded once by the library, so a
-    corpus costs what its distinct words cost."""
+    """Encodes texts word by word. For byte-level vocabularies that compose and
+    lower-case texts, mark the end of words and never join tokens across white
+    space: each distinct word is encoded once, so a corpus costs what its
+    distinct words cost.
+
+    Plain words are encoded in long runs by the tiktoken library, which merges
+    in the same order: the vocabulary's ``</w>`` is a zero byte there. All other
+    words go to the tokenizers library as they are.
+    """
 
     def __init__(self, path: str, word_end: str = "</w>"):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True  # their strings in a text are ordinary text
-        vocabulary = self.model.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
+        self.library = Tokenizer.from_file(path)
+        self.library.encode_special_tokens = True  # their strings in a text are ordinary text
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        pattern = next(p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.pieces = regex.compile(pattern)
+        letters, special = byte_letters(), {t["content"] for t in parts["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token.removesuffix(word_end)) + END.encode() * token.endswith(word_end): i
+                 for token, i in parts["model"]["vocab"].items() if token not in special}
+        self.runs = tiktoken.Encoding("words", pat_str=rf"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
+        self.ends_piece = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.ends_piece[[i for token, i in ranks.items() if len(token) > 1 and token.endswith(END.encode())]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters only, encoded as one text and cut where
-        words end; one by one if that does not give a piece for each."""
-        ids = np.frombuffer(self._encode_each([" ".join(words)])[0], dtype="<u4")
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        whole, cuts = ids.tobytes(), [0, *ends.tolist()]
-        return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def _learn(self, words: set[bytes]) -> None:
-        letters, marked, others = set(), [], set()
+    def _learn(self, words: Iterable[bytes]) -> None:
+        plain, others, pieces, counts = [], [], [], [0]
         for word in words:
             text = word.decode("utf-8", "replace")
-            stem = text.rstrip(".,;:!?")
-            if stem.isalpha() and stem.lower().isalpha():
-                letters.add(stem)
-                if len(stem) < len(text):
-                    marked.append((word, stem.encode(), text[len(stem):].encode()))
-                    others.add(marked[-1][2])
+            if word.isalpha():  # ASCII letters only
+                plain.append(word)
+                pieces.append(text.lower())
+                counts.append(1)
+            elif PLAIN.fullmatch(text):
+                own = self.pieces.findall(text.lower())
+                plain.append(word)
+                pieces += own
+                counts.append(len(own))
             else:
-                others.add(word)
-        for run in batched(letters, 1_000):
-            self.known.update(zip(map(str.encode, run), self._encode_words(list(run))))
-        rest = list(others.difference(self.known))
-        self.known.update(zip(rest, self._encode_each([w.decode("utf-8", "replace") for w in rest])))
-        self.known.update((word, self.known[stem] + self.known[marks]) for word, stem, marks in marked)
+                others.append((word, text))
+        if plain:
+            ids = np.array(self.runs.encode_ordinary(END.join([*pieces, ""])), dtype="<u4")
+            ends = np.append(0, np.flatnonzero(self.ends_piece[ids]) + 1) * 4
+            cuts = ends[np.cumsum(counts)].tolist()
+            whole = ids.tobytes()
+            self.known.update((word, whole[a:b]) for word, a, b in zip(plain, cuts, cuts[1:]))
+        found = self.library.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for (word, _), e in zip(others, found))
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
-        for some in batched(texts, 100):
-            split = [text.lower().split() for text in some]
-            words = set(chain.from_iterable(split))
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
-            self._learn(words.difference(self.known))
-            for found in split:
-                yield b"".join(map(self.known.__getitem__, found))
+        held, size = [], 0
+        for text in texts:
+            # other texts keep their case: what composes can depend on it
+            held.append((text.lower() if text.isascii() else text).split())
+            size += len(text)
+            if size > BYTES_AT_ONCE:
+                yield from self._encoded(held)
+                held, size = [], 0
+        yield from self._encoded(held)
+
+    def _encoded(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        self._learn(set(chain.from_iterable(texts)).difference(self.known))
+        return (b"".join(map(self.known.__getitem__, words)) for words in texts)
 
 
 @cache

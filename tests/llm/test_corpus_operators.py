@@ -106,7 +106,10 @@ def test_packing_is_gapless_and_near_the_least_number(docs):
 
 
 def test_word_tokens_equal_the_library():
-    texts = odd_texts(3_000)
+    rnd = random.Random(11)
+    letters = [chr(c) for c in (*range(0x21, 0x250), 0x300, 0x301, 0x331, 0x3A3, 0x9AF, 0x9BC, 0x9DF, 0x1100, 0x1161, 0xAC00, *[0x20] * 60)]
+    texts = odd_texts(3_000) + ["".join(rnd.choices(letters, k=rnd.randint(1, 15))) for _ in range(5_000)]
+    texts += ["\u09b9\u09df,", "H\u0331amza", "J\u030c", "\u039f\u0394\u039f\u03a3", "a\0b \0", "A\u0130B", "<|endoftext|>"]
     library = Tokenizer.from_file(WORD_FILE)
     library.encode_special_tokens = True
     found = tokens.word_tokenizer(WORD_FILE).encode(t.encode() for t in texts)

@@ -88,7 +88,7 @@ def links_of(text: str | None, byte_level: Tokenizer, pieces: sentencepiece.Sent
     offsets are those of the library's own decoder."""
     if not text:
         return [], [], [], []
-    letters = alignment._byte_letters()
+    letters = alignment.byte_letters()
     a = byte_level.encode(" " + text, add_special_tokens=False).ids
     b = pieces.encode(text)
     a_bytes = [bytes(letters[c] for c in byte_level.id_to_token(i)) for i in a]
