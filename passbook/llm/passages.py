@@ -4,14 +4,17 @@ Seeds are all four-word shingles, so any 40 words of which four in five are
 equal and in step have one in common. Each is joined to its occurrence in the
 document of smallest id. Long stretches are seeds too, thinned to those of
 lowest hash in some window of eight, so a passage is found whole where each of
-its sentences stands elsewhere. From the matches of two documents, their texts
-are aligned word by word to both sides. A passage shared by any number of
-documents gives one link a copy, not one a pair.
+its sentences stands elsewhere. Runs of matches that follow each other in both
+documents are chained, less a cost for the words between them; a Fenwick tree
+finds each run's best predecessor. The texts are then aligned word by word along
+each chain. A passage shared by any number of documents gives one link a copy,
+not one a pair.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +28,11 @@ from passbook.sources.tables import shared_copy
 #: With one word in five changed, some four in a row are still equal.
 SHINGLE = 4
 WINDOW = 8
-#: Seeds and matches are shuffled in so many packed groups.
-BUCKETS = 4096
+#: Seeds and matches are shuffled in packed groups: so many at least, and one
+#: for so many bytes of text.
+BUCKETS, BUCKET_BYTES = 4096, 8_000_000
+#: What a word between two runs takes off a chain's score of matched words.
+GAP_COST = 0.1
 SEEDS_AT_ONCE = 1_000_000
 #: Words within which a seed's return counts as a text that goes in circles.
 CIRCLE = 64
@@ -128,7 +134,7 @@ def _some(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[tuple
         yield *map(np.concatenate, zip(*found)), np.repeat(ids, [len(p) for _, p in found])
 
 
-def _occurrences(least_words: int):
+def _occurrences(least_words: int, buckets: int):
     """Seeds by bucket of their hash. Where several documents read together have
     a seed, the later ones are already matched to the first and go to buckets
     below 0; all places in the first one stay open. So a seed of very many
@@ -140,38 +146,43 @@ def _occurrences(least_words: int):
             fresh = np.append(True, seed[1:] != seed[:-1])
             first = np.maximum.accumulate(np.where(fresh, np.arange(len(seed)), 0))
             matched = doc != doc[first]
-            yield _packed(seed[~matched] & (BUCKETS - 1), (seed[~matched] >> 32).astype(np.int32), doc[~matched], pos[~matched])
+            open_ = seed[~matched]  # its bucket tells the lowest bits
+            yield _packed(open_ & (buckets - 1), (open_ >> 32).astype(np.int32), (open_ >> 24).astype(np.uint8), doc[~matched], pos[~matched])
             if matched.any():
-                yield _packed(-1 - (doc[matched] + pos[matched]) % BUCKETS, doc[matched], doc[first][matched], pos[matched], pos[first][matched])
+                yield _packed(-1 - (doc[matched] + pos[matched]) % buckets, doc[matched], doc[first][matched], pos[matched], pos[first][matched])
 
     return of_batches
 
 
-def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matched(buckets: int):
     """Matches each seed to its first occurrence. Matches go to buckets by pair
     of documents."""
-    def dealt() -> pa.RecordBatch:
+    def dealt(held: list) -> pa.RecordBatch:
         doc, other, pos, other_pos = map(np.concatenate, zip(*held))
         pair = (doc.view(np.uint64) * np.uint64(31) + other.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        return _packed((pair >> np.uint64(40)).astype(np.int64) % BUCKETS, doc, other, pos, other_pos)
-
-    held, size = [], 0
-    for bucket, parts in _buckets(batches):
-        if bucket < 0:
-            held.append(_unpacked(parts, "<i8", "<i8", "<i4", "<i4"))
-        else:
-            seed, doc, pos = _unpacked(parts, "<i4", "<i8", "<i4")
-            order = np.lexsort((pos, doc, seed))
-            seed, doc, pos = seed[order], doc[order], pos[order]
-            first = np.maximum.accumulate(np.where(np.append(True, seed[1:] != seed[:-1]), np.arange(len(seed)), 0))
-            keep = doc != doc[first]
-            held.append([doc[keep], doc[first][keep], pos[keep], pos[first][keep]])
-        size += len(held[-1][0])
-        if size >= SEEDS_AT_ONCE:
-            yield dealt()
-            held, size = [], 0
-    if size:
-        yield dealt()
+        return _packed((pair >> np.uint64(40)).astype(np.int64) % buckets, doc, other, pos, other_pos)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for bucket, parts in _buckets(batches):
+            if bucket < 0:
+                held.append(_unpacked(parts, "<i8", "<i8", "<i4", "<i4"))
+            else:
+                high, low, doc, pos = _unpacked(parts, "<i4", "u1", "<i8", "<i4")
+                seed = high.astype(np.int64) << 8 | low
+                order = np.lexsort((pos, doc, seed))
+                seed, doc, pos = seed[order], doc[order], pos[order]
+                first = np.maximum.accumulate(np.where(np.append(True, seed[1:] != seed[:-1]), np.arange(len(seed)), 0))
+                keep = doc != doc[first]
+                held.append([doc[keep], doc[first][keep], pos[keep], pos[first][keep]])
+            size += len(held[-1][0])
+            if size >= SEEDS_AT_ONCE:
+                yield dealt(held)
+                held, size = [], 0
+        if size:
+            yield dealt(held)
+
+    return of_batches
 
 
 STRETCHES = "id long, other long, start int, end int, other_start int, other_end int, runs binary"
@@ -265,15 +276,67 @@ def _similar(blocks: list[Block], least_words: int, least_similarity: float) ->
             todo += [blocks[:s], blocks[e + 1:]]
 
 
+def chains(runs: list[Block]) -> list[list[Block]]:
+    """Runs of matches in chains that go forward in both texts, best first.
+
+    A chain scores its matched words less GAP_COST for each word between its
+    runs. In order of the first text, each run looks up the best chain that ends
+    before it in the second: with the gap's cost split between its two ends,
+    that is a largest value over a prefix, which a Fenwick tree keeps. Every run
+    is in one chain.
+    """
+    if len(runs) == 1:
+        return [runs]
+    runs = sorted(runs)
+    ends = [(i + n - SHINGLE + 1, j + n - SHINGLE + 1) for i, j, n in runs]  # runs may share the words of a seed
+    places = sorted({j for _, j in ends})
+    tree: list[tuple[float, int]] = [(0.0, -1)] * (len(places) + 1)
+    score, before = [0.0] * len(runs), [-1] * len(runs)
+    closing = sorted(range(len(runs)), key=lambda k: ends[k][0])
+    closed = 0
+    for k, (i, j, n) in enumerate(runs):
+        while closed < k and ends[closing[closed]][0] <= i:  # runs that have ended in the first text can be followed
+            q = closing[closed]
+            value, at = (score[q] + GAP_COST * sum(ends[q]), q), bisect_left(places, ends[q][1]) + 1
+            while at < len(tree):
+                tree[at] = max(tree[at], value)
+                at += at & -at
+            closed += 1
+        best, at = (0.0, -1), bisect_right(places, j)
+        while at:
+            best = max(best, tree[at])
+            at -= at & -at
+        gain = best[0] - GAP_COST * (i + j)
+        score[k], before[k] = (n + gain, best[1]) if best[1] >= 0 and gain > 0 else (n, -1)
+    found, free = [], [True] * len(runs)
+    for k in sorted(range(len(runs)), key=lambda k: -score[k]):
+        chain = []
+        while k >= 0 and free[k]:
+            free[k] = False
+            chain.append(runs[k])
+            k = before[k]
+        if chain:
+            found.append(chain[::-1])
+    return found
+
+
 def align(a: list[int], b: list[int], runs: list[Block], least_words: int, least_similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Passages that two word lists share: start, end, other start, other end
-    and similarity. Each alignment starts from a run of matches and goes both
-    ways. Where one ends, the next run has its own; both are one passage only if
-    few words or mostly equal ones lie between, so other text is in none."""
-    back_a, back_b = a[::-1], b[::-1]
-    pieces: list[list[Block]] = []
+    and similarity. Each chain of matches is aligned by itself, the best first;
+    words that it has aligned are left to it."""
     taken = bytearray(len(a))
-    for i, j, n in sorted(runs, key=lambda r: -r[2]):
+    sides = (a, a[::-1]), (b, b[::-1])
+    return [span for chain in chains(runs) for piece in _aligned_chain(*sides, chain, taken)
+            for span in _similar(piece, least_words, least_similarity)]
+
+
+def _aligned_chain(own: tuple[list[int], list[int]], other: tuple[list[int], list[int]], chain: list[Block], taken: bytearray) -> list[list[Block]]:
+    """Equal words along a chain. An alignment starts from each run, the longest
+    first, and goes both ways to the next run's. Two of them are one only if few
+    words or mostly equal ones lie between, so other text is in none."""
+    (a, back_a), (b, back_b) = own, other
+    pieces: list[list[Block]] = []
+    for i, j, n in sorted(chain, key=lambda r: -r[2]):
         free = taken.find(0, i, i + n)
         if free < 0 or a[free] != b[j + free - i]:
             continue
@@ -290,12 +353,12 @@ def align(a: list[int], b: list[int], runs: list[Block], least_words: int, least
         if joined:
             i, j = (joined[-1][-1][k] + joined[-1][-1][2] for k in (0, 1))
             x, y = piece[0][0] - i, piece[0][1] - j
-            inner = _between(a, b, i, j, x, y) if 0 <= y <= x + SKIP else []
-            if 0 <= y and max(x, y) <= max(SKIP, 2 * len(inner)):
+            inner = _between(a, b, i, j, x, y) if 0 <= x and 0 <= y <= x + SKIP else []
+            if 0 <= x and 0 <= y and max(x, y) <= max(SKIP, 2 * len(inner)):
                 joined[-1] += inner + piece
                 continue
         joined.append(piece)
-    return [span for piece in joined for span in _similar(piece, least_words, least_similarity)]
+    return joined
 
 
 SPANS = "id long, start int, end int, other long, other_start int, other_end int, similarity double"
@@ -342,8 +405,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_similarity:
     texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
              .where("id IS NOT NULL AND text IS NOT NULL"))
     margin = least_words  # a similar passage has a match in any stretch of that length
-    found = (texts.mapInArrow(_occurrences(least_words), "bucket int, data binary")
-             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_matched, "bucket int, data binary")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(BUCKETS, 1 << min(24, (size // BUCKET_BYTES).bit_length()))
+    found = (texts.mapInArrow(_occurrences(least_words, buckets), "bucket int, data binary")
+             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_matched(buckets), "bucket int, data binary")
              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_stretches(margin), STRETCHES))
     words = texts.mapInArrow(_word_codes, "id long, words binary").dropDuplicates(["id"])
 

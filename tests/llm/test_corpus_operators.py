@@ -290,3 +290,20 @@ def test_rows_delivered_twice_stay_once(spark):
     rows = [(0, texts[0]), (0, texts[0]), (1, texts[1]), (2, texts[1]), (2, texts[1]), (3, None), (3, None), (None, texts[2]), (None, texts[3])]
     kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(kept.collect(), key=str) == sorted([(0, texts[0]), (1, texts[1]), (3, None), (None, texts[2]), (None, texts[3])], key=str)
+
+
+def test_chains_score_as_high_as_any(monkeypatch):
+    """Against a plain search through all predecessors."""
+    rnd = random.Random(12)
+    for _ in range(150):
+        runs = sorted({(rnd.randint(0, 60), rnd.randint(0, 60), rnd.randint(4, 12)) for _ in range(rnd.randint(2, 12))})
+        best = []
+        for i, j, n in runs:
+            reach = [s - passages.GAP_COST * (i - x - m + 3 + j - y - m + 3) for s, (x, y, m) in zip(best, runs) if x + m - 3 <= i and y + m - 3 <= j]
+            best.append(n + max([0, *reach]))
+        found = passages.chains(runs)
+        assert sorted(r for chain in found for r in chain) == runs
+        first = found[0]
+        gaps = sum(x - i - n + 3 + y - j - n + 3 for (i, j, n), (x, y, _) in zip(first, first[1:]))
+        assert all(i + n - 3 <= x and j + n - 3 <= y for (i, j, n), (x, y, _) in zip(first, first[1:]))
+        assert abs(sum(n for *_, n in first) - passages.GAP_COST * gaps - max(best)) < 1e-9
