@@ -123,10 +123,32 @@ def test_shards_hold_the_mixture(spark, docs):
     assert placed.groupby("shard").size().between(142, 143).all()
     assert all(sorted(s.slot) == list(range(len(s))) for _, s in placed.groupby("shard"))
     assert placed[placed.source == "big"].groupby("shard").size().between(84, 87).all()
-    assert sharding.interleaved_shards(docs.select("doc_id", "source"), 5).count() == docs.count()
+    found = sharding.interleaved_shards(docs, 5)  # has columns named rank and shard
+    assert found.columns == [*[c for c in docs.columns if c != "shard"], "shard", "slot"]
+    assert found.count() == docs.count() and found.where("rank <> -1").count() == 0
     assert sharding.interleaved_shards(rows.limit(0), 5).count() == 0
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    rows = spark.range(8_000).select("id", F.when(F.col("id") < 4_000, "big").otherwise(F.col("id").cast("string")).alias("source"))
+    placed = sharding.interleaved_shards(rows, 8).toPandas()
+    assert placed.groupby("shard").size().eq(1_000).all()
+    assert placed[placed.source != "big"].groupby("shard").size().between(400, 600).all()
+
+
+def test_fingerprints_are_compared_row_by_row(spark):
+    rnd = random.Random(15)
+    texts = [" ".join(rnd.choices("alpha beta gamma delta one two three".split(), k=400)) for _ in range(3)] + [None, ""]
+    rows = [(k, a, b) for k, (a, b) in enumerate([*zip(texts, texts), (texts[0], texts[1]), (texts[0], texts[0] + " " + texts[2]), (texts[0], None)])]
+    found = fingerprints.compared(spark.createDataFrame(rows, "id long, text string, other string"), "text", {"other": "near"}).collect()
+    assert [r.near for r in sorted(found)[:5]] == [1.0] * 5
+    for r, (_, a, b) in zip(sorted(found), rows):
+        prints = [fingerprints.fingerprint((t or "").encode()) for t in (a, b)]
+        assert [r.fingerprint, r.other_fingerprint, r.near] == [*prints, fingerprints.likeness(*prints)]
+    near = {r.id: r.near for r in found}
+    assert near[5] < 0.5 < 0.9 < near[6] and near[7] == 0
+
+
 def test_quality_network_learns_and_reads_whole_texts(docs):
     rnd = random.Random(5)
     good = [" ".join(rnd.choices(["sea", "tree", "walk", "river", "stone"], k=rnd.randint(3, 400))).encode() for _ in range(200)]
