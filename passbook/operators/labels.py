@@ -79,12 +79,12 @@ def rule_accuracy(resolved: DataFrame, ledger_lines: DataFrame,
 #   2. rule category -> the label people chose most often for it;
 #   3. otherwise the rule category itself.
 #
-# A level is used only where its training support is at least ``min_support``
-# lines and its top label has a strict majority, so the model departs from the
-# rules only where people disagree with them consistently, not where a single
-# label is wrong. Training and prediction are grouped aggregates and joins.
+# At both levels the rule category starts with a few votes of its own, so a
+# single label that is wrong does not overrule it, while any number of labels
+# counts. Training and prediction are grouped aggregates and joins.
 
-MIN_SUPPORT = 3
+#: Votes that the rule category starts with.
+RULE_VOTES = 2
 
 
 def labelled_lines(lines: DataFrame, resolved: DataFrame, fraction: float = 0.2, seed: int = 17) -> DataFrame:
@@ -107,26 +107,22 @@ def _features(df: DataFrame, rules) -> DataFrame:
     })
 
 
-def _majority(train: DataFrame, keys: list[str], min_support: int) -> DataFrame:
+def _majority(train: DataFrame, keys: list[str], rule_votes: int) -> DataFrame:
+    """Per key (``_rule`` among them), the label of most votes; a tie goes to the
+    rule category, then to the later name."""
     counts = train.groupBy(*keys, "category").agg(F.count(F.lit(1)).alias("n"))
-    # most votes wins; a tie goes to the later category name
-    best = counts.groupBy(*keys).agg(
-        F.sum("n").alias("support"),
-        F.max_by("category", F.struct(F.col("n"), F.col("category"))).alias("label"),
-        F.max("n").alias("top"),
-    )
-    return (
-        best.where((F.col("support") >= min_support) & (F.col("top") * 2 > F.col("support")))
-        .select(*keys, "label")
-    )
+    is_rule = F.col("category") == F.col("_rule")
+    votes = F.col("n") + F.when(is_rule, rule_votes).otherwise(0)
+    best = counts.groupBy(*keys).agg(F.max(F.struct(votes.alias("votes"), is_rule.alias("is_rule"), "category")).alias("best"))
+    return best.select(*keys, F.when(F.col("best.votes") > rule_votes, F.col("best.category")).otherwise(F.col("_rule")).alias("label"))
 
 
-def train_category_model(labelled: DataFrame, rules, min_support: int = MIN_SUPPORT):
+def train_category_model(labelled: DataFrame, rules, rule_votes: int = RULE_VOTES):
     """Fit the back-off model on the non-held-out lines. Returns the two
     lookup tables ``(by_merchant, by_rule)``."""
     train = _features(labelled.where(~F.col("holdout")), rules)
-    return (_majority(train, ["_rule", "_merchant"], min_support),
-            _majority(train, ["_rule"], min_support))
+    return (_majority(train, ["_rule", "_merchant"], rule_votes),
+            _majority(train, ["_rule"], rule_votes))
 
 
 def predict_category(df: DataFrame, model, rules) -> DataFrame:
@@ -140,7 +136,7 @@ def predict_category(df: DataFrame, model, rules) -> DataFrame:
 
 
 def narration_category_model(ledger: DataFrame, labelled: DataFrame, rules,
-                             model_path: str | None = None, min_support: int = MIN_SUPPORT):
+                             model_path: str | None = None, rule_votes: int = RULE_VOTES):
     """Learn a category classifier from people's labels and predict every row.
 
     ``labelled`` comes from :func:`labelled_lines`. Returns
@@ -150,7 +146,7 @@ def narration_category_model(ledger: DataFrame, labelled: DataFrame, rules,
     of labelled lines, which training never sees. The two lookup tables of
     the trained model are written under ``model_path`` when given.
     """
-    model = train_category_model(labelled, rules, min_support)
+    model = train_category_model(labelled, rules, rule_votes)
     if model_path:
         model[0].write.parquet(f"{model_path}/by_merchant")
         model[1].write.parquet(f"{model_path}/by_rule")

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from passbook.operators import entities, sequence
+from passbook.operators import entities, labels, sequence
 from passbook.plans import jobs
 from passbook.plans.workspace import Workspace
 
@@ -105,6 +105,40 @@ def test_merchants_and_outliers(spark, golden):
     assert (fmt.date, fmt.spend, fmt.z_score) == ("2024-02-05", "700", "2.04")
 
 
+def test_rows_without_a_rule_and_first_rows(spark, golden):
+    """Only the undescribed row of 6 March matches no rule."""
+    rows = [(r.rank, r.date, r.narration, r.amount) for r in one_account(jobs.uncategorized_rows(spark, golden)).collect()]
+    assert rows == [(1, dt.date(2024, 3, 6), "", Decimal("0.00"))]
+    share = one_account(jobs.uncategorized_share(spark, golden)).first()
+    assert (share.uncategorized, share.total, share.share) == (1, 14, pytest.approx(1 / 14))
+    first = one_account(jobs.chronological(spark, golden, n=4)).orderBy("rank").collect()
+    assert [(r.rank, r.date, r.line_no) for r in first] == [  # line 1 is dated after line 2
+        (1, dt.date(2024, 1, 1), 2), (2, dt.date(2024, 1, 5), 1), (3, dt.date(2024, 1, 6), 3), (4, dt.date(2024, 1, 7), 4)]
+
+
+def test_category_statistics_and_distribution(spark, golden):
+    """Food Delivery: five times 100 and once 700, so the mean is 200 and the
+    squared deviations are 5 * 10,000 + 250,000 over 5."""
+    stats = {r.category: (r.rows, r.cat_mean, r.cat_std) for r in one_account(jobs.category_stats(spark, golden)).collect()}
+    assert stats == {"Food Delivery": (6, 200.0, pytest.approx(60_000 ** 0.5)), "Fuel": (2, 500.0, 0.0), "Rent": (1, 15_000.0, None),
+                     "Subscriptions": (1, 649.0, None)}
+    marked = {r.line_no: (r.spend, r.is_outlier) for r in one_account(jobs.spend_distribution(spark, golden)).collect()}
+    assert marked == {k: (Decimal(v), k == 10) for k, v in
+                      {1: 15000, 3: 100, 4: 100, 5: 100, 6: 500, 8: 100, 9: 100, 10: 700, 11: 649, 12: 500}.items()}
+    recent = {(r.month, r.category, r.spend) for r in one_account(jobs.recent_months(spark, golden, n=1)).collect()}
+    assert recent == {("2024-02", "Food Delivery", Decimal(900)), ("2024-02", "Fuel", Decimal(500)), ("2024-02", "Subscriptions", Decimal(649))}
+
+
+def test_rules_are_judged_by_labels(spark, golden):
+    """Of three lines labelled Food Delivery the rules call one Fuel; the one
+    labelled Gifts is Rent to them; labels on unknown lines do not count."""
+    ws = Workspace(spark, golden)
+    resolved = spark.createDataFrame([(1, 3, "Food Delivery"), (1, 4, "Food Delivery"), (1, 6, "Food Delivery"), (1, 1, "Gifts"), (9, 1, "Gifts")],
+                                     "file_id long, line_no int, category string")
+    found = {r.category: (r.labelled, r.agreed, r.accuracy) for r in labels.rule_accuracy(resolved, ws.dated, ws.rules).collect()}
+    assert found == {"Food Delivery": (3, 2, pytest.approx(2 / 3)), "Gifts": (1, 0, 0.0)}
+
+
 def test_running_balance_matches_printed_balances(spark, golden):
     got = {r.line_no: r.balance for r in one_account(jobs.running_balance(spark, golden)).collect()}
     printed = {i + 1: Decimal(b.replace(",", "")) for i, (d, _, _, _, b) in enumerate(GOLDEN)
