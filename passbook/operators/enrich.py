@@ -1,9 +1,9 @@
 """Category and merchant for every ledger row, and the spend rows.
 
 The keyword rules live in a small table that people write. They are read once
-on the driver and compiled into one ``CASE WHEN`` over
-the upper-cased narration, so categorizing is a projection in the same stage
-as the scan: no join, no shuffle, no Python.
+on the driver and compiled into one ``CASE WHEN`` over the upper-cased
+narration, so categorizing is a projection in the same stage as the scan: no
+join, no shuffle, no Python.
 """
 
 from __future__ import annotations
