@@ -20,13 +20,13 @@ from passbook.functions import category, merchant, parse_day_first_date, parse_m
 from passbook.functions import UNCATEGORIZED, clean_text, null_if_na
 from passbook.operators import aggregates as agg
 from passbook.operators import (
-    approx, cash_flow, dedup, drill_down, entities, export_quality, habits, ingest, labels, merchant_names, outliers, refunds, reports,
+    approx, cash_flow, dedup, drill_down, enrich, entities, export_quality, habits, ingest, labels, merchant_names, outliers, refresh, refunds, reports,
     rule_review, sequence, series, upsert,
 )
 from passbook.operators.enrich import ENRICHED_COLUMNS, INCOME_LIKE, SPEND_COLUMNS, load_rules
 from passbook.plans.workspace import Workspace
 from passbook.sources.csv import CSV_OPTIONS, bank_layout, statement_fields
-from passbook.sources.tables import gathered_by, save_table, scratch_folder, shared_copy
+from passbook.sources.tables import gathered_by, save_partitions, save_table, scratch_folder, shared_copy
 
 #: A folder of landed tables, or a workspace over one.
 Source = str | Workspace
@@ -462,6 +462,53 @@ def enriched_ledger_write(spark: SparkSession, root: Source, table: str = "passb
     return save_table(gathered_by(Workspace.at(spark, root).enriched, "month"), table, partition_by=("month",)).select(*ENRICHED_COLUMNS)
 
 
+def refresh_report(spark: SparkSession, root: Source, exports: DataFrame | None = None, prefix: str = "passbook_report") -> DataFrame:
+    """Takes exports that have landed since the last run (all, or those among
+    ``exports``) into the saved ledger and monthly spend, and returns the spend
+    figures that changed.
+
+    The tables are ``<prefix>_ledger`` and ``<prefix>_spend``, both partitioned by
+    month, and ``<prefix>_exports``, the exports they hold. Only months that the new
+    exports have rows of are read and replaced. The exports are recorded last, so a
+    run that dies half-way is made good by the next. Saved rows keep the category
+    that the rules gave them then."""
+    ws = Workspace.at(spark, root)
+    ledger_name, spend_name, exports_name = (f"{prefix}_{part}" for part in ("ledger", "spend", "exports"))
+    files = ws.tables.files if exports is None else ws.tables.files.join(exports, "file_id", "left_semi")
+    taken = spark.table(exports_name) if spark.catalog.tableExists(exports_name) else spark.createDataFrame([], "file_id bigint")
+    new = shared_copy(files.join(taken, "file_id", "left_anti"), "new_exports")
+    rows = ingest.statement_ingest(ws.tables.lines.join(new, "file_id", "left_semi"), new)
+    arrived = shared_copy(enrich.add_categories(rows, ws.rules).select(*ENRICHED_COLUMNS), "new_rows")
+    months = F.col("month").isin([r.month for r in arrived.select("month").distinct().collect()])  # one value per calendar month
+
+    if not spark.catalog.tableExists(ledger_name):
+        save_partitions(arrived.limit(0), ledger_name, "month")
+    if not spark.catalog.tableExists(spend_name):
+        save_partitions(agg.monthly_category_spend_long(enrich.spend_only(arrived.limit(0))), spend_name, "month")
+    saved = spark.table(ledger_name).where(months)
+    reported = shared_copy(saved.select("account_id", "month").distinct(), "reported_months")
+    before = shared_copy(spark.table(spend_name).where(months), "reported_spend")
+
+    ledger = save_partitions(refresh.merged_months(saved, arrived), ledger_name, "month").where(months)
+    spend = save_partitions(agg.monthly_category_spend_long(enrich.spend_only(ledger)), spend_name, "month").where(months)
+    changed = save_table(refresh.changed_figures(before, spend, reported), f"{prefix}_changes")
+    save_table(taken.select("file_id").union(new.select("file_id")), exports_name)
+    return changed
+
+
+def report_refresh(spark: SparkSession, root: Source, cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
+                   prefix: str = "passbook_refreshed") -> DataFrame:
+    """Saves the report as it stood at ``cutoff``, takes in the exports uploaded
+    since, and returns the figures that these changed. Starts anew each time;
+    :func:`refresh_report` goes on from what is saved."""
+    ws = Workspace.at(spark, root)
+    for part in ("ledger", "spend"):
+        spark.sql(f"DROP TABLE IF EXISTS {prefix}_{part}")  # the name only: its files stay
+    spark.sql(f"DROP VIEW IF EXISTS {prefix}_exports")
+    refresh_report(spark, ws, ws.tables.files.where(F.col("uploaded_at") < F.lit(cutoff)), prefix)
+    return refresh_report(spark, ws, prefix=prefix)
+
+
 def refund_matching(spark: SparkSession, root: Source) -> DataFrame:
     """Each merchant refund with the purchase it reverses."""
     return refunds.refund_matching(Workspace.at(spark, root).kept_ledger)

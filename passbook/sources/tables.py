@@ -92,6 +92,32 @@ def save_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), fmt
     return spark.table(name)
 
 
+def save_partitions(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Saves ``df`` into the catalog's table ``name``, partitioned by the text
+    column ``column``: the partitions that ``df`` has rows of are replaced or
+    added, all others stay as they are. Returns the whole table, which is created
+    if need be.
+
+    New partitions are written to a new folder; then the catalog is told where
+    they are. Values of ``column`` are read on the driver, so it must be one with
+    few values, such as a month.
+    """
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession, name)
+    gathered_by(df, column).write.partitionBy(column).parquet(path)
+    columns = ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({column}) LOCATION '{path}'")
+    held = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    values = [row[0] for row in spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()]
+    places = {value: f"PARTITION ({column} = '{value}')" for value in values}
+    added = [f"{place} LOCATION '{path}/{column}={value}'" for value, place in places.items() if f"{column}={value}" not in held]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    for value, place in places.items():
+        if f"{column}={value}" in held:
+            spark.sql(f"ALTER TABLE {name} {place} SET LOCATION '{path}/{column}={value}'")
+    return spark.table(name)
+
+
 def gathered_by(df: DataFrame, column: str) -> DataFrame:
     """``df`` dealt for writing partitioned by ``column``: few files per value,
     and a value with many rows still over several tasks."""
