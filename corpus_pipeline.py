@@ -1,30 +1,40 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder of tables) and works on all that the
-stage before it kept. Results are written as Parquet between stages.
+stage before it kept. Results are written as Parquet between stages. All but the
+last return the columns they got, whatever their names. Null texts are judged like
+empty ones; an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passbook.llm import jobs, packing, passages, quality, simhash, toxicity
 from passbook.sources.tables import shared_copy
 
 
+def _accepted(docs: DataFrame, scores: Callable[..., DataFrame], model: object, accept: Column) -> DataFrame:
+    """The documents with an accepted ``score``. One of their own columns may have that name."""
+    scored = scores(docs.withColumnsRenamed({"score": "_own_score"}), model)
+    return scored.where(accept).drop("score").withColumnsRenamed({"_own_score": "score"}).select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     network = jobs.quality_network(docs, jobs.table(spark, sf_dir, "labels"))
-    return quality.quality_scores(docs, network).where(F.col("score") >= jobs.GOOD_FROM).select(docs.columns)
+    return _accepted(docs, quality.quality_scores, network, F.col("score") >= jobs.GOOD_FROM)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     lexicon = jobs.toxicity_lexicon(docs, jobs.table(spark, sf_dir, "labels"))
-    return toxicity.toxicity_scores(docs, lexicon).where(F.col("score") < jobs.TOXIC_FROM).select(docs.columns)
+    return _accepted(docs, toxicity.toxicity_scores, lexicon, F.col("score") < jobs.TOXIC_FROM)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
