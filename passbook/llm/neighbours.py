@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Vectors of a block.
-QUERY_BLOCK = 1_024
+#: Vectors of a block. Every candidate is sent once per block of queries, and the other way round.
+QUERY_BLOCK = 8_192
 CANDIDATE_BLOCK = 8_192
 #: Room for the rounding of the bounds themselves.
 MARGIN = 1e-6
