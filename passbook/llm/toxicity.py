@@ -1,16 +1,21 @@
 """Toxic language by a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters of other alphabets and
-digits that stand for letters become the letters meant. Terms are whole words
+Texts are folded first: lower case, letter variants (full-width, mathematical),
+look-alike letters of other alphabets and digits that stand for letters become the
+letters meant, and signs without width go. Accents tell words apart in many languages,
+so they stay, but a term without accents is also found in a word that has some. Terms are whole words
 or word beginnings; all are looked for in one pass (Aho-Corasick). Their
 weights add up, are set against the text's length and give one probability.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,12 +35,18 @@ LOOK_ALIKES = dict(zip("авекмнорстухіѕјԁɡαειοκνρτυχ",
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 OTHER_SIGNS = {c: " " for c in "\t\n\r\v\f!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~2689"}
 FOLD = str.maketrans(LOOK_ALIKES | SUBSTITUTES | OTHER_SIGNS)
+#: Accents that no letter has of its own, and signs without width.
+UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060-\u2064\ufeff]")
+#: Accented Latin letters without their accents.
+PLAIN = {k: unicodedata.normalize("NFD", chr(k))[0] for k in range(0xe0, 0x250)}
 #: Lengths of word beginnings that can be terms.
 BEGINNINGS = (4, 5, 6)
 
 
 def fold(text: str) -> str:
     """Folded words, with one space before and after each."""
+    if not text.isascii():
+        text = UNSEEN.sub("", unicodedata.normalize("NFKC", text))
     return f" {' '.join(text.lower().translate(FOLD).split())} "
 
 
@@ -65,7 +76,8 @@ class Lexicon:
         folded = fold(text)
         found: dict[int, float] = {}
         harmless: list[tuple[int, int]] = []
-        for end, (length, weight) in self.finder.iter(folded) if len(self.finder) else ():
+        spellings = [folded] if folded.isascii() else [folded, folded.translate(PLAIN)]  # letters keep their places
+        for end, (length, weight) in chain.from_iterable(map(self.finder.iter, spellings)) if len(self.finder) else ():
             start = end - length + 1
             if weight is None:
                 harmless.append((start, end))
@@ -95,8 +107,8 @@ def _contexts(texts: Iterable[str], only: set[str] | None = None) -> dict[str, i
     return {term: len(places) for term, places in seen.items()}
 
 
-def learn(texts: list[bytes], labels: list[int], least_contexts: int = 4, most_terms: int = 2_000) -> Lexicon:
-    """Lexicon of the terms typical of texts with label 1, beside the known
+def learn(texts: list[bytes], labels: list[int], least_contexts: int = 4) -> Lexicon:
+    """Lexicon of all terms typical of texts with label 1, beside the known
     insults, and the odds that turn weights into a probability. Without texts
     of both labels only the known insults count, by default odds."""
     decoded = [t.decode("utf-8", "replace") for t in texts]
@@ -109,8 +121,7 @@ def learn(texts: list[bytes], labels: list[int], least_contexts: int = 4, most_t
     elsewhere = _contexts(clean, set(often))
     ratio = sum(map(len, clean)) / max(1, sum(map(len, toxic)))
     learned = {t: float(np.log((n + 0.5) / (elsewhere.get(t, 0) + 0.5) * ratio)) for t, n in often.items()}
-    typical = sorted((t for t, w in learned.items() if w > 3), key=lambda t: (-learned[t], t))[:most_terms]
-    lexicon = Lexicon(weights | {t: learned[t] for t in typical})
+    lexicon = Lexicon(weights | {t: w for t, w in learned.items() if w > 3})
     x, y = np.stack([lexicon.measures(t) for t in decoded]), np.array(labels, dtype=float)
     odds = np.zeros(3)
     for _ in range(30):  # Newton's method with a small penalty, which bounds the odds of separable labels

@@ -169,7 +169,9 @@ def test_toxic_terms_are_found_in_disguise_and_not_in_exceptions(docs):
     lexicon = toxicity.learn([t.encode() for t in plain + toxic], [0] * len(plain) + [1] * len(toxic))
     assert lexicon.score("you gr0bnik") > 0.5 > lexicon.score("you walk")
     assert lexicon.score("what an 1D10T you are") > 0.5 > lexicon.score("put it in the trash can please")
-    assert lexicon.score("you idiоt") > 0.5  # a Cyrillic letter
+    plain_score = lexicon.score("you idiot")
+    for disguise in ("idi\u043et", "\uff49\uff44\uff49\uff4f\uff54", "\U0001d422\U0001d41d\U0001d422\U0001d428\U0001d42d", "\u00edd\u00ed\u00f6t", "id\u200biot"):
+        assert lexicon.score(f"you {disguise}") == plain_score > 0.5, disguise
     scored = toxicity.toxicity_scores(docs, lexicon)
     assert scored.count() == docs.count() and scored.where("score BETWEEN 0 AND 1").count() == docs.count()
 
