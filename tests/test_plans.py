@@ -4,7 +4,7 @@ their shuffle."""
 
 import pytest
 
-from passbook.operators import ingest
+from passbook.operators import dedup, ingest
 from passbook.plans import jobs
 from passbook.plans.workspace import Workspace
 
@@ -75,3 +75,9 @@ def test_analyses_start_from_a_saved_ledger(spark, odd_dir, monkeypatch):
     for ledger in saved:
         ws = Workspace(spark, odd_dir, ledger=ledger)
         assert {name: rounded(getattr(jobs, name)(spark, ws)) for name in names} == expected
+
+
+def test_removing_repeats_shuffles_the_rows_once(spark):
+    rows = spark.createDataFrame([], ingest.ledger_schema())
+    assert plan_of(dedup.ledger_dedup(rows)).count("Exchange") == 1
+    assert plan_of(dedup.ledger_dedup(rows, by_month=True)).count("Exchange") == 1
