@@ -21,3 +21,13 @@ def test_a_second_run_leaves_each_row_once(spark, odd_dir):
                        (jobs.account_statement_export, "passbook_statement_export")):
         rows = job(spark, odd_dir).count()
         assert job(spark, odd_dir).count() == rows == spark.table(table).count()
+
+
+def test_a_partitioned_table_is_computed_once(spark, monkeypatch):
+    """Whether it has rows is read from what was written."""
+    asked = []
+    df = spark.range(3).selectExpr("id", "'a' AS part")
+    is_empty = type(df).isEmpty
+    monkeypatch.setattr(type(df), "isEmpty", lambda self: asked.append(self.inputFiles()) or is_empty(self))
+    assert save_table(df, "t_once", ("part",)).count() == 3
+    assert all(asked)
