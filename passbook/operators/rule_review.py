@@ -91,10 +91,13 @@ def corrected_ledger(enriched: DataFrame, lines: DataFrame, resolved: DataFrame)
     ``rule_category`` keeps what the rules said. No row is added or lost.
     """
     latest = F.max_by(F.struct("category", "label_id"), F.struct("labelled_at", "label_id"))
-    labels = (lines.select("file_id", "line_no", *IDENTITY).join(resolved, ["file_id", "line_no"])
-              .groupBy(*IDENTITY).agg(latest.alias("_label"))).alias("l")
-    rows = enriched.alias("r")
-    return rows.join(labels, _same(rows, labels, IDENTITY), "left").select(
+    # texts stay out of the shuffles: within one account's day, a hash tells transactions apart
+    same = ("account_id", "date", "_transaction")
+    transaction = F.xxhash64(*IDENTITY).alias("_transaction")
+    labels = (lines.select("file_id", "line_no", "account_id", "date", transaction).join(resolved, ["file_id", "line_no"])
+              .groupBy(*same).agg(latest.alias("_label"))).alias("l")
+    rows = enriched.select("account_id", "file_id", "line_no", "date", "month", "narration", "merchant", "amount", "category", transaction).alias("r")
+    return rows.join(labels, _same(rows, labels, same), "left").select(
         *[f"r.{c}" for c in ("account_id", "file_id", "line_no", "date", "month", "narration", "merchant", "amount")],
         F.col("r.category").alias("rule_category"), F.coalesce("_label.category", "r.category").alias("category"),
         F.col("_label.label_id").alias("label_id"))
