@@ -19,9 +19,9 @@ _CELL = ["account_id", "month", "category"]
 def merged_months(saved: DataFrame, arrived: DataFrame) -> DataFrame:
     """The ledger of the months in ``saved`` with the rows of newly landed
     exports. Rows of these exports that ``saved`` already has, from a run that
-    died half-way, are replaced."""
+    died half-way, are replaced. Rows come out gathered by month."""
     kept = saved.join(arrived.select("file_id").distinct(), "file_id", "left_anti")
-    return dedup.ledger_dedup(kept.unionByName(arrived))
+    return dedup.ledger_dedup(kept.unionByName(arrived), by_month=True)
 
 
 def changed_figures(before: DataFrame, after: DataFrame, reported: DataFrame) -> DataFrame:
