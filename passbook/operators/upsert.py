@@ -50,7 +50,7 @@ def _write_ledger(spark: SparkSession, state: str, run: str) -> None:
     runs = merged_files(spark, state).select("run").distinct()
     before = stored.where(F.col("month").isin(months)).join(runs, "run", "left_semi")
     rows = before.unionByName(fresh).join(fresh.select("account_id", "month").distinct(), ["account_id", "month"], "left_semi")
-    (gathered_by(dedup.ledger_dedup(rows).select(*ingest.LEDGER_COLUMNS), "month")
+    (dedup.ledger_dedup(rows, by_month=True).select(*ingest.LEDGER_COLUMNS)
      .write.mode("errorifexists").partitionBy("month").parquet(f"{state}/ledger/run={run}"))
 
 
