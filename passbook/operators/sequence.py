@@ -93,10 +93,11 @@ def running_balance(ledger: DataFrame, accounts: DataFrame | None = None,
 
 
 def positions(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Key and ``position`` (1, 2, ... within the account, in posting order) of
-    every ledger row: a running balance of ones."""
-    out = _prefix_sums(ledger.withColumn("amount", F.lit(1)), None, chunk_rows)
-    return out.select("file_id", "line_no", F.col("_cum").cast("bigint").alias("position"))
+    """Every ledger row with its ``position`` (1, 2, ... within the account, in
+    posting order): a running balance of ones. Without the columns that follow
+    from others (see :mod:`~passbook.operators.dedup`)."""
+    out = _prefix_sums(ledger.drop("month", "direction").withColumn("amount", F.lit(1)), None, chunk_rows)
+    return out.select(*[c for c in ledger.columns if c not in ("month", "direction", "amount")], F.col("_cum").cast("bigint").alias("position"))
 
 
 def balance_reconciliation(ledger: DataFrame, accounts: DataFrame | None = None,

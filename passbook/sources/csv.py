@@ -109,12 +109,12 @@ def _kept_text(c: str) -> Column:
     return F.when(F.col(c).isin(*NA_TOKENS) & (F.col(c) != ""), F.concat(c, F.lit(" "))).otherwise(F.col(c))
 
 
-def statement_fields(ledger: DataFrame) -> DataFrame:
+def statement_fields(ledger: DataFrame, *others: str) -> DataFrame:
     """Ledger rows with their text fields as a bank statement prints them:
     ``DD/MM/YYYY`` dates, two decimals without separators, blank where a
-    withdrawal or deposit is zero. ``_date`` keeps the date for ordering."""
+    withdrawal or deposit is zero. The columns ``others`` are kept as they are."""
     return ledger.select(
-        "account_id", "file_id", "line_no", F.col("date").alias("_date"),
+        "account_id", "file_id", "line_no", *others,
         F.date_format("date", "dd/MM/yyyy").alias("txn_date"),
         _kept_text("narration").alias("narration"), _kept_text("ref_no").alias("ref_no"),
         F.coalesce(F.date_format("value_date", "dd/MM/yyyy"), F.lit("")).alias("value_dt"),
@@ -129,9 +129,11 @@ def bank_layout(ledger: DataFrame) -> DataFrame:
     contiguous slice of the posting order, a day is never split, and a large
     account is spread over several tasks (its files are in order by name).
     """
-    ordered = (statement_fields(ledger).repartitionByRange("account_id", "_date")
-               .sortWithinPartitions("account_id", "_date", "file_id", "line_no"))
-    return ordered.select("account_id", *[F.when(F.col(field) != "", F.col(field)).alias(CLEAN_TO_BANK[clean])
+    printed = ledger.select("account_id", "file_id", "line_no", "date", "narration", "ref_no", "value_date",
+                            "withdrawal", "deposit", "closing_balance")
+    ordered = (printed.repartitionByRange("account_id", "date")
+               .sortWithinPartitions("account_id", "date", "file_id", "line_no"))
+    return statement_fields(ordered).select("account_id", *[F.when(F.col(field) != "", F.col(field)).alias(CLEAN_TO_BANK[clean])
                                           for clean, field in CLEAN_TO_FIELD.items()])
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from passbook.operators import sequence
 from passbook.sources.csv import (
     load_transactions, read_statement_csv, standardize_columns, write_statement_csv,
 )
@@ -92,3 +93,9 @@ def test_a_large_file_is_numbered_in_ranges(spark, tmp_path):
         assert "_range" in numbering.split(" ASC")[0]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_positions_come_with_their_rows(spark):
+    """So the export needs no join to number its rows. The row is made up."""
+    ledger = spark.sql("SELECT 1L account_id, 2L file_id, 3 line_no, DATE'2024-01-01' date, '2024-01' month, 'TEA' narration, 5BD amount, 'credit' direction")
+    assert [(r.narration, r.position) for r in sequence.positions(ledger).collect()] == [("TEA", 1)]
