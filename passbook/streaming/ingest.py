@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from passbook.operators import aggregates as agg
 from passbook.operators import dedup, enrich, ingest
-from passbook.sources.tables import gathered_by, new_run_id, read_if_written
+from passbook.sources.tables import gathered_by, new_run_id, read_if_written, shared_copy
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -83,30 +83,36 @@ def _waiting_lines(files: DataFrame, out: str) -> DataFrame | None:
     return due if settled is None else due.join(settled, "file_id", "left_anti")
 
 
-def ingest_batch(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
+def _unknown_lines(batch: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of exports that are not in the file table. There are few such
+    exports, so they are found first and the lines need no shuffle."""
+    exports = batch.select("file_id").distinct().join(files.select("file_id"), "file_id", "left_anti")
+    return batch.join(shared_copy(exports, "unknown_exports"), "file_id", "left_semi")
+
+
+def ingest_batch(batch: DataFrame, files: DataFrame, out: str, touched: bool = False) -> DataFrame | None:
     """One micro-batch of lines into the ledger and quarantine tables, with the
-    waiting lines whose export has become known. Returns their tidy rows (new
-    or already stored), lazily.
+    waiting lines whose export has become known. With ``touched``, returns the
+    account months that they have rows of, new or already stored.
 
-    The batch is parsed once and kept for the two writes (a micro-batch is
+    The batch is parsed once and kept for the writes (a micro-batch is
     bounded by the trigger), then released."""
-    lines = ingest.distinct_lines(batch)
-    known = lines.join(files.select("file_id"), "file_id", "left_semi")
+    lines = batch.select("file_id", "line_no", "account_id", *ingest.RAW_FIELDS)
     due = _waiting_lines(files, out)
-    if due is not None:
-        known = known.unionByName(due)
-    append_new(lines.join(files.select("file_id"), "file_id", "left_anti"), f"{out}/waiting")
-    classified = ingest.classify(known, files).persist()
+    append_new(ingest.distinct_lines(_unknown_lines(lines, files)), f"{out}/waiting")
+    known = F.col("reason").isNull() | (F.col("reason") != ingest.UNKNOWN_FILE)
+    classified = ingest.classify(lines if due is None else lines.unionByName(due), files).where(known).persist()
     try:
         append_new(ingest.quarantined(classified), f"{out}/quarantine")
         # by month, so recomputing the months a batch touched reads only those
-        append_new(ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS),
-                   f"{out}/ledger", partition_by=("month",))
+        rows = ingest.accepted_dated(classified).select(*ingest.LEDGER_COLUMNS)
+        append_new(rows, f"{out}/ledger", partition_by=("month",))
+        months = shared_copy(rows.select("account_id", "month").distinct(), "touched_months") if touched else None
     finally:
         classified.unpersist()
     if due is not None:
         due.select("file_id").distinct().write.mode("append").parquet(f"{out}/settled")
-    return ingest.statement_ingest(known, files)
+    return months
 
 
 def take_in_waiting(spark: SparkSession, files_path: str, out: str, process: BatchFn | None = None) -> None:
@@ -157,8 +163,7 @@ def monthly_spend_process(files_path: str, rules, out: str) -> BatchFn:
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = ingest_batch(batch, spark.read.parquet(files_path), out)
-        touched = rows.select("account_id", "month").distinct()
+        touched = ingest_batch(batch, spark.read.parquet(files_path), out, touched=True)
         stored = read_ledger(spark, out).join(touched, ["account_id", "month"], "left_semi")
         spend = enrich.spend_only(enrich.add_categories(dedup.ledger_dedup(stored), rules))
         (agg.monthly_category_spend_long(spend).withColumn("written", F.lit(new_run_id()))
