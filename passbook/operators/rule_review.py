@@ -18,15 +18,16 @@ def category_rule_hits(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     many its rule decides (``decided``), and how many of those the rule would
     lose without it (``needed``). Keywords that never occur have zeros.
 
-    Every row looks through the rule table once, carried as one array; counts
-    are combined before the shuffle.
+    The rules, a small table that people write, become one expression, so each
+    narration is upper-cased once; counts are combined before the shuffle.
     """
     known = rules.groupBy("rule_no", "keyword").agg(F.min("category").alias("category"))
-    table = known.agg(F.collect_list(F.struct("rule_no", "keyword"))).scalar()
     text = F.upper("narration")
+    hits = [F.when(F.contains(text, F.lit(r.keyword)), F.struct(F.lit(r.rule_no).alias("rule_no"), F.lit(r.keyword).alias("keyword")))
+            for r in known.where("keyword IS NOT NULL").collect()]
     found = (
-        ledger.where(F.col("narration") != "").select(text.alias("_text"), table.alias("_rules"))
-        .select(F.filter("_rules", lambda r: F.contains(F.col("_text"), r["keyword"])).alias("_hits"))
+        ledger.where(F.col("narration") != "")
+        .select(F.array_compact(F.array(*hits)).cast("array<struct<rule_no:int,keyword:string>>").alias("_hits"))
         .where(F.size("_hits") > 0)
         .withColumn("_first", F.array_min(F.transform("_hits", lambda r: r["rule_no"])))
         .withColumn("_alone", F.size(F.filter("_hits", lambda r: r["rule_no"] == F.col("_first"))) == 1)
