@@ -193,14 +193,16 @@ def _first_arrivals(batch: DataFrame, files: DataFrame, out: str) -> DataFrame:
     """Tidy rows of the batch that bring a new transaction, with ``arrived``,
     the day they were received. Of exports that overlap, the one received first
     brings it."""
-    received = batch.groupBy("file_id", "line_no").agg(F.min("received_at").alias("_received"))
-    rows = ingest.statement_ingest(batch, files).join(received, ["file_id", "line_no"])
-    first = rows.groupBy(*ingest.IDENTITY).agg(F.min(F.struct("_received", "file_id")).alias("_first")).alias("f")
-    rows = rows.alias("r")
-    rows = rows.join(first, dedup._same(rows, first, ingest.IDENTITY) & (F.col("r.file_id") == F.col("_first.file_id")), "left_semi")
+    lines = (ingest.classify(batch, files, received=True).where("reason IS NULL AND date IS NOT NULL")
+             .select(*ingest.LEDGER_COLUMNS, F.col("received_at").alias("_received")))
+    derived = {c: make() for c, make in dedup.DERIVED.items()}
+    rows, same = dedup.by_transaction(lines.drop(*derived))
+    first = F.min(F.struct("_received", "file_id")).over(Window.partitionBy(*same))
+    rows = (rows.withColumn("_first", first).where("file_id = _first.file_id").withColumns(derived)
+            .select(*ingest.LEDGER_COLUMNS, "_received").alias("r"))
     stored = read_if_written(batch.sparkSession, f"{out}/ledger")
     if stored is not None:
-        months = [r.month for r in rows.select("month").distinct().collect()]
+        months = [r.month for r in lines.select("month").distinct().collect()]
         stored = stored.where(F.col("month").isin(months)).alias("s")
         again = dedup._same(rows, stored, ingest.IDENTITY) & (
             (F.col("r.file_id") != F.col("s.file_id")) | (F.col("r.line_no") == F.col("s.line_no")))
@@ -228,9 +230,9 @@ def outlier_alert_process(files_path: str, rules, out: str, z_thresh: float = 2.
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = spark.read.parquet(files_path)
-        known, due = batch.join(files.select("file_id"), "file_id", "left_semi"), _waiting_lines(files, out)
-        append_new(batch.join(files.select("file_id"), "file_id", "left_anti"), f"{out}/waiting")
-        rows = _first_arrivals(known if due is None else known.unionByName(due), files, out).persist()
+        due = _waiting_lines(files, out)
+        append_new(_unknown_lines(batch, files), f"{out}/waiting")
+        rows = _first_arrivals(batch if due is None else batch.unionByName(due), files, out).persist()
         try:
             spend = enrich.spend_only(enrich.add_categories(rows, rules))
             sp, key = F.col("spend"), ["account_id", "category", "arrived"]

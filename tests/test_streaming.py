@@ -181,3 +181,9 @@ def test_deliveries_equal_a_plain_walk(spark, odd_dir, tmp_path):
         expected[-1][4] += 1
     found = deliveries.read_deliveries(spark, out).collect()
     assert sorted(map(tuple, found)) == [(a, s, e, len(f), n) for a, s, e, f, n in expected]
+
+
+def test_alerts_find_first_arrivals_with_one_shuffle_of_the_distinct_lines(spark, odd_dir, tmp_path):
+    lines, files = (spark.read.parquet(f"{odd_dir}/statement_{name}.parquet") for name in ("lines", "files"))
+    plan = stream._first_arrivals(lines, files, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # to remove repeated deliveries, and to compare exports
