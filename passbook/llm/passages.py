@@ -38,6 +38,8 @@ SEEDS_AT_ONCE = 1_000_000
 CIRCLE = 64
 #: Words that an alignment may skip at one place.
 SKIP = 12
+#: Rows of the table that marks changed documents, 64 marks in each.
+MARK_ROWS = 1 << 19
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -142,14 +144,15 @@ def _occurrences(least_words: int, buckets: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seed, pos, doc in _some(batches, least_words):
             order = np.lexsort((pos, doc, seed))
-            seed, pos, doc = seed[order], pos[order], doc[order]
-            fresh = np.append(True, seed[1:] != seed[:-1])
+            own, fresh = doc[order], np.append(True, np.diff(seed[order]) != 0)
             first = np.maximum.accumulate(np.where(fresh, np.arange(len(seed)), 0))
-            matched = doc != doc[first]
-            open_ = seed[~matched]  # its bucket tells the lowest bits
-            yield _packed(open_ & (buckets - 1), (open_ >> 32).astype(np.int32), (open_ >> 24).astype(np.uint8), doc[~matched], pos[~matched])
+            matched = own != own[first]
+            at = np.sort(order[~matched])  # as they stand in the texts: ids beside each other are alike, which compresses
+            open_ = seed[at]  # its bucket tells the lowest bits
+            yield _packed(open_ & (buckets - 1), (open_ >> 32).astype(np.int32), (open_ >> 24).astype(np.uint8), doc[at], pos[at])
             if matched.any():
-                yield _packed(-1 - (doc[matched] + pos[matched]) % buckets, doc[matched], doc[first][matched], pos[matched], pos[first][matched])
+                at, first = order[matched], order[first[matched]]
+                yield _packed(-1 - (doc[at] + pos[at]) % buckets, doc[at], doc[first], pos[at], pos[first])
 
     return of_batches
 
@@ -437,9 +440,21 @@ def without_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def without_repeats(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the given passages cut out of their texts; the copy in the
     document of smallest id stays. All rows and columns are kept; a text that
-    is repeated as a whole becomes empty."""
-    spans = passages.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    is repeated as a whole becomes empty.
+
+    Only texts that change are shuffled. They are told by marks in a table of
+    fixed size: a few others may share one, and come through unchanged.
+    """
+    spans = shared_copy(passages.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_spans")), "passage_spans")
+
+    def hashed(key: str) -> F.Column:
+        return F.xxhash64(F.col(key).cast("long"))
+
+    slot, bit = f"shiftright(_hash, 6) & {MARK_ROWS - 1}", "int(_hash & 63)"
+    marks = spans.select(hashed("_id").alias("_hash")).groupBy(F.expr(slot).alias("_slot")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("_marks"))
+    told = (docs.withColumn("_hash", hashed(id_col)).join(F.broadcast(marks), F.expr(f"_slot = {slot}"), "left")
+            .withColumn("_changes", F.expr(f"coalesce(shiftright(_marks, {bit}) & 1, 0) = 1")).drop("_hash", "_slot", "_marks"))
+    joined = told.where("_changes").drop("_changes").join(spans, F.col(id_col) == F.col("_id"), "left").drop("_id")
     place = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -451,4 +466,4 @@ def without_repeats(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
             columns[place] = pa.array(new, old.type)
             yield pa.record_batch(columns, names=batch.schema.names[:-1])
 
-    return joined.mapInArrow(cut, docs.schema)
+    return told.where("NOT _changes").drop("_changes").unionAll(joined.mapInArrow(cut, docs.schema))

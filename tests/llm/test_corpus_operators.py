@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
@@ -232,6 +233,22 @@ def test_repeated_passages_are_found_and_cut_once(docs):
     assert texts[23] == "other close" and texts[20] == "" and texts[24] is None and len(texts[22].split()) == 62
 
 
+def test_only_changed_texts_are_shuffled(spark, docs):
+    plan = passages.without_repeats(docs, passages.repeated_passages(docs))._jdf.queryExecution().executedPlan().toString()
+    unchanged = [line for line in plan.splitlines() if line.lstrip().startswith(":")]  # the first part of the union
+    assert "Union" in plan and unchanged and not any("Exchange" in line and "hashpartitioning(doc_id" in line for line in unchanged)
+
+
+def test_seeds_are_packed_in_the_order_of_the_texts():
+    rnd = random.Random(4)
+    texts = [" ".join(str(rnd.randrange(10**6)) for _ in range(300)).encode() for _ in range(30)]
+    batch = pa.record_batch([pa.array(range(30), pa.int64()), pa.array(texts)], names=["id", "text"])
+    for packed in passages._occurrences(40, 4)(iter([batch])):
+        for data in packed.column(1).to_pylist():
+            doc = passages._unpacked([data], "<i4", "u1", "<i8", "<i4")[2]
+            assert (np.diff(doc) >= 0).all()
+
+
 def test_changed_copies_are_one_passage(spark):
     rnd = random.Random(9)
     words = [f"w{i}" for i in range(3_000)]
