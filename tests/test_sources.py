@@ -1,9 +1,11 @@
 """Saved tables: saving again replaces what readers see, and deletes nothing."""
 
 import os
+import re
+import time
 
 from passbook.plans import jobs
-from passbook.sources.tables import save_table
+from passbook.sources.tables import SHUFFLE_CLEANUP, save_table, shared_copy
 
 
 def test_saving_again_replaces_what_readers_see(spark):
@@ -31,3 +33,18 @@ def test_a_partitioned_table_is_computed_once(spark, monkeypatch):
     monkeypatch.setattr(type(df), "isEmpty", lambda self: asked.append(self.inputFiles()) or is_empty(self))
     assert save_table(df, "t_once", ("part",)).count() == 3
     assert all(asked)
+
+
+def test_a_copy_leaves_no_shuffled_data_behind(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return set(re.findall(r"shuffle_\d+_\d+_\d+", files.mkString(" ")))
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    copy = shared_copy(spark.range(1000).repartition(3, "id"), "numbers_copy")
+    until = time.monotonic() + 10
+    while not shuffled() <= before and time.monotonic() < until:  # removed in the background
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert copy.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
