@@ -5,7 +5,7 @@ their shuffle."""
 import pytest
 
 from passbook.operators import dedup, ingest
-from passbook.plans import jobs
+from passbook.plans import jobs, workspace
 from passbook.plans.workspace import Workspace
 
 # one result over all accounts: their single-partition step sees partial
@@ -63,6 +63,20 @@ def test_lines_are_scanned_once(spark, odd_dir, monkeypatch):
         assert len(passes) == 1 and "withdrawal_amt" not in plan
 
 
+@pytest.mark.parametrize("name", ["report_tables"])
+def test_the_ledger_is_written_once(spark, odd_dir, monkeypatch, name):
+    """Analyses that read categorized rows several times share one copy, which
+    serves as the ledger too."""
+    copies = []
+    shared_copy = workspace.shared_copy
+    for module in (workspace, jobs):
+        monkeypatch.setattr(module, "shared_copy", lambda df, name: copies.append(name) or shared_copy(df, name))
+    ws = Workspace(spark, odd_dir)
+    getattr(jobs, name)(spark, ws)
+    assert len(copies) == 1
+    assert rounded(ws.ledger) == rounded(jobs.ledger_dedup(spark, odd_dir)) and len(copies) == 1
+
+
 def rounded(df) -> list:
     return sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in df.collect())
 
