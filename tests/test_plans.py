@@ -63,7 +63,7 @@ def test_lines_are_scanned_once(spark, odd_dir, monkeypatch):
         assert len(passes) == 1 and "withdrawal_amt" not in plan
 
 
-@pytest.mark.parametrize("name", ["report_tables", "spend_zscores"])
+@pytest.mark.parametrize("name", ["report_tables", "spend_zscores", "console_analysis"])
 def test_the_ledger_is_written_once(spark, odd_dir, monkeypatch, name):
     """Analyses that read categorized rows several times share one copy, which
     serves as the ledger too."""
